@@ -2,6 +2,8 @@
 
 from millrace.functions.fields import (
     field,
+    field_count,
+    nth_field,
     is_blank,
     parse_int,
     parse_long,
@@ -14,6 +16,8 @@ from millrace.functions.time import seconds_of_day, wall_clock
 
 __all__ = [
     "field",
+    "field_count",
+    "nth_field",
     "ipv4_to_number",
     "is_blank",
     "number_to_ipv4",

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000..U+0020 at either end, the set Java's String.trim removes.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000..U+0020, the set Java's String.trim removes.
+_CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 # Token separators for free text: space, tab, newline, carriage return, form feed.
 _TEXT_TOKEN = r"[^ \t\n\r\f]+"
@@ -27,16 +27,38 @@ def split_fields(c: Column | str, sep: str) -> Column:
 
     Empty fields between separators are kept; an empty line, or one made only
     of separators, has no fields at all.  ``sep`` must be a single character.
+    Parsers that need only a few fields should prefer ``field_count`` and
+    ``nth_field``, which do not build the array.
     """
     if len(sep) != 1:
         raise ValueError("sep must be one character")
     klass = "[" + ("\\" + sep if sep in "]\\^-" else sep) + "]"
-    stripped = F.regexp_replace(_col(c), klass + "+$", "")
+    stripped = F.rtrim(_col(c), F.lit(sep))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, klass, -1)
     )
 
 
+def field_count(c: Column | str, sep: str) -> Column:
+    """Number of fields after splitting on ``sep`` and dropping trailing
+    empty fields (0 for an empty line or one made only of separators)."""
+    stripped = F.rtrim(_col(c), F.lit(sep))
+    seps = F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))
+    return F.when(stripped == "", F.lit(0)).otherwise(seps + 1)
+
+
+def nth_field(c: Column | str, sep: str, i: int, count: Column) -> Column:
+    """Field ``i`` (0-based) of ``c`` split on ``sep``, or NULL when
+    ``count`` (see ``field_count``) says the line has no such field.
+
+    Two prefix scans with ``substring_index``; no regex and no array, so the
+    expression stays cheap even when the optimizer copies it into filters.
+    """
+    c = _col(c)
+    value = F.substring_index(F.substring_index(c, sep, i + 1), sep, -1)
+    return F.when(count > i, value)
+
+
 def field(fields: Column, i: int) -> Column:
     """The i-th (0-based) field, or NULL when the array is shorter."""
     return F.get(fields, i)
@@ -44,7 +66,7 @@ def field(fields: Column, i: int) -> Column:
 
 def strip_control(c: Column | str) -> Column:
     """Remove characters up to U+0020 (spaces, tabs, CR, LF) at both ends."""
-    return F.regexp_replace(_col(c), _CONTROL_EDGES, "")
+    return F.trim(_col(c), F.lit(_CONTROL_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -2,9 +2,8 @@
 
 Log times are local wall-clock values with no usable zone, so they are kept
 as ``timestamp_ntz`` and never pass through the session time zone (a zoned
-parse would shift times that fall in a daylight-saving gap).  Each layout is
-matched by a regular expression and assembled with ``try_make_timestamp_ntz``,
-which returns NULL for impossible dates such as 30 February.
+value would shift times that fall in a daylight-saving gap).  Parsing is
+strict: impossible dates such as 30 February give NULL.
 """
 
 from __future__ import annotations
@@ -12,47 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations, in calendar order.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec")
-
-# layout -> (regex, group index of year, month, day, hour, minute, second)
-_LAYOUTS = {
-    "yyyy-MM-dd HH:mm:ss": (
-        r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-        (1, 2, 3, 4, 5, 6),
-    ),
-    "yyyyMMddHHmmss": (
-        r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$",
-        (1, 2, 3, 4, 5, 6),
-    ),
-    "dd/MMM/yyyy:HH:mm:ss": (
-        r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-        (3, 2, 1, 4, 5, 6),
-    ),
-}
+_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyyMMddHHmmss", "dd/MMM/yyyy:HH:mm:ss")
 
 
 def wall_clock(c: Column | str, layout: str) -> Column:
     """Parse text in one of the supported layouts into ``timestamp_ntz``.
 
-    Returns NULL unless the whole text matches the layout and names a real
-    calendar date and time (hour < 24, minute < 60, second < 60).
+    Returns NULL unless the whole text matches the layout strictly and names
+    a real calendar date and time; month abbreviations match in any case.
+    ``try_to_timestamp`` checks validity without failing the query, and
+    ``to_timestamp_ntz`` then reads the same text as a zone-free wall clock.
     """
-    regex, (yi, mi, di, hi, ni, si) = _LAYOUTS[layout]
+    if layout not in _LAYOUTS:
+        raise ValueError(f"unsupported layout {layout!r}")
     c = F.col(c) if isinstance(c, str) else c
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, regex, i).try_cast("int")
-
-    if layout == "dd/MMM/yyyy:HH:mm:ss":
-        names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-        month = F.array_position(names, F.lower(F.regexp_extract(c, regex, mi))).cast("int")
-    else:
-        month = part(mi)
-    second = part(si)
-    ts = F.try_make_timestamp_ntz(part(yi), month, part(di), part(hi), part(ni), second)
-    return F.when(c.rlike(regex) & (second < 60), ts)
+    fmt = F.lit(layout)
+    return F.when(F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
 
 
 def seconds_of_day(ts: Column | str) -> Column:

@@ -16,8 +16,8 @@ from millrace.sources import (
     read_lines,
     read_report,
     read_table,
+    read_valid_requests,
     save_table,
-    valid_requests as keep_valid,
 )
 
 REPORT_DAY = "2023-03-19"
@@ -25,7 +25,7 @@ REPORT_DAY = "2023-03-19"
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid requests, line copies still present (reports drop them as needed)."""
-    return keep_valid(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))
+    return read_valid_requests(lines_of(spark, tables_dir, "access_log"))
 
 
 def _pages(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
@@ -139,7 +139,7 @@ def page_report_by_length(spark: SparkSession, tables_dir: str, day: str | dt.da
 def run_page_views(spark: SparkSession, log_path: str, pages_path: str, output_dir: str,
                    list_name: str = "page_views") -> DataFrame:
     """Raw log lines to a page-view report for one allow-list, replacing earlier output."""
-    valid = keep_valid(parse_lines(read_lines(spark, log_path), distinct=False))
+    valid = read_valid_requests(read_lines(spark, log_path))
     pages = W.allow_list(read_table(spark, pages_path), list_name)
     return publish(W.page_views(valid, pages), output_dir, "page_views", mode="overwrite")
 

@@ -1,6 +1,6 @@
 """Line sources, parsers with reject tagging, and report sinks."""
 
-from millrace.sources.access_log import parse_access_log, valid_requests
+from millrace.sources.access_log import parse_access_log, read_valid_requests, valid_requests
 from millrace.sources.lines import LINE_SCHEMA, distinct_lines, read_lines, read_table
 from millrace.sources.reports import read_report, save_table, write_report, write_split
 from millrace.sources.search_log import parse_search_log
@@ -18,6 +18,7 @@ __all__ = [
     "parse_weather_readings",
     "read_lines",
     "read_report",
+    "read_valid_requests",
     "read_table",
     "save_table",
     "tag_station_rejects",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, parse_int, parse_long, split_fields, wall_clock
+from millrace.functions import field_count, nth_field, parse_int, parse_long, wall_clock
 from millrace.sources.lines import distinct_lines
 
 PARSED_COLUMNS = [
@@ -35,18 +35,19 @@ def parse_access_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
     Rejected lines keep their key and reason with NULL parsed columns.  With
     ``distinct=True`` there is one row per ``(file_name, offset)``.
     """
-    tok = lines.select(
-        "file_name", "offset", "line", split_fields(F.col("line"), " ").alias("tok")
-    )
-    t = F.col("tok")
-    time_token = field(t, 3)
-    staged = tok.select(
+    line = F.col("line")
+    n = field_count(line, " ")
+
+    def tok(i: int) -> Column:
+        return nth_field(line, " ", i, F.col("n_tokens"))
+
+    time_token = tok(3)
+    staged = lines.select(
         "file_name",
         "offset",
         "line",
-        "tok",
-        F.size(t).alias("n_tokens"),
-        parse_int(field(t, 8)).alias("_status"),
+        n.alias("n_tokens"),
+        parse_int(tok(8)).alias("_status"),
         wall_clock(time_token.substr(F.lit(2), F.length(time_token)), LOG_TIME_LAYOUT).alias("_ts"),
     )
     reason = (
@@ -54,24 +55,64 @@ def parse_access_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
         .when(F.col("_status").isNull(), "bad_status")
         .when(F.col("_ts").isNull(), "bad_time")
     )
-    ok = reason.isNull()
-    agent = F.substring_index(F.regexp_replace(F.col("line"), '"+$', ""), '"', -1)
+    staged = staged.withColumn("reject_reason", reason)
+    ok = F.col("reject_reason").isNull()
+    agent = F.substring_index(F.rtrim(line, F.lit('"')), '"', -1)
     parsed = staged.select(
         "file_name",
         "offset",
-        F.when(ok, field(t, 0)).alias("remote_addr"),
-        F.when(ok, field(t, 1)).alias("remote_user"),
+        F.when(ok, tok(0)).alias("remote_addr"),
+        F.when(ok, tok(1)).alias("remote_user"),
         F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, field(t, 6)).alias("request"),
+        F.when(ok, tok(6)).alias("request"),
         F.when(ok, F.col("_status")).alias("status"),
-        F.when(ok, parse_long(field(t, 9))).alias("body_bytes_sent"),
-        F.when(ok, field(t, 10)).alias("referer"),
+        F.when(ok, parse_long(tok(9))).alias("body_bytes_sent"),
+        F.when(ok, tok(10)).alias("referer"),
         F.when(ok, agent).alias("user_agent"),
-        reason.alias("reject_reason"),
+        "reject_reason",
     )
     return distinct_lines(parsed) if distinct else parsed
 
 
+def read_valid_requests(lines: DataFrame) -> DataFrame:
+    """Valid requests straight from raw lines, without the reject columns.
+
+    Same rows and values as ``valid_requests(parse_access_log(lines,
+    distinct=False))``, planned for speed: the validity filter runs on cheap
+    unmasked pieces of the line (token count, status digits, time text), and
+    only surviving lines are parsed into typed columns.  Copies of
+    re-delivered lines are kept.
+    """
+    line = F.col("line")
+
+    def tok(i: int) -> Column:
+        return nth_field(line, " ", i, F.col("n_tokens"))
+
+    staged = lines.select("file_name", "offset", "line", field_count(line, " ").alias("n_tokens"))
+    time_token = tok(3)
+    staged = staged.select(
+        "file_name", "offset", "line", "n_tokens",
+        parse_int(tok(8)).alias("status"),
+        time_token.substr(F.lit(2), F.length(time_token)).alias("_time"),
+    )
+    fmt = F.lit(LOG_TIME_LAYOUT)
+    ok = (
+        (F.col("n_tokens") >= 12)
+        & (F.col("status") < 400)
+        & F.try_to_timestamp(F.col("_time"), fmt).isNotNull()
+    )
+    return staged.where(ok).select(
+        "file_name",
+        "offset",
+        tok(0).alias("remote_addr"),
+        F.to_timestamp_ntz(F.col("_time"), fmt).alias("ts"),
+        tok(6).alias("request"),
+        "status",
+        parse_long(tok(9)).alias("body_bytes_sent"),
+        F.substring_index(F.rtrim(line, F.lit('"')), '"', -1).alias("user_agent"),
+    )
+
+
 def valid_requests(parsed: DataFrame) -> DataFrame:
     """Accepted requests with status below 400 (redirects and 304 count).
 

@@ -30,21 +30,37 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's default parallelism when the
+    scan yields fewer partitions than that.
+
+    A large table scans as thousands of splits and is returned as is; a
+    table stored as one unsplittable file (one Parquet row group) would
+    otherwise be parsed by a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw lines as ``(file_name, offset, line)``.
 
     ``fmt='parquet'`` reads a line table with the declared schema.
     ``fmt='text'`` reads plain text files; ``file_name`` is the base name of
     each file and ``offset`` is NULL because the text source does not expose
-    byte positions.
+    byte positions.  Under-parallel scans are spread (see ``spread``).
     """
     if fmt == "parquet":
-        return read_table(spark, path, LINE_SCHEMA)
+        return spread(read_table(spark, path, LINE_SCHEMA))
     if fmt == "text":
-        return spark.read.text(path).select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("bigint").alias("offset"),
-            F.col("value").alias("line"),
+        return spread(
+            spark.read.text(path).select(
+                F.col("_metadata.file_name").alias("file_name"),
+                F.lit(None).cast("bigint").alias("offset"),
+                F.col("value").alias("line"),
+            )
         )
     raise ValueError(f"unknown line format {fmt!r}")
 
@@ -52,7 +68,13 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per ``(file_name, offset)``: drops copies of re-delivered lines.
 
-    Apply it after projecting the columns a report needs, so the shuffle on
-    the line key carries narrow rows rather than whole raw lines.
+    ``df`` must hold the line key and only columns derived from the line, so
+    copies are whole-row duplicates and a plain ``distinct`` (a hash
+    aggregate with map-side combining) removes them.  Apply it after
+    projecting the columns a report needs, so the shuffle carries narrow
+    rows rather than whole raw lines.
     """
-    return df.dropDuplicates(LINE_KEY)
+    missing = [k for k in LINE_KEY if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
+    return df.distinct()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, is_blank, parse_int, split_fields, wall_clock
+from millrace.functions import field_count, is_blank, nth_field, parse_int, wall_clock
 from millrace.sources.lines import distinct_lines
 
 PARSED_COLUMNS = [
@@ -21,20 +21,24 @@ def parse_search_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
     ``ts`` (``yyyyMMddHHmmss``) and the two integer fields are NULL when
     unreadable without rejecting the line; ``uid`` is kept untrimmed.
     """
-    f = split_fields(F.col("line"), "\t")
-    staged = lines.select("file_name", "offset", f.alias("f"))
-    f = F.col("f")
-    reason = F.when(F.size(f) != 6, "bad_line").when(is_blank(field(f, 1)), "blank_uid")
-    ok = reason.isNull()
+    line = F.col("line")
+    staged = lines.select("file_name", "offset", "line", field_count(line, "\t").alias("n"))
+
+    def f(i: int) -> Column:
+        return nth_field(line, "\t", i, F.col("n"))
+
+    reason = F.when(F.col("n") != 6, "bad_line").when(is_blank(f(1)), "blank_uid")
+    staged = staged.withColumn("reject_reason", reason)
+    ok = F.col("reject_reason").isNull()
     parsed = staged.select(
         "file_name",
         "offset",
-        F.when(ok, wall_clock(field(f, 0), "yyyyMMddHHmmss")).alias("ts"),
-        F.when(ok, field(f, 1)).alias("uid"),
-        F.when(ok, field(f, 2)).alias("query"),
-        F.when(ok, parse_int(field(f, 3))).alias("result_rank"),
-        F.when(ok, parse_int(field(f, 4))).alias("click_order"),
-        F.when(ok, field(f, 5)).alias("url"),
-        reason.alias("reject_reason"),
+        F.when(ok, wall_clock(f(0), "yyyyMMddHHmmss")).alias("ts"),
+        F.when(ok, f(1)).alias("uid"),
+        F.when(ok, f(2)).alias("query"),
+        F.when(ok, parse_int(f(3))).alias("result_rank"),
+        F.when(ok, parse_int(f(4))).alias("click_order"),
+        F.when(ok, f(5)).alias("url"),
+        "reject_reason",
     )
     return distinct_lines(parsed) if distinct else parsed

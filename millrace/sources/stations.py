@@ -6,10 +6,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, split_fields, wall_clock
+from millrace.functions import field_count, nth_field, wall_clock
 from millrace.operators.slots import assign_time_slots
 from millrace.sources.lines import distinct_lines
 
@@ -42,24 +42,28 @@ def parse_station_records(lines: DataFrame, distinct: bool = True) -> DataFrame:
         .when(name.startswith("NET"), F.lit("NET"))
         .otherwise(F.raise_error(F.concat(F.lit("station file with unknown layout: "), name)))
     )
+    line = F.col("line")
     staged = lines.select(
-        "file_name", "offset", source.alias("source"),
-        split_fields(F.col("line"), "\t").alias("f"),
+        "file_name", "offset", "line", source.alias("source"),
+        field_count(line, "\t").alias("n_fields"),
     )
-    f = F.col("f")
+
+    def f(i: int) -> Column:
+        return nth_field(line, "\t", i, F.col("n_fields"))
+
     pos = F.col("source") == "POS"
-    time_text = F.when(pos, field(f, 4)).otherwise(field(f, 3))
+    staged = staged.withColumn("time_text", F.when(pos, f(4)).otherwise(f(3)))
     parsed = staged.select(
         "file_name",
         "offset",
         "source",
-        field(f, 0).alias("imsi"),
-        field(f, 1).alias("phone"),
-        F.when(pos, field(f, 3)).otherwise(field(f, 2)).alias("station"),
-        time_text.alias("time_text"),
-        wall_clock(time_text, "yyyy-MM-dd HH:mm:ss").alias("ts"),
-        F.when(~pos, field(f, 4)).alias("url"),
-        F.size(f).alias("n_fields"),
+        f(0).alias("imsi"),
+        f(1).alias("phone"),
+        F.when(pos, f(3)).otherwise(f(2)).alias("station"),
+        "time_text",
+        wall_clock(F.col("time_text"), "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        F.when(~pos, f(4)).alias("url"),
+        "n_fields",
     )
     return distinct_lines(parsed) if distinct else parsed
 

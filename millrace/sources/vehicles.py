@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, parse_int, parse_long, split_fields, strip_control
+from millrace.functions import field_count, nth_field, parse_int, parse_long, strip_control
 from millrace.sources.lines import distinct_lines
 
 PARSED_COLUMNS = [
@@ -28,21 +28,23 @@ def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True) -> Data
     A missing position is NULL, an empty field is ``''``.  ``month`` and
     ``quantity`` are NULL unless they are integers (``'04'`` is 4).
     """
-    staged = lines.select(
-        "file_name", "offset", split_fields(strip_control(F.col("line")), ",").alias("f")
-    )
-    f = F.col("f")
+    staged = lines.select("file_name", "offset", strip_control(F.col("line")).alias("t"))
+    staged = staged.withColumn("n_fields", field_count(F.col("t"), ","))
+
+    def f(i: int) -> Column:
+        return nth_field(F.col("t"), ",", i, F.col("n_fields"))
+
     parsed = staged.select(
         "file_name",
         "offset",
-        F.size(f).alias("n_fields"),
-        parse_int(field(f, MONTH)).alias("month"),
-        field(f, CITY).alias("city"),
-        field(f, COUNTY).alias("county"),
-        field(f, MODEL).alias("model"),
-        field(f, OWNERSHIP).alias("ownership"),
-        field(f, USAGE).alias("usage"),
-        parse_long(field(f, QUANTITY)).alias("quantity"),
-        field(f, GENDER).alias("gender"),
+        "n_fields",
+        parse_int(f(MONTH)).alias("month"),
+        f(CITY).alias("city"),
+        f(COUNTY).alias("county"),
+        f(MODEL).alias("model"),
+        f(OWNERSHIP).alias("ownership"),
+        f(USAGE).alias("usage"),
+        parse_long(f(QUANTITY)).alias("quantity"),
+        f(GENDER).alias("gender"),
     )
     return distinct_lines(parsed) if distinct else parsed

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, parse_int, split_fields, wall_clock
+from millrace.functions import field_count, nth_field, parse_int, wall_clock
 from millrace.sources.lines import distinct_lines
 
 PARSED_COLUMNS = ["file_name", "offset", "ts", "degree", "reject_reason"]
@@ -17,14 +17,14 @@ def parse_weather_readings(lines: DataFrame, distinct: bool = True) -> DataFrame
     without ``c``, or whose text before the last ``c`` is not an integer
     (optional minus, no spaces), is ``bad_degree``.
     """
-    staged = lines.select(
-        "file_name", "offset", split_fields(F.col("line"), "\t").alias("f")
-    ).select(
+    line = F.col("line")
+    n = field_count(line, "\t")
+    staged = lines.select("file_name", "offset", "line", n.alias("n")).select(
         "file_name",
         "offset",
-        F.size("f").alias("n"),
-        wall_clock(field(F.col("f"), 0), "yyyy-MM-dd HH:mm:ss").alias("_ts"),
-        field(F.col("f"), 1).alias("_deg"),
+        "n",
+        wall_clock(nth_field(line, "\t", 0, F.col("n")), "yyyy-MM-dd HH:mm:ss").alias("_ts"),
+        nth_field(line, "\t", 1, F.col("n")).alias("_deg"),
     )
     before_last_c = F.regexp_extract(F.col("_deg"), r"(?s)^(.*)c", 1)
     degree = F.when(F.col("_deg").contains("c"), parse_int(before_last_c, r"^-?[0-9]+$"))
