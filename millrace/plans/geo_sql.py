@@ -5,14 +5,18 @@ from millrace.plans.web_sql import with_access_log
 
 # Valid requests with their IPv4 number and matching range, unknown when none.
 _LOCATED = r"""
-, numbered AS (
+, octets AS (
   SELECT *,
-         CASE WHEN regexp_full_match(remote_addr, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+')
-                   AND list_bool_and([TRY_CAST(x AS BIGINT) <= 255 AND TRY_CAST(x AS BIGINT) IS NOT NULL
-                                      FOR x IN string_split(remote_addr, '.')])
-              THEN list_reduce([TRY_CAST(x AS BIGINT) FOR x IN string_split(remote_addr, '.')],
-                               (a, b) -> a * 256 + b) END AS ip_number
+         CASE WHEN regexp_full_match(remote_addr, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+') THEN
+           [TRY_CAST(split_part(remote_addr, '.', 1) AS BIGINT), TRY_CAST(split_part(remote_addr, '.', 2) AS BIGINT),
+            TRY_CAST(split_part(remote_addr, '.', 3) AS BIGINT), TRY_CAST(split_part(remote_addr, '.', 4) AS BIGINT)]
+         END AS o
   FROM valid),
+numbered AS (
+  SELECT * EXCLUDE (o),
+         CASE WHEN o[1] <= 255 AND o[2] <= 255 AND o[3] <= 255 AND o[4] <= 255
+              THEN o[1] * 16777216 + o[2] * 65536 + o[3] * 256 + o[4] END AS ip_number
+  FROM octets),
 located AS (
   SELECT n.*, coalesce(r.country, '未知国家') AS country, coalesce(r.area, '未知地区') AS area,
          trim(coalesce(r.country, '未知国家') || ' ' || coalesce(r.area, '未知地区'), ' ') AS address

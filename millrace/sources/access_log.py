@@ -21,7 +21,7 @@ VALID_COLUMNS = [
 LOG_TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss"
 
 
-def parse_access_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
+def parse_access_log(lines: DataFrame, distinct: bool = True, keep_line: bool = False) -> DataFrame:
     """Parse access-log lines into typed request fields, tagging rejects.
 
     The line is split on single spaces (empty tokens count, trailing empty
@@ -33,7 +33,8 @@ def parse_access_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
     trailing double quotes are removed, so a missing closing quote is fine.
 
     Rejected lines keep their key and reason with NULL parsed columns.  With
-    ``distinct=True`` there is one row per ``(file_name, offset)``.
+    ``distinct=True`` there is one row per ``(file_name, offset)``;
+    ``keep_line`` also returns the raw line (for quarantining rejects).
     """
     line = F.col("line")
     n = field_count(line, " ")
@@ -70,6 +71,7 @@ def parse_access_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
         F.when(ok, tok(10)).alias("referer"),
         F.when(ok, agent).alias("user_agent"),
         "reject_reason",
+        *(["line"] if keep_line else []),
     )
     return distinct_lines(parsed) if distinct else parsed
 

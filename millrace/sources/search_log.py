@@ -14,12 +14,13 @@ PARSED_COLUMNS = [
 ]
 
 
-def parse_search_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
+def parse_search_log(lines: DataFrame, distinct: bool = True, keep_line: bool = False) -> DataFrame:
     """Parse search-log lines; ``bad_line`` unless exactly 6 fields, then
     ``blank_uid`` when the user id is blank.
 
     ``ts`` (``yyyyMMddHHmmss``) and the two integer fields are NULL when
     unreadable without rejecting the line; ``uid`` is kept untrimmed.
+    ``keep_line`` also returns the raw line (for quarantining rejects).
     """
     line = F.col("line")
     staged = lines.select("file_name", "offset", "line", field_count(line, "\t").alias("n"))
@@ -40,5 +41,6 @@ def parse_search_log(lines: DataFrame, distinct: bool = True) -> DataFrame:
         F.when(ok, parse_int(f(4))).alias("click_order"),
         F.when(ok, f(5)).alias("url"),
         "reject_reason",
+        *(["line"] if keep_line else []),
     )
     return distinct_lines(parsed) if distinct else parsed

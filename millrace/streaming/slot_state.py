@@ -1,0 +1,64 @@
+"""Per-slot state of the streaming dwell report (runs in Python workers).
+
+Self-contained on purpose: it imports only the standard library and pandas,
+so it can be shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+# Longest gap between two records still credited as time at a station.
+MAX_GAP_SECONDS = 3600
+
+
+def slot_dwell(records: pd.DataFrame, slot_end: int, max_gap_seconds: int = MAX_GAP_SECONDS) -> pd.DataFrame:
+    """Seconds per station for one subscriber's records in one slot.
+
+    ``records`` has ``sod`` (seconds of day), ``source`` and ``station``.
+    Records are ordered by time, source and station; each gap runs to the
+    next record or to the slot end; gaps of 1 to ``max_gap_seconds`` seconds
+    are credited to the earlier record's station, so of several records in
+    one second only the greatest ``(source, station)`` is credited.
+    """
+    r = records.sort_values(["sod", "source", "station"], kind="mergesort").reset_index(drop=True)
+    nxt = r["sod"].shift(-1)
+    nxt.iloc[-1] = slot_end * 3600
+    gap = (nxt - r["sod"]).astype("int64")
+    keep = (gap >= 1) & (gap <= max_gap_seconds)
+    credited = pd.DataFrame({"station": r.loc[keep, "station"], "seconds": gap[keep]})
+    return credited.groupby("station", as_index=False)["seconds"].sum()
+
+
+def finalise_slots(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Collect a ``(day, imsi, slot)`` group's records until its slot closes
+    (event-time timeout at the slot end), then emit its dwell rows."""
+    day, imsi, slot = key
+    if state.hasTimedOut:
+        stored, slot_end = state.get
+        state.remove()
+        recs = pd.DataFrame(json.loads(stored), columns=["sod", "source", "station"])
+        per_station = slot_dwell(recs, int(slot_end))
+        if len(per_station):
+            yield pd.DataFrame({
+                "day": [day] * len(per_station),
+                "imsi": imsi,
+                "slot": slot,
+                "station": per_station["station"].to_numpy(),
+                "seconds": per_station["seconds"].astype("int64").to_numpy(),
+                "minutes": (per_station["seconds"] / 60.0).to_numpy(),
+            })
+        return
+    recs = json.loads(state.get[0]) if state.exists else []
+    slot_end = end_ms = None
+    for pdf in batches:
+        recs.extend(zip(pdf["sod"].tolist(), pdf["source"].tolist(), pdf["station"].tolist()))
+        slot_end = int(pdf["slot_end"].iloc[0])
+        end_ms = int(pdf["slot_end_ms"].iloc[0])
+    if slot_end is None:
+        return
+    state.update((json.dumps(recs), slot_end))
+    state.setTimeoutTimestamp(end_ms)
