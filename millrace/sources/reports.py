@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text written for NULL, so that an empty string and NULL stay distinct.
+NULL_TEXT = "\\N"
+
 
 def _text_ready(df: DataFrame) -> DataFrame:
     """Render array, map and struct columns as JSON so a delimited file can hold them."""
@@ -33,13 +36,14 @@ def write_report(
     ``mode='overwrite'`` replaces earlier output; ``'errorifexists'`` fails
     when the folder exists.  ``parts`` fixes the number of part files (a
     shuffle-free ``coalesce`` when reducing).  Values holding the separator,
-    quotes or newlines are quoted, so ``read_report`` restores them exactly.
+    quotes or newlines are quoted and NULL is written as ``\\N``, so
+    ``read_report`` restores every value exactly.
     """
     out = _text_ready(df)
     if parts is not None:
         n = out.rdd.getNumPartitions()
         out = out.coalesce(parts) if parts <= n else out.repartition(parts)
-    out.write.mode(mode).option("sep", sep).option("header", header).csv(path)
+    out.write.mode(mode).option("sep", sep).option("header", header).option("nullValue", NULL_TEXT).csv(path)
     return path
 
 
@@ -54,7 +58,7 @@ def read_report(
     """Load a delimited report as a typed table from all of its part files.
 
     Only files whose names start with ``prefix`` are read, so markers and
-    notes next to the parts are ignored.  ``recursive`` also reads part files
+    notes next to the parts are ignored.  Quoted values may span lines.  ``recursive`` also reads part files
     in sub-folders (as written by ``write_split`` with folders).
     """
     return (
@@ -62,6 +66,8 @@ def read_report(
         .option("sep", sep)
         .option("header", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("nullValue", NULL_TEXT)
         .option("pathGlobFilter", f"{prefix}*")
         .option("recursiveFileLookup", recursive)
         .csv(path)
@@ -89,7 +95,7 @@ def write_split(
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out = _text_ready(out)
-    writer = out.write.mode(mode).option("sep", sep).option("header", False)
+    writer = out.write.mode(mode).option("sep", sep).option("header", False).option("nullValue", NULL_TEXT)
     if folder_key is not None:
         writer = writer.partitionBy(folder_key)
     writer.csv(path)
