@@ -118,7 +118,7 @@ def deduplicated_positions(records: DataFrame, day: str | dt.date,
 
 
 def dwell_time(records: DataFrame, day: Day, bounds: Sequence[int] = DEFAULT_BOUNDS,
-               max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+               max_gap_seconds: int = MAX_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
     """``([day,] imsi, slot, station, seconds, minutes)``: time spent at each
     station per subscriber and slot.
 
@@ -129,23 +129,30 @@ def dwell_time(records: DataFrame, day: Day, bounds: Sequence[int] = DEFAULT_BOU
     second with a later one in that order get a zero gap, so only the
     greatest ``(source, station)`` of a second is credited, without a
     separate deduplication.  Time before a slot's first record is not
-    counted.  One shuffle on ``(day, imsi, slot)`` serves the window and the
-    sum.
+    counted.
+
+    The ordered scan is split into ``bucket_seconds`` time buckets so that a
+    subscriber with a huge share of the records is spread over many tasks:
+    gaps are taken inside each ``(day, imsi, slot, bucket)``, and a bucket's
+    last record runs to the first record of the next non-empty bucket, found
+    in a small table with one row per bucket.
     """
+    keys = ["day", "imsi", "slot"]
     acc = accepted_records(records, day, bounds).select(
-        "day", "imsi", "slot", "slot_end", "source", "station", "ts",
-        seconds_of_day("ts").alias("sod"),
-    )
-    w = Window.partitionBy("day", "imsi", "slot").orderBy("ts", "source", "station")
-    end = F.coalesce(F.lead("sod").over(w), F.col("slot_end").cast("bigint") * 3600)
-    gaps = acc.select("day", "imsi", "slot", "station", (end - F.col("sod")).alias("gap"))
+        *keys, "slot_end", "source", "station", seconds_of_day("ts").alias("sod"),
+    ).withColumn("_bucket", F.floor(F.col("sod") / bucket_seconds).cast("int"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("sod", "source", "station")
+    with_next = acc.withColumn("_next", F.lead("sod").over(inside))
+    firsts = acc.groupBy(*keys, "_bucket").agg(F.min("sod").alias("_first"))
+    following = Window.partitionBy(*keys).orderBy("_bucket")
+    bucket_next = firsts.select(*keys, "_bucket", F.lead("_first").over(following).alias("_next_bucket"))
+    joined = with_next.join(bucket_next, [*keys, "_bucket"], "left")
+    end = F.coalesce(F.col("_next"), F.col("_next_bucket"), F.col("slot_end").cast("bigint") * 3600)
+    gaps = joined.select(*keys, "station", (end - F.col("sod")).alias("gap"))
     credited = gaps.where(F.col("gap").between(1, max_gap_seconds))
-    out = credited.groupBy("day", "imsi", "slot", "station").agg(
-        F.sum("gap").cast("bigint").alias("seconds")
-    )
+    out = credited.groupBy(*keys, "station").agg(F.sum("gap").cast("bigint").alias("seconds"))
     out = out.withColumn("minutes", F.col("seconds") / 60.0)
-    cols = _keys(day, "imsi", "slot", "station", "seconds", "minutes")
-    return out.select(*cols)
+    return out.select(*_keys(day, "imsi", "slot", "station", "seconds", "minutes"))
 
 
 def top_dwell_stations(dwell: DataFrame, k: int = 3) -> DataFrame:

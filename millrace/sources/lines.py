@@ -31,17 +31,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's default parallelism when the
-    scan yields fewer partitions than that.
-
-    A large table scans as thousands of splits and is returned as is; a
-    table stored as one unsplittable file (one Parquet row group) would
-    otherwise be parsed by a single task.
+    """Spread the rows over the cluster's default parallelism when the scan
+    yields fewer partitions than that.
+
+    A large table scans as thousands of splits and is returned as is.  A
+    table stored as one unsplittable file (one Parquet row group) would be
+    parsed by a single task: Catalyst pushes the parsers' validity filters
+    through a plain repartition into the scan.  So the repartitioned lines
+    are checkpointed into the session's checkpoint folder, which also cuts
+    the lineage, and parsing then runs on every task.  Without a checkpoint
+    folder the lines are only repartitioned.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    target = sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    spread_rows = df.repartition(target)
+    if sc.getCheckpointDir():
+        return spread_rows.checkpoint(eager=True)
+    return spread_rows
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -26,14 +26,15 @@ def test_geolocation_is_a_hash_join(spark):
     assert "BroadcastHashJoin" in p and "NestedLoop" not in p
 
 
-def test_dwell_and_top_three_share_one_shuffle(spark):
+def test_dwell_shuffles_the_records_once(spark):
     d = tables_dir("sf0.001")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         records = parse_station_records(read_lines(spark, table_path(d, "station_log")), distinct=False)
-        top = mobility.top_dwell_stations(mobility.dwell_time(records, None))
-        p = plan(top)
-        # one exchange spreads the single-file scan; one more serves window, sum and top-k
-        assert p.count("Exchange hashpartitioning") == 1
+        p = plan(mobility.top_dwell_stations(mobility.dwell_time(records, None)))
+        exchanges = [line for line in p.splitlines() if "Exchange" in line]
+        # the spread of the one-file scan, then the records by (day, imsi, slot, bucket)
+        assert sum("_bucket" in e and "imsi" in e for e in exchanges) == 1
+        assert "NestedLoop" not in p and "CartesianProduct" not in p
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
