@@ -203,3 +203,11 @@ def site_visitor_totals_job(spark: SparkSession, tables_dir: str, output_dir: st
     publish(W.page_visitor_stats(_valid(spark, tables_dir), day), out, "page_visitor_stats")
     pages = read_report(spark, f"{out}/page_visitor_stats", PAGE_STATS_SCHEMA)
     return publish(W.site_visitor_totals(pages), out, "site_visitor_totals", parts=1)
+
+
+def status_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.status_class_counts(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))
+
+
+def referer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.referer_share(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))

@@ -237,3 +237,11 @@ PAGE_REPORT_BY_LENGTH_SQL = with_access_log(
            request, visitors, views
     FROM pages"""
 )
+
+STATUS_CLASS_COUNTS_SQL = with_access_log(
+    """SELECT CAST(ts AS DATE) AS day,
+           CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+             AS status_class,
+           count(*)::BIGINT AS requests
+    FROM parsed WHERE reject_reason IS NULL GROUP BY 1, 2"""
+)

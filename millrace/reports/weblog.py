@@ -343,3 +343,30 @@ def page_report_by_length(page_stats: DataFrame) -> DataFrame:
     )
     pos = running_sum(keyed, [F.desc("_len"), F.asc("request")], ["_one"], ["position"])
     return pos.select(F.col("position").cast("int").alias("position"), "request", "visitors", "views")
+
+
+def status_class_counts(parsed: DataFrame) -> DataFrame:
+    """``(day, status_class, requests)``: accepted request lines per logged day
+    and status class (``2xx`` ... ``5xx``, ``other`` outside 100-599), the
+    error-rate view of the log.  Input: ``parse_access_log`` rows, rejects
+    included (they are skipped)."""
+    rows = distinct_lines(
+        parsed.where(F.col("reject_reason").isNull()).select("file_name", "offset", "ts", "status")
+    )
+    cls = F.when(
+        F.col("status").between(100, 599),
+        F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx")),
+    ).otherwise(F.lit("other"))
+    return rows.groupBy(_day().alias("day"), cls.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
+def referer_share(parsed: DataFrame) -> DataFrame:
+    """``(referer_host, n, share)`` over valid requests: the host of the
+    quoted referer field, ``'-'`` when there is no readable URL."""
+    valid = parsed.where(F.col("reject_reason").isNull() & (F.col("status") < 400))
+    rows = distinct_lines(valid.select("file_name", "offset", "referer"))
+    url = F.regexp_replace(F.col("referer"), '^"|"$', "")
+    host = F.coalesce(F.try_parse_url(url, F.lit("HOST")), F.lit("-"))
+    return share_of_total(rows.withColumn("referer_host", host), ["referer_host"])

@@ -105,3 +105,9 @@ def accepted_records(
 ) -> DataFrame:
     """The records a day's station reports use (all days when ``day`` is None)."""
     return tag_station_rejects(records, day, bounds).where(F.col("reject_reason").isNull())
+
+
+def union_station_sources(pos_lines: DataFrame, net_lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """One record table from separate POS and NET line tables (each file's
+    layout still follows its name prefix)."""
+    return parse_station_records(pos_lines.unionByName(net_lines), distinct=distinct)

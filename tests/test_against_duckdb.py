@@ -44,6 +44,7 @@ CASES = [
     (web.page_crawler_share_job, web_sql.PAGE_CRAWLER_SHARE_JOB_SQL),
     (web.page_visitor_stats_job, web_sql.PAGE_VISITOR_STATS_JOB_SQL),
     (web.site_visitor_totals_job, web_sql.SITE_VISITOR_TOTALS_JOB_SQL),
+    (web.status_class_counts, web_sql.STATUS_CLASS_COUNTS_SQL),
     (geo.geolocated_requests, geo_sql.GEOLOCATED_REQUESTS_SQL),
     (geo.ip_ranges_by_place, geo_sql.IP_RANGES_BY_PLACE_SQL),
     (geo.location_share_job, geo_sql.LOCATION_SHARE_JOB_SQL),

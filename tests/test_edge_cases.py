@@ -178,6 +178,20 @@ def test_web_reports(access):
     assert reach == {"/": 1, "/aa": 2, "/bb": 3}
 
 
+def test_status_classes_and_referers(spark):
+    rows = [
+        '192.0.2.1 - - [19/Sep/2013:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "http://example.com/x" "a"',
+        '192.0.2.1 - - [19/Sep/2013:10:00:01 +0000] "GET / HTTP/1.1" 503 1 "-" "a"',
+        '192.0.2.1 - - [19/Sep/2013:10:00:02 +0000] "GET / HTTP/1.1" 302 1 "http://example.com/y" "a"',
+        '192.0.2.1 - - [19/Sep/2013:10:00:03 +0000] "GET / HTTP/1.1" 42 1 "-" "a"',
+    ]
+    parsed = parse_access_log(lines(spark, "a.log", rows), distinct=False)
+    classes = {r.status_class: r.requests for r in weblog.status_class_counts(parsed).collect()}
+    assert classes == {"2xx": 1, "5xx": 1, "3xx": 1, "other": 1}
+    hosts = {r.referer_host: r.n for r in weblog.referer_share(parsed).collect()}
+    assert hosts == {"example.com": 2, "-": 1}
+
+
 def test_visitor_reports(access):
     valid = read_valid_requests(access)
     stats = {r.request: tuple(r)[1:] for r in weblog.page_visitor_stats(valid, "2013-09-19").collect()}

@@ -32,9 +32,13 @@ def test_dwell_shuffles_the_records_once(spark):
     try:
         records = parse_station_records(read_lines(spark, table_path(d, "station_log")), distinct=False)
         p = plan(mobility.top_dwell_stations(mobility.dwell_time(records, None)))
-        exchanges = [line for line in p.splitlines() if "Exchange" in line]
-        # the spread of the one-file scan, then the records by (day, imsi, slot, bucket)
-        assert sum("_bucket" in e and "imsi" in e for e in exchanges) == 1
+        lines = p.splitlines()
+        # exchanges of whole record rows (not of partial aggregates) keyed by bucket
+        raw = [
+            line for line, child in zip(lines, lines[1:])
+            if "Exchange hashpartitioning" in line and "_bucket" in line and "partial_" not in child
+        ]
+        assert len(raw) == 1
         assert "NestedLoop" not in p and "CartesianProduct" not in p
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
