@@ -90,11 +90,13 @@ def cumulative_distinct(
 
     Every value is counted once, at the first key it occurs under; a running
     sum of those counts over the ordered keys gives the cumulative distinct
-    count.  Keys without new values still get a row.
+    count.  Keys without new values still get a row.  Both come from the
+    distinct (key, value) pairs, so the input is read once.
     """
-    firsts = first_seen(df, keys, value)
+    pairs = df.select(*keys, value).distinct()
+    firsts = first_seen(pairs, keys, value)
     new_per_key = firsts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new"))
-    all_keys = df.select(*keys).distinct()
+    all_keys = pairs.select(*keys).distinct()
     full = all_keys.join(new_per_key, list(keys), "left").select(
         *keys, F.coalesce(F.col("_new"), F.lit(0)).cast("bigint").alias("_new")
     )

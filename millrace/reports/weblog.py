@@ -289,9 +289,14 @@ def page_visitor_stats(valid: DataFrame, day: str | dt.date, history: str = "bef
 
 def page_visitor_stats_all_days(valid: DataFrame) -> DataFrame:
     """``(day, request, visitors, views, new_visitors, new_ratio)`` for every day;
-    an address is new on the first day it made a valid request."""
-    per = _page_address_views(valid, None).join(address_history(valid), "remote_addr", "left")
-    per = per.withColumn("is_new", _new_flag(F.col("day"), "before"))
+    an address is new on the first day it made a valid request.
+
+    The first day of each address is taken from the per-(day, page, address)
+    counts themselves, so the log is scanned and parsed once.
+    """
+    per = _page_address_views(valid, None)
+    first = per.groupBy("remote_addr").agg(F.min("day").alias("first_day"))
+    per = per.join(first, "remote_addr", "left").withColumn("is_new", F.col("first_day") >= F.col("day"))
     return _visitor_stats(per, ["day", "request"])
 
 
@@ -330,8 +335,13 @@ def site_visitor_totals_distinct(valid: DataFrame, day: str | dt.date) -> DataFr
 
 
 def site_visitor_totals_by_day(valid: DataFrame) -> DataFrame:
-    """``(day, visitors, views, new_visitors, new_ratio)`` for every day."""
-    return _visitor_stats(_site_address_views(valid, None), ["day"])
+    """``(day, visitors, views, new_visitors, new_ratio)`` for every day, from
+    one scan: first days come from the per-(day, address) counts."""
+    rows = distinct_lines(valid.select("file_name", "offset", "ts", "remote_addr"))
+    per = rows.groupBy(_day().alias("day"), "remote_addr").agg(F.count(F.lit(1)).alias("views"))
+    first = per.groupBy("remote_addr").agg(F.min("day").alias("first_day"))
+    per = per.join(first, "remote_addr", "left").withColumn("is_new", F.col("first_day") >= F.col("day"))
+    return _visitor_stats(per, ["day"])
 
 
 def page_report_by_length(page_stats: DataFrame) -> DataFrame:
