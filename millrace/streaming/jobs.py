@@ -61,11 +61,12 @@ def _schema(**cols: T.DataType) -> T.StructType:
 
 
 def stream_access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                             trigger: str = "available_now") -> DataFrame:
+                             trigger: str = "available_now",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse arriving log lines into an accepted-requests table and a
     quarantine table of rejected raw lines; returns both, one row per line."""
     out = output_dir or run_dir(spark, "stream_access_log_ingest")
-    lines = stream_lines(spark, table_path(tables_dir, "access_log"))
+    lines = stream_lines(spark, table_path(tables_dir, "access_log"), max_files_per_trigger)
     parsed = parse_access_log(lines, distinct=False, keep_line=True).dropDuplicates(LINE_KEY)
     ok = F.col("reject_reason").isNull()
     writer = parsed.writeStream.foreachBatch(batch_writer({
@@ -95,10 +96,12 @@ def _running_counts(spark: SparkSession, counts: DataFrame, out: str, keys: Sequ
 
 
 def stream_page_views(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      trigger: str = "available_now") -> DataFrame:
+                      trigger: str = "available_now",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running ``(request, views)`` over all valid requests as lines arrive."""
     out = output_dir or run_dir(spark, "stream_page_views")
-    valid = read_valid_requests(stream_lines(spark, table_path(tables_dir, "access_log")))
+    lines = stream_lines(spark, table_path(tables_dir, "access_log"), max_files_per_trigger)
+    valid = read_valid_requests(lines)
     counts = (
         valid.select("file_name", "offset", "request").dropDuplicates(LINE_KEY)
         .groupBy("request").agg(F.count(F.lit(1)).alias("views"))
@@ -108,10 +111,12 @@ def stream_page_views(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def stream_daily_unique_visitors(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                                 trigger: str = "available_now") -> DataFrame:
+                                 trigger: str = "available_now",
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running ``(day, visitors)``; late lines count on the day in their time."""
     out = output_dir or run_dir(spark, "stream_daily_unique_visitors")
-    valid = read_valid_requests(stream_lines(spark, table_path(tables_dir, "access_log")))
+    lines = stream_lines(spark, table_path(tables_dir, "access_log"), max_files_per_trigger)
+    valid = read_valid_requests(lines)
     counts = (
         valid.select(F.to_date("ts").alias("day"), "remote_addr").dropDuplicates(["day", "remote_addr"])
         .groupBy("day").agg(F.count(F.lit(1)).alias("visitors"))
@@ -120,16 +125,18 @@ def stream_daily_unique_visitors(spark: SparkSession, tables_dir: str, output_di
     return _running_counts(spark, counts, out, ["day"], ["visitors"], schema, trigger)
 
 
-def _station_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_station_records(stream_lines(spark, table_path(tables_dir, "station_log")), distinct=False)
+def _station_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    lines = stream_lines(spark, table_path(tables_dir, "station_log"), max_files_per_trigger)
+    return parse_station_records(lines, distinct=False)
 
 
 def stream_station_slot_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                               bounds: Sequence[int] = DEFAULT_BOUNDS,
-                              trigger: str = "available_now") -> DataFrame:
+                              trigger: str = "available_now",
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running ``(day, station, slot, users)`` on the day written in each record."""
     out = output_dir or run_dir(spark, "stream_station_slot_users")
-    acc = accepted_records(_station_stream(spark, tables_dir), None, bounds)
+    acc = accepted_records(_station_stream(spark, tables_dir, max_files_per_trigger), None, bounds)
     counts = (
         acc.select("day", "station", "slot", "imsi").dropDuplicates(["day", "station", "slot", "imsi"])
         .groupBy("day", "station", "slot").agg(F.count(F.lit(1)).alias("users"))
@@ -139,12 +146,13 @@ def stream_station_slot_users(spark: SparkSession, tables_dir: str, output_dir:
 
 
 def stream_multi_sim_phones(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                            min_sims: int = 2, trigger: str = "available_now") -> DataFrame:
+                            min_sims: int = 2, trigger: str = "available_now",
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Phones seen with ``min_sims`` or more IMSIs, with sorted IMSIs and
     record counts, kept up to date as records arrive."""
     out = output_dir or run_dir(spark, "stream_multi_sim_phones")
     rows = (
-        _station_stream(spark, tables_dir).where(F.col("n_fields") >= 2)
+        _station_stream(spark, tables_dir, max_files_per_trigger).where(F.col("n_fields") >= 2)
         .select("file_name", "offset", "phone", "imsi").dropDuplicates(LINE_KEY)
     )
     counts = rows.groupBy("phone").agg(
@@ -158,14 +166,16 @@ def stream_multi_sim_phones(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def stream_searches_per_user(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                             trigger: str = "available_now") -> DataFrame:
+                             trigger: str = "available_now",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Accepted searches per user as lines arrive, rejected lines quarantined.
 
     Each micro-batch writes its per-user increments; the result sums them.
     """
     out = output_dir or run_dir(spark, "stream_searches_per_user")
     parsed = parse_search_log(
-        stream_lines(spark, table_path(tables_dir, "search_log")), distinct=False, keep_line=True
+        stream_lines(spark, table_path(tables_dir, "search_log"), max_files_per_trigger), distinct=False,
+        keep_line=True
     ).dropDuplicates(LINE_KEY)
     ok = F.col("reject_reason").isNull()
     writer = parsed.writeStream.foreachBatch(batch_writer({
@@ -187,7 +197,8 @@ DWELL_SCHEMA = _schema(
 
 def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       bounds: Sequence[int] = DEFAULT_BOUNDS, lateness: str = "1 day",
-                      trigger: str = "available_now") -> DataFrame:
+                      trigger: str = "available_now",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Dwell time per ``(day, imsi, slot, station)``, emitted once each slot
     has closed: when the event-time watermark (the latest record time minus
     ``lateness``) passes the slot end.  Records of one ``(day, imsi, slot)``
@@ -195,7 +206,7 @@ def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | No
     in the checkpointed state and are emitted by a later run.
     """
     out = output_dir or run_dir(spark, "stream_dwell_time")
-    acc = accepted_records(_station_stream(spark, tables_dir), None, bounds)
+    acc = accepted_records(_station_stream(spark, tables_dir, max_files_per_trigger), None, bounds)
     epoch_day = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
     sod = seconds_of_day("ts")
     # Wall-clock times read as UTC: a monotonic, zone-free event-time line.

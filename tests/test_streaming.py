@@ -43,3 +43,27 @@ def test_stream_dwell_emits_closed_slots_with_batch_values(spark):
     assert streamed and set(streamed) <= batch
     closed_days = {r[0] for r in streamed}
     assert {r for r in batch if r[0] < max(closed_days)} <= set(streamed)
+
+
+def test_lines_delivered_again_in_a_later_batch_count_once(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = pq.read_table(f"{tables_dir('odd')}/access_log.parquet")
+    half = src.num_rows // 2
+    table = tmp_path / "access_log.parquet"
+    table.mkdir()
+    pq.write_table(src.slice(0, half), table / "part-0.parquet")
+    # the second delivery repeats a stretch of lines from the first
+    pq.write_table(pa.concat_tables([src.slice(half), src.slice(0, min(200, half))]), table / "part-1.parquet")
+    d = str(tmp_path)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streamed = rows(streaming.stream_page_views(spark, d, out, max_files_per_trigger=1))
+    assert streamed == rows(web.page_views_all_pages(spark, tables_dir("odd")))
+    searches = tmp_path / "search_log.parquet"
+    searches.mkdir()
+    s = pq.read_table(f"{tables_dir('odd')}/search_log.parquet")
+    pq.write_table(s, searches / "part-0.parquet")
+    pq.write_table(s.slice(0, s.num_rows // 3), searches / "part-1.parquet")
+    got = rows(streaming.stream_searches_per_user(spark, d, max_files_per_trigger=1))
+    assert got == rows(readings.searches_per_user_job(spark, tables_dir("odd")))
