@@ -1,6 +1,7 @@
 """Column expressions shared by the parsers and reports."""
 
 from millrace.functions.fields import (
+    display_number,
     field,
     field_count,
     nth_field,
@@ -12,9 +13,12 @@ from millrace.functions.fields import (
     tokens,
 )
 from millrace.functions.ipv4 import ipv4_to_number, number_to_ipv4
+from millrace.functions.sketches import approx_distinct
 from millrace.functions.time import seconds_of_day, wall_clock
 
 __all__ = [
+    "approx_distinct",
+    "display_number",
     "field",
     "field_count",
     "nth_field",

@@ -89,3 +89,10 @@ def parse_long(c: Column | str, pattern: str = _INTEGER) -> Column:
 def tokens(c: Column | str) -> Column:
     """Maximal runs of characters other than space, tab, CR, LF and form feed."""
     return F.regexp_extract_all(_col(c), F.lit(_TEXT_TOKEN), 0)
+
+
+def display_number(c: Column | str, places: int = 2) -> Column:
+    """A ratio or share as text with ``places`` decimals (half-even rounding,
+    so 0.625 shows as 0.62; thousands separators), for presentation only;
+    reports keep exact doubles."""
+    return F.format_number(_col(c).cast("double"), places)

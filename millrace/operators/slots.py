@@ -8,6 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def filter_day(df: DataFrame, ts_col: str | Column, day) -> DataFrame:
+    """Rows whose timestamp falls on ``day`` (a date or ``'yyyy-MM-dd'``),
+    as written in the record: ``day <= ts < day + 1``, no zone involved."""
+    start = F.lit(str(day)).cast("date").cast("timestamp_ntz")
+    ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
+    return df.where((ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY")))
+
+
 def slot_label(start: int, end: int) -> str:
     """``'07-17'`` style label of the slot ``[start, end)``."""
     return f"{start:02d}-{end:02d}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.common import lines_of, publish, run_dir
+from millrace.plans.common import lines_of, run_dir
 from millrace.reports import search as Q
 from millrace.reports import text as X
 from millrace.reports import weather as H

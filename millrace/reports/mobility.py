@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import seconds_of_day
+from millrace.functions import approx_distinct, seconds_of_day
 from millrace.operators import assign_time_slots, cumulative_distinct, reject_counts, top_k_per_group
 from millrace.sources.lines import distinct_lines
 from millrace.sources.stations import DEFAULT_BOUNDS, TAG_COLUMNS, accepted_records, tag_station_rejects
@@ -59,13 +59,10 @@ def station_slot_users(records: DataFrame, day: Day, bounds: Sequence[int] = DEF
     )
 
 
-def approx_station_slot_users(records: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS,
-                              rsd: float = 0.01) -> DataFrame:
-    """``(day, station, slot, users_estimate)`` from HyperLogLog++ sketches."""
+def approx_station_slot_users(records: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS) -> DataFrame:
+    """``(day, station, slot, users_estimate)`` from HyperLogLog sketches."""
     acc = accepted_records(records, None, bounds)
-    return acc.groupBy("day", "station", "slot").agg(
-        F.approx_count_distinct("imsi", rsd).cast("double").alias("users_estimate")
-    )
+    return acc.groupBy("day", "station", "slot").agg(approx_distinct("imsi").alias("users_estimate"))
 
 
 def cumulative_station_slot_users(records: DataFrame, day: str | dt.date,

@@ -23,14 +23,22 @@ def _complete() -> F.Column:
     return F.col("n_fields") == COMPLETE_FIELDS
 
 
-def vehicle_use_share(parsed: DataFrame) -> DataFrame:
-    """``(vehicle_class, n, share)``: passenger when usage is exactly
-    non-commercial, commercial otherwise (blank too); rows with 11+ fields."""
-    rows = distinct_lines(
-        parsed.where(F.col("n_fields") >= 11).select("file_name", "offset", "usage")
-    )
+def complete_sales(parsed: DataFrame) -> DataFrame:
+    """Registrations with all 39 fields (which means a buyer gender is given)."""
+    return parsed.where(_complete())
+
+
+def classify_vehicle_use(parsed: DataFrame) -> DataFrame:
+    """Rows with 11+ fields plus ``vehicle_class``: ``passenger`` when usage is
+    exactly non-commercial, ``commercial`` otherwise (blank usage too)."""
     cls = F.when(F.col("usage") == NON_COMMERCIAL, "passenger").otherwise("commercial")
-    return share_of_total(rows.withColumn("vehicle_class", cls), ["vehicle_class"])
+    return parsed.where(F.col("n_fields") >= 11).withColumn("vehicle_class", cls)
+
+
+def vehicle_use_share(parsed: DataFrame) -> DataFrame:
+    """``(vehicle_class, n, share)`` of registrations with 11+ fields."""
+    rows = distinct_lines(classify_vehicle_use(parsed).select("file_name", "offset", "vehicle_class"))
+    return share_of_total(rows, ["vehicle_class"])
 
 
 def monthly_sales_share(parsed: DataFrame) -> DataFrame:

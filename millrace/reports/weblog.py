@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import approx_distinct
 from millrace.operators import (
     bounded_broadcast,
     cumulative_distinct,
@@ -73,12 +74,10 @@ def page_unique_ips(valid: DataFrame, pages: DataFrame | None = None) -> DataFra
     )
 
 
-def approx_page_unique_ips(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(request, unique_ips_estimate)`` from HyperLogLog++ sketches, whose
-    fixed-size partial states merge map-side whatever the page's traffic."""
-    return valid.groupBy("request").agg(
-        F.approx_count_distinct("remote_addr", rsd).cast("double").alias("unique_ips_estimate")
-    )
+def approx_page_unique_ips(valid: DataFrame) -> DataFrame:
+    """``(request, unique_ips_estimate)`` from HyperLogLog sketches, whose
+    bounded partial states merge map-side whatever the page's traffic."""
+    return valid.groupBy("request").agg(approx_distinct("remote_addr").alias("unique_ips_estimate"))
 
 
 def page_user_agents(valid: DataFrame) -> DataFrame:
@@ -117,11 +116,9 @@ def daily_unique_visitors(valid: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_visitors(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(day, visitors_estimate)`` from HyperLogLog++ sketches."""
-    return valid.groupBy(_day().alias("day")).agg(
-        F.approx_count_distinct("remote_addr", rsd).cast("double").alias("visitors_estimate")
-    )
+def approx_daily_unique_visitors(valid: DataFrame) -> DataFrame:
+    """``(day, visitors_estimate)`` from HyperLogLog sketches."""
+    return valid.groupBy(_day().alias("day")).agg(approx_distinct("remote_addr").alias("visitors_estimate"))
 
 
 def hourly_page_views(valid: DataFrame) -> DataFrame:

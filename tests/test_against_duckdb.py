@@ -98,3 +98,20 @@ CASES = [
 def test_job_matches_duckdb(spark, folder, job, sql):
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), duck_for(d), sql)
+
+
+APPROX = [
+    (web.approx_page_unique_ips, web.page_unique_ips_all_pages, ["request"], "unique_ips_estimate", "unique_ips"),
+    (web.approx_daily_unique_visitors, web.daily_unique_visitors_job, ["day"], "visitors_estimate", "visitors"),
+    (stations.approx_station_slot_users, stations.station_slot_users_all_days, ["day", "station", "slot"],
+     "users_estimate", "users"),
+]
+
+
+@pytest.mark.parametrize("approx,exact,keys,est,value", APPROX, ids=[a.__name__ for a, *_ in APPROX])
+def test_estimates_within_five_percent(spark, approx, exact, keys, est, value):
+    d = tables_dir("sf0.01")
+    a = {tuple(r[k] for k in keys): r[est] for r in approx(spark, d).collect()}
+    e = {tuple(r[k] for k in keys): r[value] for r in exact(spark, d).collect()}
+    assert a.keys() == e.keys()
+    assert all(abs(a[k] - e[k]) <= 0.05 * e[k] for k in e)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.reports import geo, mobility, sales, search, text, weather, weblog
 from millrace.sources import (

@@ -7,8 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from millrace.functions import field_count, ipv4_to_number, nth_field, number_to_ipv4, split_fields, wall_clock
-from millrace.operators import cumulative_distinct, lookup_intervals, running_sum, share_of_total, top_k
+from millrace.functions import display_number, field_count, ipv4_to_number, nth_field, number_to_ipv4, split_fields, wall_clock
+from millrace.operators import cumulative_distinct, filter_day, lookup_intervals, running_sum, share_of_total, top_k
 from millrace.sources import read_report, write_report, write_split
 
 
@@ -122,3 +122,14 @@ def test_split_writer_puts_each_key_in_one_file(spark, tmp_path):
         assert uids == sorted(uids)
         for u in set(uids):
             assert seen.setdefault(u, p.name) == p.name
+
+
+def test_filter_day_and_display(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2023, 3, 18, 23, 59, 59),), (dt.datetime(2023, 3, 19, 0, 0),),
+         (dt.datetime(2023, 3, 19, 23, 59, 59),), (dt.datetime(2023, 3, 20, 0, 0),)],
+        "t timestamp_ntz",
+    )
+    assert filter_day(df, "t", "2023-03-19").count() == 2
+    shown = spark.createDataFrame([(0.625,), (2 / 3,)], "x double").select(display_number("x").alias("s"))
+    assert [r.s for r in shown.collect()] == ["0.62", "0.67"]
