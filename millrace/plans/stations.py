@@ -131,3 +131,8 @@ def frequent_sites_job(spark: SparkSession, tables_dir: str, output_dir: str | N
                        min_visits: int = 5) -> DataFrame:
     out = output_dir or run_dir(spark, "frequent_sites")
     return publish(M.frequent_sites(_records(spark, tables_dir), min_visits), out, "frequent_sites")
+
+
+def station_handovers(spark: SparkSession, tables_dir: str,
+                      bounds: Sequence[int] = DEFAULT_BOUNDS) -> DataFrame:
+    return M.station_handovers(_records(spark, tables_dir), bounds)

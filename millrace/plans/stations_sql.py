@@ -158,3 +158,17 @@ TOP_DWELL_STATIONS_ALL_DAYS_SQL = with_stations(
     day=None,
     dwell=True,
 )
+
+STATION_HANDOVERS_SQL = with_stations(
+    """, kept AS (
+      SELECT day, imsi, slot, ts, max([source, station])[2] AS station FROM accepted GROUP BY day, imsi, slot, ts),
+    moves AS (
+      SELECT day, station AS from_station,
+             lead(station) OVER (PARTITION BY day, imsi, slot ORDER BY ts) AS to_station,
+             epoch(lead(ts) OVER (PARTITION BY day, imsi, slot ORDER BY ts)) - epoch(ts) AS gap
+      FROM kept)
+    SELECT day, from_station, to_station, count(*)::BIGINT AS handovers FROM moves
+    WHERE to_station IS NOT NULL AND from_station <> to_station AND gap BETWEEN 1 AND 3600
+    GROUP BY day, from_station, to_station""",
+    day=None,
+)

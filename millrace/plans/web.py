@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from millrace.operators import reject_counts
 from millrace.plans.common import lines_of, publish, run_dir, table_of, table_path
 from millrace.reports import weblog as W
 from millrace.sources import (
@@ -16,6 +17,7 @@ from millrace.sources import (
     read_report,
     read_table,
     read_valid_requests,
+    valid_requests as keep_valid,
     save_table,
 )
 
@@ -135,10 +137,20 @@ def page_report_by_length(spark: SparkSession, tables_dir: str, day: str | dt.da
 
 # --- published report jobs ----------------------------------------------
 
+def _tagged_valid(parsed: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the reject tally of tagged lines and return the valid requests."""
+    rows = distinct_lines(parsed.select("file_name", "offset", "reject_reason"))
+    publish(reject_counts(rows), output_dir, "reject_counts")
+    return keep_valid(parsed)
+
+
 def run_page_views(spark: SparkSession, log_path: str, pages_path: str, output_dir: str,
                    list_name: str = "page_views") -> DataFrame:
-    """Raw log lines to a page-view report for one allow-list, replacing earlier output."""
-    valid = read_valid_requests(read_lines(spark, log_path))
+    """Raw log lines to a page-view report for one allow-list, replacing
+    earlier output; lines are parsed with reject tagging and the reject tally
+    is published beside the report."""
+    parsed = parse_lines(read_lines(spark, log_path), distinct=False)
+    valid = _tagged_valid(parsed, output_dir)
     pages = W.allow_list(read_table(spark, pages_path), list_name)
     return publish(W.page_views(valid, pages), output_dir, "page_views", mode="overwrite")
 
@@ -152,7 +164,8 @@ def page_views_job(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def page_unique_ips_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or run_dir(spark, "page_unique_ips")
-    report = W.page_unique_ips(_valid(spark, tables_dir), _pages(spark, tables_dir, "unique_ips"))
+    valid = _tagged_valid(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False), out)
+    report = W.page_unique_ips(valid, _pages(spark, tables_dir, "unique_ips"))
     return publish(report, out, "page_unique_ips")
 
 

@@ -158,3 +158,44 @@ def top_dwell_stations(dwell: DataFrame, k: int = 3) -> DataFrame:
     group = [c for c in ("day", "imsi", "slot") if c in dwell.columns]
     top = top_k_per_group(dwell, group, [F.desc("seconds"), F.asc("station")], k)
     return top.withColumn("rank", F.col("rank").cast("int"))
+
+
+def station_handovers(records: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS,
+                      max_gap_seconds: int = MAX_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """``(day, from_station, to_station, handovers)``: how often subscribers
+    move between two stations, for every day in the records.
+
+    Each subscriber keeps one position per second (the greatest ``(source,
+    station)``, as in ``dwell_time``).  A handover is a pair of consecutive
+    kept positions in the same slot at different stations, at most
+    ``max_gap_seconds`` apart.  The ordered scan is split into time buckets
+    like ``dwell_time``, so a hot subscriber is spread over tasks.
+    """
+    keys = ["day", "imsi", "slot"]
+    acc = accepted_records(records, None, bounds).select(
+        *keys, "source", "station", seconds_of_day("ts").alias("sod")
+    )
+    kept = acc.groupBy(*keys, "sod").agg(F.max(F.struct("source", "station")).alias("_w")).select(
+        *keys, "sod", F.col("_w.station").alias("station"),
+        F.floor(F.col("sod") / bucket_seconds).cast("int").alias("_bucket"),
+    )
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("sod")
+    nxt = kept.select(
+        *keys, "_bucket", "sod", "station",
+        F.lead("sod").over(inside).alias("_next_sod"), F.lead("station").over(inside).alias("_next_station"),
+    )
+    firsts = kept.groupBy(*keys, "_bucket").agg(F.min(F.struct("sod", "station")).alias("_f"))
+    following = Window.partitionBy(*keys).orderBy("_bucket")
+    bucket_next = firsts.select(*keys, "_bucket", F.lead("_f").over(following).alias("_nb"))
+    joined = nxt.join(bucket_next, [*keys, "_bucket"], "left")
+    to_sod = F.coalesce(F.col("_next_sod"), F.col("_nb.sod"))
+    to_station = F.when(F.col("_next_sod").isNotNull(), F.col("_next_station")).otherwise(F.col("_nb.station"))
+    moves = joined.select(
+        "day", F.col("station").alias("from_station"), to_station.alias("to_station"),
+        (to_sod - F.col("sod")).alias("gap"),
+    ).where(
+        F.col("to_station").isNotNull()
+        & (F.col("from_station") != F.col("to_station"))
+        & F.col("gap").between(1, max_gap_seconds)
+    )
+    return moves.groupBy("day", "from_station", "to_station").agg(F.count(F.lit(1)).alias("handovers"))

@@ -81,6 +81,7 @@ CASES = [
     (stations.station_slot_users_all_days, stations_sql.STATION_SLOT_USERS_ALL_DAYS_SQL),
     (stations.cumulative_station_slot_users, stations_sql.CUMULATIVE_STATION_SLOT_USERS_SQL),
     (stations.network_totals_by_day, stations_sql.NETWORK_TOTALS_BY_DAY_SQL),
+    (stations.station_handovers, stations_sql.STATION_HANDOVERS_SQL),
     (readings.parse_weather_readings, readings_sql.PARSE_WEATHER_READINGS_SQL),
     (readings.monthly_top_temperatures_job, readings_sql.MONTHLY_TOP_TEMPERATURES_JOB_SQL),
     (readings.yearly_hottest_reading, readings_sql.YEARLY_HOTTEST_READING_SQL),

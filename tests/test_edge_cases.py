@@ -272,6 +272,12 @@ def test_station_reports(records):
     assert pos[("002", dt.datetime(2021, 7, 1, 23, 30))] == ("POS", "A")
 
 
+def test_station_handovers(records):
+    moves = {(r.from_station, r.to_station): r.handovers for r in mobility.station_handovers(records).collect()}
+    # 001: A->B (3600 s), C->D, D->E; B->C is 3601 s apart; E->A crosses into the next slot
+    assert moves == {("A", "B"): 1, ("C", "D"): 1, ("D", "E"): 1}
+
+
 def test_unknown_station_layout_fails(spark):
     df = spark.createDataFrame([("GPS.txt", 0, "1\t2\t3\t4\t5")], LINE_SCHEMA)
     with pytest.raises(Exception, match="unknown layout"):
