@@ -23,6 +23,7 @@ def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_weather_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings parsed into time and degrees with reject reasons, one row per line."""
     return parse_weather(lines_of(spark, tables_dir, "weather_readings"))
 
 
@@ -39,10 +40,12 @@ def monthly_top_temperatures_job(spark: SparkSession, tables_dir: str, output_di
 
 
 def yearly_hottest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hottest reading of every year, ties by earliest time."""
     return H.yearly_hottest_reading(_weather(spark, tables_dir))
 
 
 def parse_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search lines parsed into typed fields with reject reasons, one row per line."""
     return parse_search(lines_of(spark, tables_dir, "search_log"))
 
 
@@ -57,10 +60,12 @@ def searches_per_user_job(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def searches_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted searches and distinct users per day."""
     return Q.searches_per_day(_searches(spark, tables_dir))
 
 
 def top_searchers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k users with the most accepted searches."""
     return Q.top_searchers(Q.searches_per_user(_searches(spark, tables_dir)), k)
 
 

@@ -20,15 +20,18 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_vehicle_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations split into positional fields with their field count, one row per line."""
     return parse_lines(lines_of(spark, tables_dir, "vehicle_registrations"))
 
 
 def vehicle_use_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count and share of passenger and commercial registrations, published."""
     out = output_dir or run_dir(spark, "vehicle_use_share")
     return publish(S.vehicle_use_share(_parsed(spark, tables_dir)), out, "vehicle_use_share")
 
 
 def monthly_sales_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quantity per month and its share, published in month order."""
     out = output_dir or run_dir(spark, "monthly_sales_share")
     return publish(S.monthly_sales_share(_parsed(spark, tables_dir)), out, "monthly_sales_share",
                    order=["month"], parts=1)
@@ -36,6 +39,7 @@ def monthly_sales_share_job(spark: SparkSession, tables_dir: str, output_dir: st
 
 def county_sales_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      month: int = REPORT_MONTH) -> DataFrame:
+    """April quantity per city and county on complete registrations, published."""
     out = output_dir or run_dir(spark, "county_sales")
     return publish(S.county_sales(_parsed(spark, tables_dir), month), out, "county_sales")
 
@@ -51,32 +55,39 @@ def city_sales_job(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def buyer_gender_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Share of male and female buyers on complete registrations, published."""
     out = output_dir or run_dir(spark, "buyer_gender_share")
     return publish(S.buyer_gender_share(_parsed(spark, tables_dir)), out, "buyer_gender_share")
 
 
 def model_ownership_counts_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Registrations per model and ownership on complete rows, published."""
     out = output_dir or run_dir(spark, "model_ownership_counts")
     return publish(S.model_ownership_counts(_parsed(spark, tables_dir)), out, "model_ownership_counts")
 
 
 def monthly_county_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per month, city and county on complete registrations."""
     return S.monthly_county_sales(_parsed(spark, tables_dir))
 
 
 def city_county_rollup(spark: SparkSession, tables_dir: str, month: int = REPORT_MONTH) -> DataFrame:
+    """April quantity per county and per city in one result, no grand total."""
     return S.city_county_rollup(S.county_sales(_parsed(spark, tables_dir), month))
 
 
 def county_sales_all_rows(spark: SparkSession, tables_dir: str, month: int = REPORT_MONTH) -> DataFrame:
+    """April quantity per city and county, including rows without buyer gender."""
     return S.county_sales(_parsed(spark, tables_dir), month, complete_only=False)
 
 
 def model_ownership_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations per model and ownership with their share of all counted rows."""
     return S.model_ownership_share(S.model_ownership_counts(_parsed(spark, tables_dir)))
 
 
 def county_sales_share(spark: SparkSession, tables_dir: str, month: int = REPORT_MONTH) -> DataFrame:
+    """April county quantities with their share of the city and of all counties."""
     return S.county_sales_share(S.county_sales(_parsed(spark, tables_dir), month))
 
 
