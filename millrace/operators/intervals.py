@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Interval tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle on the bucket key instead.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# with a shuffle on the bucket key instead.  Disjoint intervals add at most
+# 65,536 exploded rows, so at about 100 bytes a row the broadcast side stays
+# near 60 MB.
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup_intervals(
