@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import seconds_of_day
 from millrace.plans.common import run_dir, table_path
+from millrace.reports.mobility import MAX_GAP_SECONDS
 from millrace.sources import parse_access_log, parse_search_log, parse_station_records, read_valid_requests
 from millrace.sources.lines import LINE_KEY
 from millrace.sources.stations import DEFAULT_BOUNDS, accepted_records
@@ -194,16 +195,41 @@ DWELL_SCHEMA = _schema(
     seconds=T.LongType(), minutes=T.DoubleType(),
 )
 
+BUCKET_SCHEMA = _schema(
+    day=T.DateType(), imsi=T.StringType(), slot=T.StringType(), bucket=T.IntegerType(),
+    station=T.StringType(), seconds=T.LongType(), first_sod=T.LongType(), last_sod=T.LongType(),
+    slot_end=T.IntegerType(),
+)
+
+
+def assemble_dwell(buckets: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Dwell rows from closed buckets: their own credited seconds, plus each
+    bucket's last gap, which runs to the next bucket's first record or to the
+    slot end.  The window runs over edge rows only, at most one per bucket."""
+    keys = ["day", "imsi", "slot"]
+    credits = buckets.where(F.col("first_sod").isNull()).select(*keys, "station", "seconds")
+    edges = buckets.where(F.col("first_sod").isNotNull())
+    following = Window.partitionBy(*keys).orderBy("bucket")
+    end = F.coalesce(F.lead("first_sod").over(following), F.col("slot_end").cast("bigint") * 3600)
+    last_gaps = edges.select(*keys, "station", (end - F.col("last_sod")).alias("seconds")).where(
+        F.col("seconds").between(1, max_gap_seconds)
+    )
+    out = credits.unionByName(last_gaps).groupBy(*keys, "station").agg(
+        F.sum("seconds").cast("bigint").alias("seconds")
+    )
+    return out.withColumn("minutes", F.col("seconds") / 60.0).select(*DWELL_SCHEMA.fieldNames())
+
 
 def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       bounds: Sequence[int] = DEFAULT_BOUNDS, lateness: str = "1 day",
-                      trigger: str = "available_now",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      trigger: str = "available_now", max_files_per_trigger: int | None = None,
+                      bucket_seconds: int = 3600) -> DataFrame:
     """Dwell time per ``(day, imsi, slot, station)``, emitted once each slot
     has closed: when the event-time watermark (the latest record time minus
-    ``lateness``) passes the slot end.  Records of one ``(day, imsi, slot)``
-    wait in state until then; slots still open when the stream stops stay
-    in the checkpointed state and are emitted by a later run.
+    ``lateness``) passes the slot end.  Records wait in state per
+    ``bucket_seconds`` time bucket of a subscriber's slot, so one busy
+    subscriber does not become one huge state value; slots still open when
+    the stream stops stay in the checkpointed state for a later run.
     """
     out = output_dir or run_dir(spark, "stream_dwell_time")
     acc = accepted_records(_station_stream(spark, tables_dir, max_files_per_trigger), None, bounds)
@@ -212,12 +238,14 @@ def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | No
     # Wall-clock times read as UTC: a monotonic, zone-free event-time line.
     events = acc.select(
         "day", "imsi", "slot", "slot_end", "source", "station", sod.alias("sod"),
+        F.floor(sod / bucket_seconds).cast("int").alias("bucket"),
         F.timestamp_seconds(epoch_day + sod).alias("event_time"),
         ((epoch_day + F.col("slot_end").cast("bigint") * 3600) * 1000).alias("slot_end_ms"),
     ).withWatermark("event_time", lateness)
-    dwell = events.groupBy("day", "imsi", "slot").applyInPandasWithState(
-        slot_state.finalise_slots, DWELL_SCHEMA, "records string, slot_end int", "append", "EventTimeTimeout"
+    closed = events.groupBy("day", "imsi", "slot", "bucket").applyInPandasWithState(
+        slot_state.finalise_buckets, BUCKET_SCHEMA, "records string, slot_end int", "append",
+        "EventTimeTimeout",
     )
-    writer = dwell.writeStream.outputMode("append").foreachBatch(batch_writer({f"{out}/dwell": lambda b: b}))
+    writer = closed.writeStream.outputMode("append").foreachBatch(batch_writer({f"{out}/buckets": lambda b: b}))
     run(writer, f"{out}/_checkpoint", trigger)
-    return read_batches(spark, f"{out}/dwell", DWELL_SCHEMA).drop("batch")
+    return assemble_dwell(read_batches(spark, f"{out}/buckets", BUCKET_SCHEMA).drop("batch"))

@@ -1,7 +1,14 @@
-"""Per-slot state of the streaming dwell report (runs in Python workers).
+"""Per-bucket state of the streaming dwell report (runs in Python workers).
 
 Self-contained on purpose: it imports only the standard library and pandas,
 so it can be shipped to executors by value.
+
+State is kept per ``(day, imsi, slot, bucket)``, one time bucket of one
+subscriber's slot, so a very busy subscriber is spread over many groups.
+When the slot closes each bucket emits the gaps it can credit on its own,
+plus one edge row with its first and last position; the gap from a bucket's
+last record to the next bucket's first record is credited when the result
+is assembled.
 """
 
 from __future__ import annotations
@@ -15,42 +22,46 @@ import pandas as pd
 MAX_GAP_SECONDS = 3600
 
 
-def slot_dwell(records: pd.DataFrame, slot_end: int, max_gap_seconds: int = MAX_GAP_SECONDS) -> pd.DataFrame:
-    """Seconds per station for one subscriber's records in one slot.
+def bucket_rows(records: pd.DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS):
+    """Credited seconds per station inside one bucket, and its edge.
 
     ``records`` has ``sod`` (seconds of day), ``source`` and ``station``.
-    Records are ordered by time, source and station; each gap runs to the
-    next record or to the slot end; gaps of 1 to ``max_gap_seconds`` seconds
-    are credited to the earlier record's station, so of several records in
-    one second only the greatest ``(source, station)`` is credited.
+    Records are ordered by time, source and station; each gap to the next
+    record in the bucket of 1 to ``max_gap_seconds`` seconds is credited to
+    the earlier record's station, so of several records in one second only
+    the greatest ``(source, station)`` is credited.  The edge is the bucket's
+    first time and its last record (time and station).
     """
     r = records.sort_values(["sod", "source", "station"], kind="mergesort").reset_index(drop=True)
-    nxt = r["sod"].shift(-1)
-    nxt.iloc[-1] = slot_end * 3600
-    gap = (nxt - r["sod"]).astype("int64")
+    gap = r["sod"].shift(-1) - r["sod"]
     keep = (gap >= 1) & (gap <= max_gap_seconds)
-    credited = pd.DataFrame({"station": r.loc[keep, "station"], "seconds": gap[keep]})
-    return credited.groupby("station", as_index=False)["seconds"].sum()
+    credited = pd.DataFrame({"station": r.loc[keep, "station"], "seconds": gap[keep].astype("int64")})
+    per_station = credited.groupby("station", as_index=False)["seconds"].sum()
+    last = r.iloc[-1]
+    return per_station, int(r["sod"].iloc[0]), int(last["sod"]), str(last["station"])
 
 
-def finalise_slots(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Collect a ``(day, imsi, slot)`` group's records until its slot closes
-    (event-time timeout at the slot end), then emit its dwell rows."""
-    day, imsi, slot = key
+def finalise_buckets(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Collect a bucket's records until its slot closes (event-time timeout
+    at the slot end), then emit its credited seconds and its edge row."""
+    day, imsi, slot, bucket = key
     if state.hasTimedOut:
         stored, slot_end = state.get
         state.remove()
         recs = pd.DataFrame(json.loads(stored), columns=["sod", "source", "station"])
-        per_station = slot_dwell(recs, int(slot_end))
-        if len(per_station):
-            yield pd.DataFrame({
-                "day": [day] * len(per_station),
-                "imsi": imsi,
-                "slot": slot,
-                "station": per_station["station"].to_numpy(),
-                "seconds": per_station["seconds"].astype("int64").to_numpy(),
-                "minutes": (per_station["seconds"] / 60.0).to_numpy(),
-            })
+        per_station, first_sod, last_sod, last_station = bucket_rows(recs)
+        n = len(per_station)
+        yield pd.DataFrame({
+            "day": [day] * (n + 1),
+            "imsi": imsi,
+            "slot": slot,
+            "bucket": int(bucket),
+            "station": list(per_station["station"]) + [last_station],
+            "seconds": list(per_station["seconds"].astype("int64")) + [None],
+            "first_sod": [None] * n + [first_sod],
+            "last_sod": [None] * n + [last_sod],
+            "slot_end": int(slot_end),
+        })
         return
     recs = json.loads(state.get[0]) if state.exists else []
     slot_end = end_ms = None

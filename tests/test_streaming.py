@@ -67,3 +67,22 @@ def test_lines_delivered_again_in_a_later_batch_count_once(spark, tmp_path):
     pq.write_table(s.slice(0, s.num_rows // 3), searches / "part-1.parquet")
     got = rows(streaming.stream_searches_per_user(spark, d, max_files_per_trigger=1))
     assert got == rows(readings.searches_per_user_job(spark, tables_dir("odd")))
+
+
+def test_stream_dwell_links_time_buckets(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.test_edge_cases import NET, POS
+
+    names = ["POS.txt"] * len(POS) + ["NET.txt"] * len(NET)
+    offsets = list(range(len(POS))) + list(range(len(NET)))
+    table = pa.table({"file_name": names, "offset": pa.array(offsets, pa.int64()), "line": POS + NET})
+    folder = tmp_path / "station_log.parquet"
+    folder.mkdir()
+    pq.write_table(table, folder / "part-0.parquet")
+    got = streaming.stream_dwell_time(spark, str(tmp_path), lateness="0 seconds")
+    dwell = {(r.imsi, r.slot, r.station): r.seconds for r in got.collect() if str(r.day) == "2021-07-01"}
+    assert dwell == {("001", "00-07", "A"): 3600, ("001", "00-07", "C"): 1200,
+                     ("001", "00-07", "D"): 1230, ("001", "00-07", "E"): 1169,
+                     ("002", "17-24", "A"): 1800}
