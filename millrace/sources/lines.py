@@ -57,20 +57,25 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     """Read raw lines as ``(file_name, offset, line)``.
 
     ``fmt='parquet'`` reads a line table with the declared schema.
-    ``fmt='text'`` reads plain text files; ``file_name`` is the base name of
-    each file and ``offset`` is NULL because the text source does not expose
-    byte positions.  Under-parallel scans are spread (see ``spread``).
+    ``fmt='text'`` reads plain text files: ``file_name`` is the base name of
+    each file and, since the text source exposes no byte positions,
+    ``offset`` is a unique line number instead.  Those numbers are fixed by
+    checkpointing the lines into the session's checkpoint folder, so a retried
+    task cannot renumber them; equal lines therefore stay separate lines, and
+    re-delivered copies of a text file are not recognised as copies.
+    Under-parallel scans are spread (see ``spread``).
     """
     if fmt == "parquet":
         return spread(read_table(spark, path, LINE_SCHEMA))
     if fmt == "text":
-        return spread(
-            spark.read.text(path).select(
-                F.col("_metadata.file_name").alias("file_name"),
-                F.lit(None).cast("bigint").alias("offset"),
-                F.col("value").alias("line"),
-            )
+        numbered = spark.read.text(path).select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.monotonically_increasing_id().alias("offset"),
+            F.col("value").alias("line"),
         )
+        if not spark.sparkContext.getCheckpointDir():
+            raise RuntimeError("reading text lines needs a checkpoint folder (spark.checkpoint.dir)")
+        return spread(numbered.checkpoint(eager=True))
     raise ValueError(f"unknown line format {fmt!r}")
 
 

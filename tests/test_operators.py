@@ -133,3 +133,18 @@ def test_filter_day_and_display(spark):
     assert filter_day(df, "t", "2023-03-19").count() == 2
     shown = spark.createDataFrame([(0.625,), (2 / 3,)], "x double").select(display_number("x").alias("s"))
     assert [r.s for r in shown.collect()] == ["0.62", "0.67"]
+
+
+def test_text_files_keep_equal_lines_apart(spark, tmp_path):
+    from millrace.reports import text, weblog
+    from millrace.sources import read_lines, read_valid_requests
+
+    # made-up log lines; the same request appears twice in one file
+    line = '192.0.2.1 - - [19/Sep/2013:10:00:00 +0000] "GET /a HTTP/1.1" 200 1 "-" "agent"'
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.log").write_text(f"{line}\n{line}\nshort\n")
+    (tmp_path / "logs" / "b.log").write_text(f"{line}\n")
+    lines = read_lines(spark, str(tmp_path / "logs"), fmt="text")
+    assert lines.count() == 4 and lines.select("offset").distinct().count() == 4
+    assert {r.request: r.views for r in weblog.page_views(read_valid_requests(lines)).collect()} == {"/a": 3}
+    assert {r.word: r.n for r in text.word_count(lines).collect()}["short"] == 1
