@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import reject_counts
@@ -34,10 +35,12 @@ def _pages(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse every log line, keeping rejects tagged, and save the parsed table."""
+    """Parse every log line, keeping rejects tagged, and save the parsed table
+    partitioned by logged day, so day reports over it read only their day."""
     out = output_dir or run_dir(spark, "parse_access_log")
     parsed = parse_lines(lines_of(spark, tables_dir, "access_log"))
-    return save_table(parsed, f"{out}/parsed_access_log")
+    keyed = parsed.withColumn("day", F.to_date("ts"))
+    return save_table(keyed, f"{out}/parsed_access_log", partition_by=["day"]).drop("day")
 
 
 def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
