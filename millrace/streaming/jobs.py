@@ -223,13 +223,16 @@ def assemble_dwell(buckets: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -
 def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       bounds: Sequence[int] = DEFAULT_BOUNDS, lateness: str = "1 day",
                       trigger: str = "available_now", max_files_per_trigger: int | None = None,
-                      bucket_seconds: int = 3600) -> DataFrame:
+                      bucket_seconds: int = 3600, flush_open: bool = False) -> DataFrame:
     """Dwell time per ``(day, imsi, slot, station)``, emitted once each slot
     has closed: when the event-time watermark (the latest record time minus
     ``lateness``) passes the slot end.  Records wait in state per
     ``bucket_seconds`` time bucket of a subscriber's slot, so one busy
     subscriber does not become one huge state value; slots still open when
-    the stream stops stay in the checkpointed state for a later run.
+    the stream stops stay in the checkpointed state for a later run.  With
+    ``flush_open`` the returned table also covers those open slots, computed
+    from the checkpointed state as it stands (nothing is written for them,
+    so a later run still emits them once they close).
     """
     out = output_dir or run_dir(spark, "stream_dwell_time")
     acc = accepted_records(_station_stream(spark, tables_dir, max_files_per_trigger), None, bounds)
@@ -248,4 +251,23 @@ def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | No
     )
     writer = closed.writeStream.outputMode("append").foreachBatch(batch_writer({f"{out}/buckets": lambda b: b}))
     run(writer, f"{out}/_checkpoint", trigger)
-    return assemble_dwell(read_batches(spark, f"{out}/buckets", BUCKET_SCHEMA).drop("batch"))
+    buckets = read_batches(spark, f"{out}/buckets", BUCKET_SCHEMA).drop("batch")
+    if flush_open:
+        buckets = buckets.unionByName(open_buckets(spark, f"{out}/_checkpoint"))
+    return assemble_dwell(buckets)
+
+
+def open_buckets(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Rows of the buckets still waiting in a dwell stream's state, read with
+    the state data source and computed like closed ones."""
+    state = spark.read.format("statestore").load(checkpoint)
+    recs = state.select(
+        "key.day", "key.imsi", "key.slot", "key.bucket",
+        F.col("value.groupState.slot_end").alias("slot_end"),
+        F.explode(F.from_json("value.groupState.records", "array<array<string>>")).alias("r"),
+    )
+    flat = recs.select(
+        "day", "imsi", "slot", "bucket", "slot_end",
+        F.col("r")[0].cast("bigint").alias("sod"), F.col("r")[1].alias("source"), F.col("r")[2].alias("station"),
+    )
+    return flat.groupBy("day", "imsi", "slot", "bucket").applyInPandas(slot_state.open_bucket_rows, BUCKET_SCHEMA)

@@ -41,6 +41,24 @@ def bucket_rows(records: pd.DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS):
     return per_station, int(r["sod"].iloc[0]), int(last["sod"]), str(last["station"])
 
 
+def bucket_frame(day, imsi, slot, bucket, slot_end, recs: pd.DataFrame) -> pd.DataFrame:
+    """Output rows of one closed bucket: credited seconds per station, then
+    one edge row (station of the last record, first and last times)."""
+    per_station, first_sod, last_sod, last_station = bucket_rows(recs)
+    n = len(per_station)
+    return pd.DataFrame({
+        "day": [day] * (n + 1),
+        "imsi": imsi,
+        "slot": slot,
+        "bucket": int(bucket),
+        "station": list(per_station["station"]) + [last_station],
+        "seconds": pd.array(list(per_station["seconds"]) + [None], dtype="Int64"),
+        "first_sod": pd.array([None] * n + [first_sod], dtype="Int64"),
+        "last_sod": pd.array([None] * n + [last_sod], dtype="Int64"),
+        "slot_end": int(slot_end),
+    })
+
+
 def finalise_buckets(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Collect a bucket's records until its slot closes (event-time timeout
     at the slot end), then emit its credited seconds and its edge row."""
@@ -49,19 +67,7 @@ def finalise_buckets(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
         stored, slot_end = state.get
         state.remove()
         recs = pd.DataFrame(json.loads(stored), columns=["sod", "source", "station"])
-        per_station, first_sod, last_sod, last_station = bucket_rows(recs)
-        n = len(per_station)
-        yield pd.DataFrame({
-            "day": [day] * (n + 1),
-            "imsi": imsi,
-            "slot": slot,
-            "bucket": int(bucket),
-            "station": list(per_station["station"]) + [last_station],
-            "seconds": list(per_station["seconds"].astype("int64")) + [None],
-            "first_sod": [None] * n + [first_sod],
-            "last_sod": [None] * n + [last_sod],
-            "slot_end": int(slot_end),
-        })
+        yield bucket_frame(day, imsi, slot, bucket, slot_end, recs)
         return
     recs = json.loads(state.get[0]) if state.exists else []
     slot_end = end_ms = None
@@ -73,3 +79,10 @@ def finalise_buckets(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
         return
     state.update((json.dumps(recs), slot_end))
     state.setTimeoutTimestamp(end_ms)
+
+
+def open_bucket_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    """``bucket_frame`` for one bucket still open in state (batch use)."""
+    first = pdf.iloc[0]
+    recs = pdf[["sod", "source", "station"]]
+    return bucket_frame(first["day"], first["imsi"], first["slot"], first["bucket"], first["slot_end"], recs)

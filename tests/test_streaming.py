@@ -86,3 +86,9 @@ def test_stream_dwell_links_time_buckets(spark, tmp_path):
     assert dwell == {("001", "00-07", "A"): 3600, ("001", "00-07", "C"): 1200,
                      ("001", "00-07", "D"): 1230, ("001", "00-07", "E"): 1169,
                      ("002", "17-24", "A"): 1800}
+
+
+def test_stream_dwell_flush_gives_the_whole_report(spark):
+    d = tables_dir("sf0.001")
+    got = rows(streaming.stream_dwell_time(spark, d, flush_open=True))
+    assert got == rows(stations.dwell_time_all_days(spark, d))
