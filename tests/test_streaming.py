@@ -92,3 +92,13 @@ def test_stream_dwell_flush_gives_the_whole_report(spark):
     d = tables_dir("sf0.001")
     got = rows(streaming.stream_dwell_time(spark, d, flush_open=True))
     assert got == rows(stations.dwell_time_all_days(spark, d))
+
+
+def test_ingest_and_dwell_restart_add_nothing(spark):
+    d = tables_dir("sf0.001")
+    out_a = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out_b = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest = rows(streaming.stream_access_log_ingest(spark, d, out_a))
+    assert rows(streaming.stream_access_log_ingest(spark, d, out_a)) == ingest
+    dwell = rows(streaming.stream_dwell_time(spark, d, out_b))
+    assert rows(streaming.stream_dwell_time(spark, d, out_b)) == dwell
