@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import packing, secrets, sharding, token_files, tokens
+from millrace.llm import packing, quality, secret_scan, sharding, token_files, tokens
 from millrace.plans.common import run_dir, table_of
 from millrace.sources.reports import save_table
 
@@ -23,14 +23,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans, and all spans as ``kind:start:end``.
     """
     docs = table_of(spark, tables_dir, "documents")
-    found = secrets.scan_versions(docs, f"{run_dir(spark, 'secret-ledger')}/ledger.parquet", ["doc_id"])
-    kinds = [r.kind for r in secrets.BASE_RULES]
+    found = secret_scan.scan_versions(docs, f"{run_dir(spark, 'secret-ledger')}/ledger.parquet", ["doc_id"])
+    kinds = [r.kind for r in secret_scan.BASE_RULES]
     base = F.filter("findings", lambda f: f["kind"].isin(kinds))
     return found.select(
         "doc_id",
         *[F.size(F.filter("findings", _is_kind(k))).cast("long").alias(f"n_{k}") for k in kinds],
-        F.sha2(secrets.span_text(base), 256).alias("base_sha256"),
-        secrets.span_text(F.col("findings")).alias("spans"),
+        F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("findings")).alias("spans"),
     )
 
 
@@ -77,3 +77,16 @@ def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str, capacity:
     """Pack ``docs`` into sequences of ``capacity`` tokens."""
     tokenizer = tokens.load_tokenizer(spark, "byte_bpe_50k.json")
     return packing.pack_pieces(packing.cut_documents(docs, tokenizer, end_id=0, capacity=capacity), capacity)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and the quality verdict of every document."""
+    docs = table_of(spark, tables_dir, "documents")
+    model = quality.fit_line_model(docs, table_of(spark, tables_dir, "labels"))
+    return quality.judge_quality(docs, model, ["doc_id"]).select("row.doc_id", "quality.*")
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that the quality rules keep."""
+    model = quality.fit_line_model(docs, table_of(spark, tables_dir, "labels"))
+    return quality.judge_quality(docs, model, docs.columns).where("quality.kept").select("row.*")

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 # count as white space in Python, but not in the tokenizers' patterns.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 _LONG_SPACE = re.compile(r"[ \n](?:\s|$)")
-_FINAL_MARKS = ".,;:!?)"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"([ \n]?)([{_LETTERS}]+)([!-&(-/:-@[-`{{-~]{{0,4}})")
 
 # Words remembered by each Python worker, at about 170 bytes each.
 MAX_REMEMBERED_WORDS = 800_000
@@ -35,68 +36,56 @@ def load_tokenizer(spark: SparkSession, file_name: str, folder: str | None = Non
         return spark.sparkContext.broadcast(f.read())
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts into ids, remembering the ids of words.
 
     It suits tokenizers whose pieces never cross from a word into the white
-    space after it, nor from a letter or digit into the punctuation that ends
-    its word.  Byte-level and word-end BPE tokenizers are of this kind, so a
-    text is the chain of its words and a word seen before need not be encoded
-    again.
+    space after it, nor from a letter into the punctuation that ends its word.
+    Byte-level and word-end BPE tokenizers are of this kind, so a text is the
+    chain of its words and a word seen before need not be encoded again.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._max_words = max_words
-        self._known: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
         self._model = self._tokenizer.model
-        # How the model sees a plain word: in its own letters or in lower case,
-        # and with what sign for a space before it.
-        self._lower = self._pieces("AB") == ["ab"]
-        sign = self._pieces(" ab")[0].removesuffix("ab")
-        self._signs = {"": "", " ": sign}
+        self._max_words = max_words
+        self._marks = {"": b"", " ": b"", "\n": self._encode("\n")}
+        # How the model sees plain letters and a space before them.
+        letters = [chr(c) for c in range(256) if re.match(f"[{_LETTERS}]", chr(c))]
+        self._seen_as = {ord(c): self._piece(c) for c in letters}
+        self._signs = {"": "", "\n": "", " ": self._piece(" a").removesuffix(self._piece("a"))}
 
-    def _pieces(self, text: str) -> list[str]:
+    def _piece(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
         text = normalizer.normalize_str(text) if normalizer else text
-        return [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [_chunks(t) for t in texts]
-        new: set[str] = set()
-        for w in words:
-            new.update(set(w).difference(self._known))
-        if len(self._known) + len(new) > self._max_words:
-            self._known.clear()
-            new = set().union(*words)
-        self._learn(new)
-        get = self._known.__getitem__
-        return [b"".join(map(get, w)) for w in words]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        known, tokenize, rest = self._known, self._model.tokenize, []
-        for w in words:
-            stem = w.rstrip(_FINAL_MARKS)
-            letters = stem.removeprefix(" ")
-            if letters.isascii() and letters.isalpha():
-                # One piece of plain letters: the model alone splits it.
-                piece = self._signs[stem[: len(stem) - len(letters)]] + (letters.lower() if self._lower else letters)
-                known[w] = _packed([t.id for t in tokenize(piece)])
-                if len(stem) < len(w):
-                    known[w] += self._mark_ids(w[len(stem):])
-            else:
-                rest.append(w)
-        for w, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[w] = _packed(e.ids)
-
-    def _mark_ids(self, marks: str) -> bytes:
-        if marks not in self._marks:
-            self._marks[marks] = _packed(self._tokenizer.encode(marks, add_special_tokens=False).ids)
-        return self._marks[marks]
+        if len(self) > self._max_words:
+            self.clear()
+        return [b"".join(map(self.__getitem__, _chunks(t))) for t in texts]
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            # Plain letters are one piece, which the model alone splits.
+            space, letters, marks = plain.groups()
+            piece = self._signs[space] + letters.translate(self._seen_as)
+            ids = _packed([t.id for t in self._model.tokenize(piece)])
+            if marks not in self._marks:
+                self._marks[marks] = self._encode(marks)
+            ids = self._marks[space] + ids + self._marks[marks]
+        else:
+            ids = self._encode(word)
+        self[word] = ids
+        return ids
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:
