@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import packing, quality, secret_scan, sharding, token_files, tokens
+from millrace.llm import near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens
 from millrace.plans.common import run_dir, table_of
 from millrace.sources.reports import save_table
 
@@ -90,3 +90,10 @@ def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """The documents that the quality rules keep."""
     model = quality.fit_line_model(docs, table_of(spark, tables_dir, "labels"))
     return quality.judge_quality(docs, model, docs.columns).where("quality.kept").select("row.*")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, at 85 percent of three-word shingles."""
+    similarity = near_duplicates.Similarity(words=3, percent=85)
+    groups = near_duplicates.group_near_duplicates(table_of(spark, tables_dir, "documents"), similarity)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
