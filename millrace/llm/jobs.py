@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import near_duplicates, packing, quality, secret_scan, sharding, token_files, tokens
+from millrace.llm import decontamination, near_duplicates, packing, page_text, personal_data, quality, secret_scan, sharding, site_lines, token_files, tokens
 from millrace.plans.common import run_dir, table_of
 from millrace.sources.reports import save_table
 
@@ -97,3 +97,55 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     similarity = near_duplicates.Similarity(words=3, percent=85)
     groups = near_duplicates.group_near_duplicates(table_of(spark, tables_dir, "documents"), similarity)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, as counts and spans."""
+    found = personal_data.find_personal_data(table_of(spark, tables_dir, "documents"))
+    counts = [f"n_{k}" for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that ten sites or more share."""
+    cleaned = site_lines.remove_shared_lines(table_of(spark, tables_dir, "documents"))
+    return cleaned.select("row.doc_id", "row.text", "n_removed")
+
+
+def _with_length(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def line_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without boilerplate lines; every document stays."""
+    return _with_length(site_lines.remove_shared_lines(docs).select("row.*"))
+
+
+def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = near_duplicates.group_near_duplicates(docs)
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    single = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    return single.join(dropped, "doc_id", "left_anti").select(docs.columns).union(docs.where("doc_id IS NULL"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and the benchmark items that they hold."""
+    return decontamination.find_leaks(
+        table_of(spark, tables_dir, "documents"), table_of(spark, tables_dir, "benchmark")
+    )
+
+
+def decontamination_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without those that hold a benchmark item."""
+    leaks = decontamination.find_leaks(docs, table_of(spark, tables_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_text(table_of(spark, tables_dir, "pages"), page_text.fit_page_model())
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
