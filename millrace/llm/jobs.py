@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import decontamination, near_duplicates, packing, page_text, personal_data, quality, secret_scan, sharding, site_lines, token_files, tokens
+from millrace.operators.joins import bounded_broadcast
 from millrace.plans.common import run_dir, table_of
 from millrace.sources.reports import save_table
 
@@ -128,8 +129,13 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     groups = near_duplicates.group_near_duplicates(docs)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    single = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return single.join(dropped, "doc_id", "left_anti").select(docs.columns).union(docs.where("doc_id IS NULL"))
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    work = run_dir(spark, "single")
+    dropped = save_table(dropped, f"{work}/dropped.parquet")
+    repeated = save_table(repeated.join(dropped, "doc_id", "left_anti"), f"{work}/repeated.parquet")
+    single = docs.join(bounded_broadcast(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rest = docs.join(bounded_broadcast(dropped.union(repeated)), "doc_id", "left_anti")
+    return rest.select(docs.columns).union(single.select(docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,8 +147,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, table_of(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(docs, table_of(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    leaks = save_table(leaks, f"{run_dir(spark, 'leaks')}/leaks.parquet")
+    return docs.join(bounded_broadcast(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
