@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
-
 
 def ipv4_to_number(c: Column | str) -> Column:
     """``a*2^24 + b*2^16 + c*2^8 + d`` for four decimal octets 0-255, else NULL.
@@ -14,8 +12,8 @@ def ipv4_to_number(c: Column | str) -> Column:
     IPv6 text, host names, missing octets and octets above 255 give NULL.
     """
     c = F.col(c) if isinstance(c, str) else c
-    octets = [F.regexp_extract(c, _DOTTED, i).try_cast("bigint") for i in (1, 2, 3, 4)]
-    ok = c.rlike(_DOTTED)
+    octets = [F.substring_index(F.substring_index(c, ".", i), ".", -1).try_cast("bigint") for i in (1, 2, 3, 4)]
+    ok = F.translate(c, "0123456789", "") == "..."
     for o in octets:
         ok = ok & o.isNotNull() & (o <= 255)
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]

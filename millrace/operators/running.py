@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.scratch import keep
+
 _PART = "_range_part"
 
 
@@ -32,12 +34,15 @@ def running_sum(
 
     ``order`` must be a total order (unique per row); strings compare by code
     point.  ``names`` gives the output column names (default ``cum_<value>``).
+
+    The range of each row is written down once: Spark samples the bounds, so
+    ranging the rows twice could give two divisions.
     """
     names = list(names) if names else [f"cum_{v}" for v in values]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [_sort_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id())
+    ranged = keep(df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id()), "ranges")
 
     inside = Window.partitionBy(_PART).orderBy(*sort).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -90,10 +95,10 @@ def cumulative_distinct(
 
     Every value is counted once, at the first key it occurs under; a running
     sum of those counts over the ordered keys gives the cumulative distinct
-    count.  Keys without new values still get a row.  Both come from the
-    distinct (key, value) pairs, so the input is read once.
+    count.  Keys without new values still get a row.  Both come from a table of
+    the distinct (key, value) pairs, so the input is read once.
     """
-    pairs = df.select(*keys, value).distinct()
+    pairs = keep(df.select(*keys, value).distinct(), "pairs")
     firsts = first_seen(pairs, keys, value)
     new_per_key = firsts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new"))
     all_keys = pairs.select(*keys).distinct()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from millrace.scratch import run_dir, shared_dir
 from millrace.sources.lines import read_lines, read_table
 from millrace.sources.reports import save_table, write_report
 
+__all__ = ["lines_of", "publish", "run_dir", "save_table", "shared_dir", "table_of", "table_path"]
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -17,8 +19,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def lines_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Raw ``(file_name, offset, line)`` rows of one line table."""
-    return read_lines(spark, table_path(tables_dir, name))
+    """Raw ``(file_name, offset, line)`` rows of one line table.
+
+    The setting ``spark.millrace.spreadLines`` (a number of tasks, unset by
+    default) deals the lines out first; see ``read_lines``.
+    """
+    tasks = spark.conf.get("spark.millrace.spreadLines", None)
+    return read_lines(spark, table_path(tables_dir, name), spread=int(tasks) if tasks else None)
 
 
 def table_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,23 +33,6 @@ def table_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name))
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, from ``spark.checkpoint.dir``
-    (or a checkpoint folder set on the context)."""
-    sc = spark.sparkContext
-    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a location all executors can reach"
-        )
-    return d.rstrip("/")
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique output folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/millrace-runs/{job}-{uuid.uuid4().hex[:16]}"
-
-
 def publish(
     df: DataFrame,
     output_dir: str,

@@ -102,3 +102,20 @@ def report_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | No
     return read_report(spark, path, COUNTY_SCHEMA).select(
         "city", "county", F.col("quantity").cast("bigint")
     )
+
+
+def _detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_lines(lines_of(spark, tables_dir, "vehicle_registrations"), distinct=False, details=True)
+
+
+def province_monthly_sales_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quantity per month of every province and year with its share of that year, published in month order."""
+    out = output_dir or run_dir(spark, "province_monthly_sales")
+    return publish(S.province_monthly_sales(_detailed(spark, tables_dir)), out, "province_monthly_sales",
+                   order=["province", "year", "month"])
+
+
+def vehicle_type_sales_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Registrations per model, ownership and vehicle type with their share of all, published."""
+    out = output_dir or run_dir(spark, "vehicle_type_sales")
+    return publish(S.vehicle_type_sales(_detailed(spark, tables_dir)), out, "vehicle_type_sales")

@@ -14,7 +14,9 @@ parsed AS (
          CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS month,
          f[3] AS city, f[4] AS county, f[6] AS model, f[10] AS ownership, f[11] AS usage,
          CASE WHEN regexp_full_match(f[12], '[+-]?[0-9]+') THEN TRY_CAST(f[12] AS BIGINT) END AS quantity,
-         f[39] AS gender
+         f[39] AS gender, f[1] AS province,
+         CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS year,
+         f[9] AS vehicle_type
   FROM split),
 county AS (
   SELECT city, county, sum(quantity)::BIGINT AS quantity FROM parsed
@@ -26,7 +28,9 @@ def with_registrations(body: str) -> str:
     return "WITH " + PARSED_REGISTRATIONS + body
 
 
-PARSE_VEHICLE_REGISTRATIONS_SQL = with_registrations("SELECT * FROM parsed")
+PARSE_VEHICLE_REGISTRATIONS_SQL = with_registrations(
+    "SELECT * EXCLUDE (province, year, vehicle_type) FROM parsed"
+)
 
 VEHICLE_USE_SHARE_JOB_SQL = with_registrations(
     """, classed AS (
@@ -91,3 +95,14 @@ MODEL_OWNERSHIP_SHARE_SQL = with_registrations(
                GROUP BY model, ownership)
     SELECT model, ownership, n, n::DOUBLE / (SELECT sum(n) FROM c) AS share FROM c"""
 )
+
+PROVINCE_MONTHLY_SALES_JOB_SQL = with_registrations(
+    """, g AS (SELECT province, year, month, sum(quantity)::BIGINT AS quantity FROM parsed
+               WHERE year IS NOT NULL AND month IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL)
+    SELECT *, quantity::DOUBLE / nullif(sum(quantity) OVER (PARTITION BY province, year), 0) AS share FROM g"""
+)
+
+VEHICLE_TYPE_SALES_JOB_SQL = with_registrations(
+    """, c AS (SELECT model, ownership, vehicle_type, count(*)::BIGINT AS n FROM parsed WHERE n_fields = 39 GROUP BY ALL)
+    SELECT *, n::DOUBLE / (SELECT sum(n) FROM c) AS share FROM c"""
+)

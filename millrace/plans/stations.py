@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.common import publish, run_dir, table_path
 from millrace.reports import mobility as M
 from millrace.sources import parse_station_records as parse_lines
+from millrace.scratch import keep
 from millrace.sources import read_lines, write_report
 from millrace.sources.stations import DEFAULT_BOUNDS
 
@@ -92,7 +93,7 @@ def run_station_dwell_time(spark: SparkSession, input_path: str, output_dir: str
                            bounds: Sequence[int] = DEFAULT_BOUNDS) -> DataFrame:
     """Station lines (POS and NET layouts by file-name prefix) to the day's
     dwell report ``imsi|station|slot|minutes`` and a reject tally."""
-    records = parse_lines(read_lines(spark, input_path), distinct=False)
+    records = keep(parse_lines(read_lines(spark, input_path), distinct=False).drop("url", "phone"), "station-records")
     publish(M.station_reject_counts(records, day, bounds), output_dir, "reject_counts")
     dwell = publish(M.dwell_time(records, day, bounds), output_dir, "dwell_table")
     write_report(dwell.select("imsi", "station", "slot", "minutes"), f"{output_dir}/dwell", sep="|")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from millrace.operators import reject_counts
 from millrace.plans.common import lines_of, publish, run_dir, table_of, table_path
 from millrace.reports import weblog as W
+from millrace.scratch import keep
 from millrace.sources import (
     distinct_lines,
     parse_access_log as parse_lines,
@@ -18,7 +19,6 @@ from millrace.sources import (
     read_report,
     read_table,
     read_valid_requests,
-    valid_requests as keep_valid,
     save_table,
 )
 
@@ -163,10 +163,17 @@ def page_report_by_length(spark: SparkSession, tables_dir: str, day: str | dt.da
 # --- published report jobs ----------------------------------------------
 
 def _tagged_valid(parsed: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the reject tally of tagged lines and return the valid requests."""
+    """Publish the reject tally of tagged lines and return the pages and
+    addresses of valid requests; the lines are parsed once for both."""
+    parsed = keep(
+        parsed.select(
+            "file_name", "offset", "reject_reason", (F.col("status") < 400).alias("ok"), "request", "remote_addr"
+        ),
+        "parsed-log",
+    )
     rows = distinct_lines(parsed.select("file_name", "offset", "reject_reason"))
     publish(reject_counts(rows), output_dir, "reject_counts")
-    return keep_valid(parsed)
+    return parsed.where("reject_reason IS NULL AND ok")
 
 
 def run_page_views(spark: SparkSession, log_path: str, pages_path: str, output_dir: str,

@@ -53,16 +53,19 @@ def geolocated_requests(valid: DataFrame, ranges: DataFrame) -> DataFrame:
 def location_share(valid: DataFrame, ranges: DataFrame, prefix_bits: int = 32) -> DataFrame:
     """``(location, n, share)`` of valid request lines."""
     rows = distinct_lines(valid.select("file_name", "offset", "remote_addr"))
-    return share_of_total(geolocate(rows, ranges, prefix_bits), ["location"])
+    per_addr = rows.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("n"))
+    return share_of_total(geolocate(per_addr, ranges, prefix_bits), ["location"], weight="n")
 
 
 def crawler_traffic_by_location(valid: DataFrame, ranges: DataFrame) -> DataFrame:
     """``(location, crawler_requests, other_requests, crawler_share)``."""
     rows = distinct_lines(valid.select("file_name", "offset", "remote_addr", "user_agent"))
-    flagged = geolocate(rows, ranges).withColumn("_c", is_crawler("user_agent"))
-    g = flagged.groupBy("location").agg(
-        F.count_if("_c").alias("crawler_requests"),
-        F.count_if(~F.col("_c")).alias("other_requests"),
+    crawler = F.coalesce(is_crawler("user_agent"), F.lit(False))
+    per_addr = rows.groupBy("remote_addr").agg(
+        F.count_if(crawler).alias("_crawler"), F.count_if(~crawler).alias("_other")
+    )
+    g = geolocate(per_addr, ranges).groupBy("location").agg(
+        F.sum("_crawler").alias("crawler_requests"), F.sum("_other").alias("other_requests")
     )
     total = F.col("crawler_requests") + F.col("other_requests")
     return g.withColumn("crawler_share", F.col("crawler_requests") / total)

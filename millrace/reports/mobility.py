@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from millrace.functions import approx_distinct, seconds_of_day
 from millrace.operators import assign_time_slots, cumulative_distinct, reject_counts, top_k_per_group
@@ -114,6 +115,10 @@ def deduplicated_positions(records: DataFrame, day: str | dt.date,
     return best.select("imsi", "ts", F.col("w.source").alias("source"), F.col("w.station").alias("station"))
 
 
+def _later_buckets(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_bucket").rangeBetween(1, Window.unboundedFollowing)
+
+
 def dwell_time(records: DataFrame, day: Day, bounds: Sequence[int] = DEFAULT_BOUNDS,
                max_gap_seconds: int = MAX_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
     """``([day,] imsi, slot, station, seconds, minutes)``: time spent at each
@@ -130,24 +135,28 @@ def dwell_time(records: DataFrame, day: Day, bounds: Sequence[int] = DEFAULT_BOU
 
     The ordered scan is split into ``bucket_seconds`` time buckets so that a
     subscriber with a huge share of the records is spread over many tasks:
-    gaps are taken inside each ``(day, imsi, slot, bucket)``, and a bucket's
-    last record runs to the first record of the next non-empty bucket, found
-    in a small table with one row per bucket.
+    gaps are taken inside each ``(day, imsi, slot, bucket)``, which leaves one
+    row per bucket and station.  Over these rows, a bucket's last record runs
+    to the first record of the next non-empty bucket.
     """
     keys = ["day", "imsi", "slot"]
     acc = accepted_records(records, day, bounds).select(
         *keys, "slot_end", "source", "station", seconds_of_day("ts").alias("sod"),
     ).withColumn("_bucket", F.floor(F.col("sod") / bucket_seconds).cast("int"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy("sod", "source", "station")
-    with_next = acc.withColumn("_next", F.lead("sod").over(inside))
-    firsts = acc.groupBy(*keys, "_bucket").agg(F.min("sod").alias("_first"))
-    following = Window.partitionBy(*keys).orderBy("_bucket")
-    bucket_next = firsts.select(*keys, "_bucket", F.lead("_first").over(following).alias("_next_bucket"))
-    joined = with_next.join(bucket_next, [*keys, "_bucket"], "left")
-    end = F.coalesce(F.col("_next"), F.col("_next_bucket"), F.col("slot_end").cast("bigint") * 3600)
-    gaps = joined.select(*keys, "station", (end - F.col("sod")).alias("gap"))
-    credited = gaps.where(F.col("gap").between(1, max_gap_seconds))
-    out = credited.groupBy(*keys, "station").agg(F.sum("gap").cast("bigint").alias("seconds"))
+    gap = F.col("_next") - F.col("sod")
+    stays = acc.withColumn("_next", F.lead("sod").over(inside)).groupBy(*keys, "slot_end", "_bucket", "station").agg(
+        F.sum(F.when(gap.between(1, max_gap_seconds), gap)).alias("_inside"),
+        F.min("sod").alias("_first"),
+        F.max(F.when(F.col("_next").isNull(), F.col("sod"))).alias("_last"),
+    )
+    end = F.coalesce(F.min("_first").over(_later_buckets(keys)), F.col("slot_end").cast("bigint") * 3600)
+    gap = F.col("_end") - F.col("_last")
+    credited = stays.withColumn("_end", end).select(
+        *keys, "station", "_inside", F.when(gap.between(1, max_gap_seconds), gap).alias("_after")
+    ).where("_inside IS NOT NULL OR _after IS NOT NULL")
+    seconds = F.coalesce("_inside", F.lit(0)) + F.coalesce("_after", F.lit(0))
+    out = credited.groupBy(*keys, "station").agg(F.sum(seconds).cast("bigint").alias("seconds"))
     out = out.withColumn("minutes", F.col("seconds") / 60.0)
     return out.select(*_keys(day, "imsi", "slot", "station", "seconds", "minutes"))
 
@@ -180,22 +189,21 @@ def station_handovers(records: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS
         F.floor(F.col("sod") / bucket_seconds).cast("int").alias("_bucket"),
     )
     inside = Window.partitionBy(*keys, "_bucket").orderBy("sod")
-    nxt = kept.select(
-        *keys, "_bucket", "sod", "station",
-        F.lead("sod").over(inside).alias("_next_sod"), F.lead("station").over(inside).alias("_next_station"),
-    )
-    firsts = kept.groupBy(*keys, "_bucket").agg(F.min(F.struct("sod", "station")).alias("_f"))
-    following = Window.partitionBy(*keys).orderBy("_bucket")
-    bucket_next = firsts.select(*keys, "_bucket", F.lead("_f").over(following).alias("_nb"))
-    joined = nxt.join(bucket_next, [*keys, "_bucket"], "left")
-    to_sod = F.coalesce(F.col("_next_sod"), F.col("_nb.sod"))
-    to_station = F.when(F.col("_next_sod").isNotNull(), F.col("_next_station")).otherwise(F.col("_nb.station"))
-    moves = joined.select(
-        "day", F.col("station").alias("from_station"), to_station.alias("to_station"),
-        (to_sod - F.col("sod")).alias("gap"),
-    ).where(
-        F.col("to_station").isNotNull()
-        & (F.col("from_station") != F.col("to_station"))
-        & F.col("gap").between(1, max_gap_seconds)
+    gap = F.col("_next.sod") - F.col("sod")
+    moves = (
+        kept.withColumn("_next", F.lead(F.struct("sod", "station")).over(inside))
+        .groupBy(*keys, "_bucket", "station", F.col("_next.station").alias("_to"))
+        .agg(
+            F.count_if(gap <= max_gap_seconds).alias("_n"),
+            F.min(F.struct("sod", "station")).alias("_first"),
+            F.max("sod").alias("_last"),
+        )
     )
-    return moves.groupBy("day", "from_station", "to_station").agg(F.count(F.lit(1)).alias("handovers"))
+    # A bucket's last record has no successor inside it.
+    moves = moves.withColumn("_after", F.min("_first").over(_later_buckets(keys)))
+    across = F.when(F.col("_after.sod") - F.col("_last") <= max_gap_seconds, 1).otherwise(0)
+    moves = moves.select(
+        "day", F.col("station").alias("from_station"), F.coalesce("_to", "_after.station").alias("to_station"),
+        F.when(F.col("_to").isNull(), across).otherwise(F.col("_n")).alias("_n"),
+    ).where("_n > 0 AND from_station <> to_station")
+    return moves.groupBy("day", "from_station", "to_station").agg(F.sum("_n").alias("handovers"))

@@ -122,3 +122,30 @@ def model_ownership_counts(parsed: DataFrame, complete_only: bool = True) -> Dat
 def model_ownership_share(counts: DataFrame) -> DataFrame:
     """Model and ownership counts with their share of all counted rows."""
     return with_share(counts, "n")
+
+
+def province_monthly_sales(detailed: DataFrame) -> DataFrame:
+    """``(province, year, month, quantity, share)``: quantity per month and its
+    share of the province's year (NULL when that sum is 0).
+
+    Needs registrations parsed with ``details``.  Rows without an integer
+    year, month or quantity are left out.
+    """
+    rows = distinct_lines(
+        detailed.where("year IS NOT NULL AND month IS NOT NULL AND quantity IS NOT NULL")
+        .select("file_name", "offset", "province", "year", "month", "quantity")
+    )
+    g = rows.groupBy("province", "year", "month").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    # At most one row per month in each province and year.
+    total = F.sum("quantity").over(Window.partitionBy("province", "year"))
+    return g.withColumn("share", F.try_divide(F.col("quantity").cast("double"), total.cast("double")))
+
+
+def vehicle_type_sales(detailed: DataFrame) -> DataFrame:
+    """``(model, ownership, vehicle_type, n, share)``: complete registrations
+    (rows, not quantity) and their share of all.  Needs registrations parsed
+    with ``details``."""
+    rows = distinct_lines(
+        detailed.where(_complete()).select("file_name", "offset", "model", "ownership", "vehicle_type")
+    )
+    return share_of_total(rows, ["model", "ownership", "vehicle_type"])

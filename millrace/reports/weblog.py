@@ -20,6 +20,7 @@ from millrace.operators import (
     share_of_total,
     top_k_per_group,
 )
+from millrace.scratch import keep
 from millrace.sources.lines import distinct_lines
 
 # Substrings of a user agent that mark crawler traffic.
@@ -251,19 +252,30 @@ def new_visitor_flags(valid: DataFrame, day: str | dt.date, history: str = "befo
     rows = distinct_lines(
         valid.where(_day() == d).select("file_name", "offset", "remote_addr", "request")
     )
-    flagged = rows.join(address_history(valid), "remote_addr", "left")
+    flagged = rows.join(keep(address_history(valid), "address-history"), "remote_addr", "left")
     return flagged.select(
         "file_name", "offset", "remote_addr", "request", _new_flag(d, history).alias("is_new")
     )
 
 
-def _page_address_views(valid: DataFrame, day: str | dt.date | None) -> DataFrame:
-    """``(day, request, remote_addr, views)`` with copies dropped."""
-    v = valid if day is None else valid.where(_day() == _as_date(day))
-    rows = distinct_lines(v.select("file_name", "offset", "ts", "request", "remote_addr"))
-    return rows.groupBy(_day().alias("day"), "request", "remote_addr").agg(
-        F.count(F.lit(1)).alias("views")
+def _visits(valid: DataFrame, day: str | dt.date | None, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Views per day, ``columns`` and address, copies dropped, and the first
+    and last day of every address.
+
+    The log is read once.  For one ``day`` only its lines are kept apart; of
+    other days each address leaves one row.  Both results are tables of their
+    own, so the join on a busy address can be split.
+    """
+    line = F.struct("file_name", "offset", *columns)
+    if day is not None:
+        line = F.when(_day() == _as_date(day), line)
+    seen = valid.select(_day().alias("day"), "remote_addr", line.alias("_line")).distinct()
+    per = seen.groupBy("day", "remote_addr", *[F.col(f"_line.{c}").alias(c) for c in columns]).agg(
+        F.count("_line").alias("views")
     )
+    per = keep(per, "visits")
+    history = per.groupBy("remote_addr").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return per.where("views > 0"), keep(history, "address-history")
 
 
 def _visitor_stats(per_addr: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -279,21 +291,16 @@ def _visitor_stats(per_addr: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def page_visitor_stats(valid: DataFrame, day: str | dt.date, history: str = "before") -> DataFrame:
     """``(request, visitors, views, new_visitors, new_ratio)`` for one day."""
-    per = _page_address_views(valid, day).join(address_history(valid), "remote_addr", "left")
-    per = per.withColumn("is_new", _new_flag(F.col("day"), history))
+    per, seen = _visits(valid, day, "request")
+    per = per.join(seen, "remote_addr", "left").withColumn("is_new", _new_flag(F.col("day"), history))
     return _visitor_stats(per, ["request"])
 
 
 def page_visitor_stats_all_days(valid: DataFrame) -> DataFrame:
     """``(day, request, visitors, views, new_visitors, new_ratio)`` for every day;
-    an address is new on the first day it made a valid request.
-
-    The first day of each address is taken from the per-(day, page, address)
-    counts themselves, so the log is scanned and parsed once.
-    """
-    per = _page_address_views(valid, None)
-    first = per.groupBy("remote_addr").agg(F.min("day").alias("first_day"))
-    per = per.join(first, "remote_addr", "left").withColumn("is_new", F.col("first_day") >= F.col("day"))
+    an address is new on the first day it made a valid request."""
+    per, seen = _visits(valid, None, "request")
+    per = per.join(seen, "remote_addr", "left").withColumn("is_new", _new_flag(F.col("day"), "before"))
     return _visitor_stats(per, ["day", "request"])
 
 
@@ -311,11 +318,8 @@ def site_visitor_totals(page_stats: DataFrame) -> DataFrame:
 
 
 def _site_address_views(valid: DataFrame, day: str | dt.date | None) -> DataFrame:
-    v = valid if day is None else valid.where(_day() == _as_date(day))
-    rows = distinct_lines(v.select("file_name", "offset", "ts", "remote_addr"))
-    per = rows.groupBy(_day().alias("day"), "remote_addr").agg(F.count(F.lit(1)).alias("views"))
-    per = per.join(address_history(valid), "remote_addr", "left")
-    return per.withColumn("is_new", _new_flag(F.col("day"), "before"))
+    per, seen = _visits(valid, day)
+    return per.join(seen, "remote_addr", "left").withColumn("is_new", _new_flag(F.col("day"), "before"))
 
 
 def site_visitor_totals_distinct(valid: DataFrame, day: str | dt.date) -> DataFrame:
@@ -332,13 +336,8 @@ def site_visitor_totals_distinct(valid: DataFrame, day: str | dt.date) -> DataFr
 
 
 def site_visitor_totals_by_day(valid: DataFrame) -> DataFrame:
-    """``(day, visitors, views, new_visitors, new_ratio)`` for every day, from
-    one scan: first days come from the per-(day, address) counts."""
-    rows = distinct_lines(valid.select("file_name", "offset", "ts", "remote_addr"))
-    per = rows.groupBy(_day().alias("day"), "remote_addr").agg(F.count(F.lit(1)).alias("views"))
-    first = per.groupBy("remote_addr").agg(F.min("day").alias("first_day"))
-    per = per.join(first, "remote_addr", "left").withColumn("is_new", F.col("first_day") >= F.col("day"))
-    return _visitor_stats(per, ["day"])
+    """``(day, visitors, views, new_visitors, new_ratio)`` for every day."""
+    return _visitor_stats(_site_address_views(valid, None), ["day"])
 
 
 def page_report_by_length(page_stats: DataFrame) -> DataFrame:

@@ -30,53 +30,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread the rows over the cluster's default parallelism when the scan
-    yields fewer partitions than that.
-
-    A large table scans as thousands of splits and is returned as is.  A
-    table stored as one unsplittable file (one Parquet row group) would be
-    parsed by a single task: Catalyst pushes the parsers' validity filters
-    through a plain repartition into the scan.  So the repartitioned lines
-    are checkpointed into the session's checkpoint folder, which also cuts
-    the lineage, and parsing then runs on every task.  Without a checkpoint
-    folder the lines are only repartitioned.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    spread_rows = df.repartition(target)
-    if sc.getCheckpointDir():
-        return spread_rows.checkpoint(eager=True)
-    return spread_rows
-
-
-def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", spread: int | None = None) -> DataFrame:
     """Read raw lines as ``(file_name, offset, line)``.
 
     ``fmt='parquet'`` reads a line table with the declared schema.
     ``fmt='text'`` reads plain text files: ``file_name`` is the base name of
     each file and, since the text source exposes no byte positions,
-    ``offset`` is a unique line number instead.  Those numbers are fixed by
-    checkpointing the lines into the session's checkpoint folder, so a retried
-    task cannot renumber them; equal lines therefore stay separate lines, and
-    re-delivered copies of a text file are not recognised as copies.
-    Under-parallel scans are spread (see ``spread``).
+    ``offset`` is a unique line number instead.  It follows from the file
+    splits and the order of rows, so a retried task repeats it; equal lines
+    stay separate lines, and re-delivered copies of a text file are not
+    recognised as copies.
+
+    Reading starts no job and writes nothing.  ``spread`` is for a small table
+    in one unsplittable piece, which one task would parse alone: the lines are
+    copied to the checkpoint folder in that many parts first.  (After a plain
+    repartition the parsers' filters would still run in the one scan task.)
     """
     if fmt == "parquet":
-        return spread(read_table(spark, path, LINE_SCHEMA))
-    if fmt == "text":
-        numbered = spark.read.text(path).select(
+        lines = read_table(spark, path, LINE_SCHEMA)
+    elif fmt == "text":
+        lines = spark.read.text(path).select(
             F.col("_metadata.file_name").alias("file_name"),
             F.monotonically_increasing_id().alias("offset"),
             F.col("value").alias("line"),
         )
-        if not spark.sparkContext.getCheckpointDir():
-            raise RuntimeError("reading text lines needs a checkpoint folder (spark.checkpoint.dir)")
-        return spread(numbered.checkpoint(eager=True))
-    raise ValueError(f"unknown line format {fmt!r}")
+    else:
+        raise ValueError(f"unknown line format {fmt!r}")
+    return lines.repartition(spread).checkpoint() if spread else lines
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:

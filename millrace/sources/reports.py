@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 # Text written for NULL, so that an empty string and NULL stay distinct.
 NULL_TEXT = "\\N"
 
+# Spark's writer would drop white space around values.
+_AS_IS = {"nullValue": NULL_TEXT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _text_ready(df: DataFrame) -> DataFrame:
     """Render array, map and struct columns as JSON so a delimited file can hold them."""
@@ -34,16 +37,15 @@ def write_report(
     """Write a result as delimited text part files under ``path``.
 
     ``mode='overwrite'`` replaces earlier output; ``'errorifexists'`` fails
-    when the folder exists.  ``parts`` fixes the number of part files (a
-    shuffle-free ``coalesce`` when reducing).  Values holding the separator,
+    when the folder exists.  ``parts`` fixes the number of part files; one part
+    keeps the order of ``df``.  Values holding the separator,
     quotes or newlines are quoted and NULL is written as ``\\N``, so
     ``read_report`` restores every value exactly.
     """
     out = _text_ready(df)
     if parts is not None:
-        n = out.rdd.getNumPartitions()
-        out = out.coalesce(parts) if parts <= n else out.repartition(parts)
-    out.write.mode(mode).option("sep", sep).option("header", header).option("nullValue", NULL_TEXT).csv(path)
+        out = out.coalesce(1) if parts == 1 else out.repartition(parts)
+    out.write.mode(mode).option("sep", sep).option("header", header).options(**_AS_IS).csv(path)
     return path
 
 
@@ -95,7 +97,7 @@ def write_split(
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out = _text_ready(out)
-    writer = out.write.mode(mode).option("sep", sep).option("header", False).option("nullValue", NULL_TEXT)
+    writer = out.write.mode(mode).option("sep", sep).option("header", False).options(**_AS_IS)
     if folder_key is not None:
         writer = writer.partitionBy(folder_key)
     writer.csv(path)

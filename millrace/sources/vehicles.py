@@ -13,13 +13,17 @@ PARSED_COLUMNS = [
     "usage", "quantity", "gender",
 ]
 
+# Columns that ``details=True`` adds.
+DETAIL_COLUMNS = ["province", "year", "vehicle_type"]
+
 # Field positions read by the sales reports.
 MONTH, CITY, COUNTY, MODEL, OWNERSHIP, USAGE, QUANTITY, GENDER = 1, 2, 3, 5, 9, 10, 11, 38
+PROVINCE, YEAR, VEHICLE_TYPE = 0, 4, 8
 
 COMPLETE_FIELDS = 39
 
 
-def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True) -> DataFrame:
+def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True, details: bool = False) -> DataFrame:
     """Split registrations into positional fields.
 
     The line is stripped of characters up to U+0020 at both ends, split on
@@ -27,6 +31,8 @@ def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True) -> Data
     counts what is left, so organisations (no birth year or gender) have 37.
     A missing position is NULL, an empty field is ``''``.  ``month`` and
     ``quantity`` are NULL unless they are integers (``'04'`` is 4).
+    ``details`` adds the province, the year (NULL unless an integer) and the
+    vehicle type.
     """
     staged = lines.select("file_name", "offset", strip_control(F.col("line")).alias("t"))
     staged = staged.withColumn("n_fields", field_count(F.col("t"), ","))
@@ -46,5 +52,7 @@ def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True) -> Data
         f(USAGE).alias("usage"),
         parse_long(f(QUANTITY)).alias("quantity"),
         f(GENDER).alias("gender"),
+        *([f(PROVINCE).alias("province"), parse_int(f(YEAR)).alias("year"), f(VEHICLE_TYPE).alias("vehicle_type")]
+          if details else []),
     )
     return distinct_lines(parsed) if distinct else parsed

@@ -65,6 +65,8 @@ CASES = [
     (sales.model_ownership_share, sales_sql.MODEL_OWNERSHIP_SHARE_SQL),
     (sales.county_sales_share, sales_sql.COUNTY_SALES_SHARE_SQL),
     (sales.report_round_trip, sales_sql.REPORT_ROUND_TRIP_SQL),
+    (sales.province_monthly_sales_job, sales_sql.PROVINCE_MONTHLY_SALES_JOB_SQL),
+    (sales.vehicle_type_sales_job, sales_sql.VEHICLE_TYPE_SALES_JOB_SQL),
     (stations.parse_station_records, stations_sql.PARSE_STATION_RECORDS_SQL),
     (stations.station_reject_tags, stations_sql.STATION_REJECT_TAGS_SQL),
     (stations.time_slot_assignment, stations_sql.TIME_SLOT_ASSIGNMENT_SQL),

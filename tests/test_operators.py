@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import display_number, field_count, ipv4_to_number, nth_field, number_to_ipv4, split_fields, wall_clock
 from millrace.operators import cumulative_distinct, filter_day, lookup_intervals, running_sum, share_of_total, top_k
-from millrace.sources import read_report, write_report, write_split
+from millrace.sources import read_lines, read_report, write_report, write_split
 
 
 def test_field_splitting_drops_trailing_empty_fields(spark):
@@ -102,7 +102,7 @@ def test_share_of_total_and_top_k(spark):
 def test_report_round_trip_keeps_awkward_text(spark, tmp_path):
     # Made-up values chosen to need quoting: separators, quotes, backslashes, newlines.
     rows = [("tab\there", 1), ('quote "x"', 2), ("back\\slash", 3), ("new\nline", 4), ("", 5),
-            (None, 6), ("城市", 7), ('"', 8)]
+            (None, 6), ("城市", 7), ('"', 8), (" a", 9), ("a ", 10), ("a", 11), (" ", 12)]
     df = spark.createDataFrame(rows, "city string, quantity bigint")
     path = write_report(df, str(tmp_path / "report"), parts=3)
     (tmp_path / "report" / "notes.txt").write_text("not a part file\n")
@@ -112,7 +112,7 @@ def test_report_round_trip_keeps_awkward_text(spark, tmp_path):
 
 
 def test_split_writer_puts_each_key_in_one_file(spark, tmp_path):
-    df = spark.createDataFrame([(f"u{i % 37}", i) for i in range(500)], "uid string, n bigint")
+    df = spark.createDataFrame([(" " * (i % 3) + f"u{i % 37}" + " " * (i % 2), i) for i in range(500)], "uid string, n bigint")
     write_split(df, str(tmp_path / "split"), 2, ["uid"], sort_by=["uid"])
     parts = sorted(p for p in (tmp_path / "split").iterdir() if p.name.startswith("part-"))
     assert len(parts) == 2
@@ -137,7 +137,7 @@ def test_filter_day_and_display(spark):
 
 def test_text_files_keep_equal_lines_apart(spark, tmp_path):
     from millrace.reports import text, weblog
-    from millrace.sources import read_lines, read_valid_requests
+    from millrace.sources import read_valid_requests
 
     # made-up log lines; the same request appears twice in one file
     line = '192.0.2.1 - - [19/Sep/2013:10:00:00 +0000] "GET /a HTTP/1.1" 200 1 "-" "agent"'
@@ -148,3 +148,26 @@ def test_text_files_keep_equal_lines_apart(spark, tmp_path):
     assert lines.count() == 4 and lines.select("offset").distinct().count() == 4
     assert {r.request: r.views for r in weblog.page_views(read_valid_requests(lines)).collect()} == {"/a": 3}
     assert {r.word: r.n for r in text.word_count(lines).collect()}["short"] == 1
+
+
+def test_reading_lines_starts_no_job(spark, tmp_path):
+    (tmp_path / "a.log").write_text("one\ntwo\n")
+    spark.createDataFrame([("f", 0, "x")], "file_name string, offset long, line string").write.parquet(f"{tmp_path}/t")
+    spark.sparkContext.setJobGroup("reading", "reading")
+    lines = [read_lines(spark, str(tmp_path / "a.log"), fmt="text"), read_lines(spark, f"{tmp_path}/t")]
+    # Spark itself starts a job to read the schema of a table only when none is declared.
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [x.count() for x in lines] == [2, 1]
+    assert read_lines(spark, f"{tmp_path}/t", spread=3).rdd.getNumPartitions() == 3
+
+
+def test_running_sum_numbers_a_large_table_without_gaps(spark):
+    n = 1_000_000
+    keys = spark.range(n).select((F.col("id") * 7_919 % n).alias("k"), F.lit(1).alias("one"), F.uuid().alias("more"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        wrong = running_sum(keys, ["k"], ["one"], ["position"]).where("position <> k + 1").count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert wrong == 0
