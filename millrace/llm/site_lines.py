@@ -72,6 +72,8 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     rest = F.array_join(
         F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_at", i)), "\n"
     )
+    # What is removed grows with the corpus, so it is never broadcast.
+    removed = removed.hint("merge")
     text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(rest)
     return docs.select(F.struct("*").alias("row"), key.alias("_key"), "text").join(removed, "_key", "left").select(
         F.col("row").withField("text", text).alias("row"), F.coalesce(F.size("_at"), F.lit(0)).alias("n_removed")
