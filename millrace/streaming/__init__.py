@@ -5,10 +5,18 @@ keeps its progress in a checkpoint folder, and writes each micro-batch to
 its own ``batch=<id>`` partition with overwrite.  A batch replayed after a
 restart therefore replaces its own output instead of adding to it, and the
 checkpointed de-duplication state keeps re-delivered lines from counting
-twice.  ``trigger='available_now'`` processes what is there and stops.
+twice.  ``stream_`` jobs process what is there, stop and return the result;
+``start_`` functions go on until stopped and let the result be read meanwhile.
 """
 
 from millrace.streaming.jobs import (
+    start_access_log_ingest,
+    start_daily_unique_visitors,
+    start_dwell_time,
+    start_multi_sim_phones,
+    start_page_views,
+    start_searches_per_user,
+    start_station_slot_users,
     stream_access_log_ingest,
     stream_daily_unique_visitors,
     stream_dwell_time,
@@ -19,6 +27,13 @@ from millrace.streaming.jobs import (
 )
 
 __all__ = [
+    "start_access_log_ingest",
+    "start_daily_unique_visitors",
+    "start_dwell_time",
+    "start_multi_sim_phones",
+    "start_page_views",
+    "start_searches_per_user",
+    "start_station_slot_users",
     "stream_access_log_ingest",
     "stream_daily_unique_visitors",
     "stream_dwell_time",

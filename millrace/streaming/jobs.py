@@ -1,8 +1,9 @@
 """Streaming jobs over the raw line tables.
 
-Each job takes ``(spark, tables_dir)``, runs its stream (by default until
-everything available is processed) and returns its result table read back
-from the micro-batch outputs.  Re-delivered lines are dropped by a
+Each ``start_`` function takes ``(spark, tables_dir)``, starts a stream that
+goes on until it is stopped, and returns its handle and its result so far.  The
+``stream_`` job of the same name processes everything available, stops and
+returns the result table.  Re-delivered lines are dropped by a
 checkpointed ``dropDuplicates`` on the line key; that state holds one key
 per distinct line, so large deployments should use the RocksDB state store.
 """
@@ -23,12 +24,15 @@ from millrace.sources import parse_access_log, parse_search_log, parse_station_r
 from millrace.sources.lines import LINE_KEY
 from millrace.sources.stations import DEFAULT_BOUNDS, accepted_records
 from millrace.streaming import slot_state
-from millrace.streaming.sinks import batch_writer, latest, read_batches, run, stream_lines
+from millrace.streaming.sinks import ChangeLog, RunningReport, batch_writer, latest, read_batches, run, stream_lines, until_done
 
 # The state function runs in Python workers; ship its small module by value
 # so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(slot_state)
 
+# How often a running stream looks for new files.
+DEFAULT_TRIGGER = "1 minute"
+
 INGEST_COLUMNS = [
     "file_name", "offset", "remote_addr", "ts", "request", "status", "body_bytes_sent",
     "user_agent", "reject_reason",
@@ -61,9 +65,9 @@ def _schema(**cols: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(k, v) for k, v in cols.items()])
 
 
-def stream_access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                             trigger: str = "available_now",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+def start_access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            trigger: str = DEFAULT_TRIGGER,
+                            max_files_per_trigger: int | None = None) -> RunningReport:
     """Parse arriving log lines into an accepted-requests table and a
     quarantine table of rejected raw lines; returns both, one row per line."""
     out = output_dir or run_dir(spark, "stream_access_log_ingest")
@@ -74,7 +78,12 @@ def stream_access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: s
         f"{out}/accepted": lambda b: b.where(ok).select(*ACCEPTED_SCHEMA.fieldNames()),
         f"{out}/quarantine": lambda b: b.where(~ok).select(*QUARANTINE_SCHEMA.fieldNames()),
     }))
-    run(writer, f"{out}/_checkpoint", trigger)
+    query = run(writer, f"{out}/_checkpoint", trigger)
+    return RunningReport(query, lambda: read_ingested(spark, out))
+
+
+def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """Accepted and rejected lines that an ingest stream has written to ``out``."""
     accepted = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA).withColumn(
         "reject_reason", F.lit(None).cast("string")
     )
@@ -88,17 +97,15 @@ def stream_access_log_ingest(spark: SparkSession, tables_dir: str, output_dir: s
 
 
 def _running_counts(spark: SparkSession, counts: DataFrame, out: str, keys: Sequence[str],
-                    values: Sequence[str], schema: T.StructType, trigger: str) -> DataFrame:
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        batch_writer({f"{out}/changes": lambda b: b})
-    )
-    run(writer, f"{out}/_checkpoint", trigger)
-    return latest(read_batches(spark, f"{out}/changes", schema), keys, values)
+                    values: Sequence[str], schema: T.StructType, trigger: str) -> RunningReport:
+    log = ChangeLog(out, schema, latest(keys, values))
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer({log: lambda b: b}))
+    return RunningReport(run(writer, f"{out}/_checkpoint", trigger), lambda: log.read(spark))
 
 
-def stream_page_views(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      trigger: str = "available_now",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def start_page_views(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     trigger: str = DEFAULT_TRIGGER,
+                     max_files_per_trigger: int | None = None) -> RunningReport:
     """Running ``(request, views)`` over all valid requests as lines arrive."""
     out = output_dir or run_dir(spark, "stream_page_views")
     lines = stream_lines(spark, table_path(tables_dir, "access_log"), max_files_per_trigger)
@@ -111,9 +118,9 @@ def stream_page_views(spark: SparkSession, tables_dir: str, output_dir: str | No
     return _running_counts(spark, counts, out, ["request"], ["views"], schema, trigger)
 
 
-def stream_daily_unique_visitors(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                                 trigger: str = "available_now",
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+def start_daily_unique_visitors(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                                trigger: str = DEFAULT_TRIGGER,
+                                max_files_per_trigger: int | None = None) -> RunningReport:
     """Running ``(day, visitors)``; late lines count on the day in their time."""
     out = output_dir or run_dir(spark, "stream_daily_unique_visitors")
     lines = stream_lines(spark, table_path(tables_dir, "access_log"), max_files_per_trigger)
@@ -131,10 +138,10 @@ def _station_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     return parse_station_records(lines, distinct=False)
 
 
-def stream_station_slot_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                              bounds: Sequence[int] = DEFAULT_BOUNDS,
-                              trigger: str = "available_now",
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+def start_station_slot_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                             bounds: Sequence[int] = DEFAULT_BOUNDS,
+                             trigger: str = DEFAULT_TRIGGER,
+                             max_files_per_trigger: int | None = None) -> RunningReport:
     """Running ``(day, station, slot, users)`` on the day written in each record."""
     out = output_dir or run_dir(spark, "stream_station_slot_users")
     acc = accepted_records(_station_stream(spark, tables_dir, max_files_per_trigger), None, bounds)
@@ -146,9 +153,9 @@ def stream_station_slot_users(spark: SparkSession, tables_dir: str, output_dir:
     return _running_counts(spark, counts, out, ["day", "station", "slot"], ["users"], schema, trigger)
 
 
-def stream_multi_sim_phones(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                            min_sims: int = 2, trigger: str = "available_now",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+def start_multi_sim_phones(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                           min_sims: int = 2, trigger: str = DEFAULT_TRIGGER,
+                           max_files_per_trigger: int | None = None) -> RunningReport:
     """Phones seen with ``min_sims`` or more IMSIs, with sorted IMSIs and
     record counts, kept up to date as records arrive."""
     out = output_dir or run_dir(spark, "stream_multi_sim_phones")
@@ -160,15 +167,15 @@ def stream_multi_sim_phones(spark: SparkSession, tables_dir: str, output_dir: st
         F.collect_set("imsi").alias("imsis"), F.count(F.lit(1)).alias("n_records")
     )
     schema = _schema(phone=T.StringType(), imsis=T.ArrayType(T.StringType()), n_records=T.LongType())
-    state = _running_counts(spark, counts, out, ["phone"], ["imsis", "n_records"], schema, trigger)
-    return state.where(F.size("imsis") >= min_sims).select(
+    phones = _running_counts(spark, counts, out, ["phone"], ["imsis", "n_records"], schema, trigger)
+    return RunningReport(phones.query, lambda: phones.result().where(F.size("imsis") >= min_sims).select(
         "phone", F.sort_array("imsis").alias("imsis"), "n_records"
-    )
+    ))
 
 
-def stream_searches_per_user(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                             trigger: str = "available_now",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+def start_searches_per_user(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            trigger: str = DEFAULT_TRIGGER,
+                            max_files_per_trigger: int | None = None) -> RunningReport:
     """Accepted searches per user as lines arrive, rejected lines quarantined.
 
     Each micro-batch writes its per-user increments; the result sums them.
@@ -179,13 +186,16 @@ def stream_searches_per_user(spark: SparkSession, tables_dir: str, output_dir: s
         keep_line=True
     ).dropDuplicates(LINE_KEY)
     ok = F.col("reject_reason").isNull()
+    log = ChangeLog(out, _schema(uid=T.StringType(), searches=T.LongType()), _summed_searches)
     writer = parsed.writeStream.foreachBatch(batch_writer({
-        f"{out}/increments": lambda b: b.where(ok).groupBy("uid").agg(F.count(F.lit(1)).alias("searches")),
+        log: lambda b: b.where(ok).groupBy("uid").agg(F.count(F.lit(1)).alias("searches")),
         f"{out}/quarantine": lambda b: b.where(~ok).select(*QUARANTINE_SCHEMA.fieldNames()),
     }))
-    run(writer, f"{out}/_checkpoint", trigger)
-    inc = read_batches(spark, f"{out}/increments", _schema(uid=T.StringType(), searches=T.LongType()))
-    return inc.groupBy("uid").agg(F.sum("searches").cast("bigint").alias("searches"))
+    return RunningReport(run(writer, f"{out}/_checkpoint", trigger), lambda: log.read(spark))
+
+
+def _summed_searches(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("uid").agg(F.sum("searches").cast("bigint").alias("searches"))
 
 
 # --- dwell time, finalised per slot --------------------------------------
@@ -220,10 +230,10 @@ def assemble_dwell(buckets: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -
     return out.withColumn("minutes", F.col("seconds") / 60.0).select(*DWELL_SCHEMA.fieldNames())
 
 
-def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      bounds: Sequence[int] = DEFAULT_BOUNDS, lateness: str = "1 day",
-                      trigger: str = "available_now", max_files_per_trigger: int | None = None,
-                      bucket_seconds: int = 3600, flush_open: bool = False) -> DataFrame:
+def start_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     bounds: Sequence[int] = DEFAULT_BOUNDS, lateness: str = "1 day",
+                     trigger: str = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None,
+                     bucket_seconds: int = 3600, flush_open: bool = False) -> RunningReport:
     """Dwell time per ``(day, imsi, slot, station)``, emitted once each slot
     has closed: when the event-time watermark (the latest record time minus
     ``lateness``) passes the slot end.  Records wait in state per
@@ -250,7 +260,13 @@ def stream_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | No
         "EventTimeTimeout",
     )
     writer = closed.writeStream.outputMode("append").foreachBatch(batch_writer({f"{out}/buckets": lambda b: b}))
-    run(writer, f"{out}/_checkpoint", trigger)
+    query = run(writer, f"{out}/_checkpoint", trigger)
+    return RunningReport(query, lambda: read_dwell(spark, out, flush_open))
+
+
+def read_dwell(spark: SparkSession, out: str, flush_open: bool = False) -> DataFrame:
+    """Dwell rows that a dwell stream has written to ``out``; with
+    ``flush_open`` also those of slots still open in its state."""
     buckets = read_batches(spark, f"{out}/buckets", BUCKET_SCHEMA).drop("batch")
     if flush_open:
         buckets = buckets.unionByName(open_buckets(spark, f"{out}/_checkpoint"))
@@ -271,3 +287,12 @@ def open_buckets(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.col("r")[0].cast("bigint").alias("sod"), F.col("r")[1].alias("source"), F.col("r")[2].alias("station"),
     )
     return flat.groupBy("day", "imsi", "slot", "bucket").applyInPandas(slot_state.open_bucket_rows, BUCKET_SCHEMA)
+
+
+stream_access_log_ingest = until_done(start_access_log_ingest)
+stream_page_views = until_done(start_page_views)
+stream_daily_unique_visitors = until_done(start_daily_unique_visitors)
+stream_station_slot_users = until_done(start_station_slot_users)
+stream_multi_sim_phones = until_done(start_multi_sim_phones)
+stream_searches_per_user = until_done(start_searches_per_user)
+stream_dwell_time = until_done(start_dwell_time)

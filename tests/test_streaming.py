@@ -102,3 +102,41 @@ def test_ingest_and_dwell_restart_add_nothing(spark):
     assert rows(streaming.stream_access_log_ingest(spark, d, out_a)) == ingest
     dwell = rows(streaming.stream_dwell_time(spark, d, out_b))
     assert rows(streaming.stream_dwell_time(spark, d, out_b)) == dwell
+
+
+def test_running_stream_counts_new_files_until_stopped(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    src = pq.read_table(f"{tables_dir('odd')}/access_log.parquet")
+    half = src.num_rows // 2
+    table = tmp_path / "access_log.parquet"
+    table.mkdir()
+    report = streaming.start_page_views(
+        spark, str(tmp_path), tempfile.mkdtemp(prefix="run-", dir="/tmp"), trigger="1 second"
+    )
+    try:
+        assert rows(report.result()) == []
+        pq.write_table(src.slice(0, half), table / "part-0.parquet")
+        report.query.processAllAvailable()
+        first = rows(report.result())
+        pq.write_table(src.slice(half), table / "part-1.parquet")
+        report.query.processAllAvailable()
+        assert first and rows(report.result()) != first
+        assert rows(report.result()) == rows(web.page_views_all_pages(spark, tables_dir("odd")))
+    finally:
+        report.query.stop()
+    assert not report.query.isActive
+
+
+def test_change_log_reads_totals_and_later_batches(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from millrace.streaming.sinks import ChangeLog, latest
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = ChangeLog(str(tmp_path), schema, latest(["k"], ["n"]), totals_every=2)
+    for batch, changes in enumerate([[("a", 1)], [("b", 1), (None, 5)], [("a", 2)], [("c", 1)], [("b", 4)]]):
+        log.write(spark.createDataFrame(changes, schema), batch)
+    log.write(spark.createDataFrame([("c", 1)], schema), 3)  # a batch repeated after a restart
+    assert {tuple(r) for r in log.read(spark).collect()} == {("a", 2), ("b", 4), ("c", 1), (None, 5)}
+    assert sorted(p.name for p in (tmp_path / "totals").iterdir()) == ["batch=1", "batch=3"]
