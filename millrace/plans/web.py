@@ -36,10 +36,12 @@ def _pages(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every log line, keeping rejects tagged, and save the parsed table
-    partitioned by logged day, so day reports over it read only their day."""
+    partitioned by logged day, so day reports over it read only their day.
+
+    Rows are gathered by day before the write; a busy day is split over tasks."""
     out = output_dir or run_dir(spark, "parse_access_log")
     parsed = parse_lines(lines_of(spark, tables_dir, "access_log"))
-    keyed = parsed.withColumn("day", F.to_date("ts"))
+    keyed = parsed.withColumn("day", F.to_date("ts")).hint("rebalance", F.col("day"))
     return save_table(keyed, f"{out}/parsed_access_log", partition_by=["day"]).drop("day")
 
 
