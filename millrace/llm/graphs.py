@@ -11,24 +11,28 @@ from millrace.sources.reports import save_table
 def connected_components(links: DataFrame, work_dir: str) -> DataFrame:
     """The smallest node that each linked node can reach: ``node, component``.
 
-    ``links`` has ``a`` and ``b``.  Every round ties the neighbours of a node
+    ``links`` has ``a`` and ``b``; the smallest nodes themselves get no row.  Every round ties the neighbours of a node
     to the smallest of them, first all larger neighbours and then the smaller
     ones, so paths shorten by a constant factor each round.  Tables under
     ``work_dir`` hold the rounds, so a lost executor costs one step.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = save_table(links, f"{work_dir}/links-0.parquet")
-    before, i = None, 0
+    i = 0
     while True:
-        # The number and the sum of links tell whether a round changed any.
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before, i = state, i + 1
+        i += 1
         both = links.union(links.select("b", "a"))
         nearest = save_table(
-            both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), f"{work_dir}/nearest-{i}.parquet"
+            both.groupBy("a").agg(
+                F.least(F.min("b"), F.col("a")).alias("m"),
+                F.count_if(F.col("b") < F.col("a")).alias("smaller"), F.count_if(F.col("b") > F.col("a")).alias("larger"),
+            ),
+            f"{work_dir}/nearest-{i}.parquet",
         )
+        # Done when every node is either the smallest of its neighbours or tied to one such node alone.
+        if nearest.where("smaller > 1 OR smaller = 1 AND larger > 0").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        nearest = nearest.select("a", "m")
         large = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = save_table(large.union(nearest.where("a <> m")).distinct(), f"{work_dir}/larger-{i}.parquet")
         smallest = save_table(large.groupBy("a").agg(F.min("b").alias("m")), f"{work_dir}/smallest-{i}.parquet")

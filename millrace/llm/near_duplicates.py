@@ -141,9 +141,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     without one are not linked and get a NULL component.
 
     Documents with equal sets are one node.  In each band, every node is
-    compared with one leader, never with all others.  Further rounds compare
-    nodes of one band that are still apart, under leaders drawn anew for each
-    band, until a round finds no link.
+    compared with one leader, never with all others, and the leader leaves the
+    band.  Further rounds compare nodes of one band that are still apart, under
+    leaders drawn anew for each band, until a round finds no link.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "near-duplicates")
@@ -158,37 +158,49 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     banded = save_table(banded.join(shared.select("band"), "band"), f"{work}/banded.parquet")
 
-    candidates = save_table(banded.select("node").distinct(), f"{work}/candidates.parquet")
-    texts = docs.join(bounded_broadcast(candidates.withColumnRenamed("node", "doc_id")), "doc_id", "left_semi")
+    components = save_table(
+        banded.select("node", F.col("node").alias("component")).distinct(), f"{work}/candidates.parquet"
+    )
+    candidates = components.select(F.col("node").alias("doc_id"))
+    texts = docs.join(bounded_broadcast(candidates), "doc_id", "left_semi")
     sets = save_table(_full_sets(texts, similarity.words), f"{work}/sets.parquet")
 
-    components = spark.createDataFrame([], "node long, component long")
-    links = compared = spark.createDataFrame([], "a long, b long")
+    banded = banded.withColumn("component", F.col("node"))
     i = 0
     while True:
-        placed = banded.join(components, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")
-        )
         rank = F.col("node") if i == 0 else F.xxhash64("node", "band", F.lit(i))
         leaders = (
-            placed.groupBy("band")
+            banded.groupBy("band")
             .agg(
                 F.min(F.struct(rank.alias("rank"), "node", "component")).alias("leader"),
                 F.min("component").alias("low"), F.max("component").alias("high"),
             )
             .where("low < high")
-            .select("band", F.col("leader.node").alias("a"), F.col("leader.component").alias("leader_component"))
+            .select("band", F.col("leader.node").alias("leader"), F.col("leader.component").alias("leader_component"))
+        )
+        led = save_table(banded.join(leaders, "band").where("node <> leader"), f"{work}/led-{i}.parquet")
+        pairs = save_table(
+            led.where("component <> leader_component").select(
+                F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"),
+                F.least("component", "leader_component").alias("low"),
+                F.greatest("component", "leader_component").alias("high"),
+            ).distinct(),
+            f"{work}/pairs-{i}.parquet",
         )
-        leaders = save_table(leaders, f"{work}/leaders-{i}.parquet")
-        pairs = placed.join(leaders, "band").where("component <> leader_component")
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        pairs = save_table(pairs.join(compared, ["a", "b"], "left_anti"), f"{work}/pairs-{i}.parquet")
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        both = both.select(F.col("low").alias("a"), F.col("high").alias("b"), "x", "y")
         found = save_table(_confirm(both, similarity.percent), f"{work}/found-{i}.parquet")
         if found.isEmpty() and i:
             break
-        links, compared = links.union(found), compared.union(pairs)
-        components = connected_components(links, f"{work}/components-{i}")
+        # Only components are linked further, so later rounds work on few rows.
+        merged = connected_components(found, f"{work}/components-{i}").toDF("component", "into")
+        component = F.coalesce("into", "component").alias("component")
+        components = save_table(
+            components.join(merged, "component", "left").select("node", component), f"{work}/merged-{i}.parquet"
+        )
+        banded = save_table(
+            led.join(merged, "component", "left").select("band", "node", component), f"{work}/banded-{i}.parquet"
+        )
         i += 1
 
     grouped = nodes.select("key_1", "key_2", "node").join(components, "node", "left").select(
