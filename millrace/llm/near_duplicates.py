@@ -178,6 +178,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
             .where("low < high")
             .select("band", F.col("leader.node").alias("leader"), F.col("leader.component").alias("leader_component"))
         )
+        # A table of its own, so that the join can split a band that many nodes share.
+        leaders = save_table(leaders, f"{work}/leaders-{i}.parquet")
         led = save_table(banded.join(leaders, "band").where("node <> leader"), f"{work}/led-{i}.parquet")
         pairs = save_table(
             led.where("component <> leader_component").select(
