@@ -16,9 +16,6 @@ MIN_SITES = 10
 SKETCH_BITS = 8
 UNSURE_SHARE = 0.25
 
-# A document that is mostly shared lines is a copy of a page.
-MAX_SHARED_SHARE = 0.5
-
 
 def shared_lines(lines: DataFrame, work_dir: str, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines that occur on ``min_sites`` distinct sites or more.
@@ -47,26 +44,29 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
 
     A line is boilerplate when it occurs on ``min_sites`` distinct values of
     ``site`` or more; lines without a word are left alone, and a NULL site is
-    a site like others.  A document whose bytes are mostly such lines is a copy
-    of a page, which near-duplicate detection handles: it stays whole.  NULL
-    and empty texts stay as they are.
+    a site like others.  A document without a line of its own is a copy of a
+    page, which near-duplicate detection handles: it stays whole.  NULL and
+    empty texts stay as they are.
     """
     work = run_dir(docs.sparkSession, "site-lines")
     key = F.xxhash64("doc_id", "text")
-    lines = docs.select(
-        key.alias("_key"), F.xxhash64(site).alias("site"), F.octet_length("text").alias("bytes"),
-        F.posexplode(F.split("text", "\n", -1)).alias("at", "words"),
+    # Counted before the lines are taken apart, so once a document.
+    counted = docs.select(
+        key.alias("_key"), F.xxhash64(site).alias("site"), "text",
+        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D][^\n]*")).alias("n_lines"),
+    )
+    lines = counted.select(
+        "_key", "site", "n_lines", F.posexplode(F.split("text", "\n", -1)).alias("at", "words")
     ).where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
     lines = save_table(
-        lines.select("_key", "site", "bytes", "at", F.xxhash64("words").alias("line"), F.octet_length("words").alias("size")),
-        f"{work}/lines.parquet",
+        lines.select("_key", "site", "n_lines", "at", F.xxhash64("words").alias("line")), f"{work}/lines.parquet"
     )
     shared = bounded_broadcast(shared_lines(lines, work, min_sites))
     # Copies of a row share a key and give each of their lines once.
-    found = lines.join(shared, "line", "left_semi").select("_key", "bytes", "at", "size").distinct()
+    found = lines.join(shared, "line", "left_semi").select("_key", "n_lines", "at").distinct()
     removed = (
-        found.groupBy("_key").agg(F.collect_list("at").alias("_at"), F.sum("size").alias("size"), F.first("bytes").alias("bytes"))
-        .where(F.col("size") <= MAX_SHARED_SHARE * F.col("bytes")).select("_key", "_at")
+        found.groupBy("_key").agg(F.collect_list("at").alias("_at"), F.first("n_lines").alias("n_lines"))
+        .where(F.size("_at") < F.col("n_lines")).select("_key", "_at")
     )
     removed = save_table(removed, f"{work}/removed.parquet")
     rest = F.array_join(

@@ -240,6 +240,7 @@ def test_lines_of_many_sites_go(spark):
     own = "\n".join(f"own line number {i} with some words" for i in range(9))
     rows = [(i, f"{own} {i}\nall rights reserved\n\nlast", f"site{i % 12}") for i in range(60)]
     rows += [(60, None, "a"), (61, "", None), (62, "all rights reserved\nmine", None), (62, "all rights reserved\nmine", None)]
+    rows += [(63, "all rights reserved\n \nlast\n", "b")]
     rows = [(i, t if t is None else t.replace("own", f"own{i}"), s, 1) for i, t, s in rows]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _key int")
     cleaned = site_lines.remove_shared_lines(docs).select("row.*", "n_removed").collect()
@@ -247,7 +248,8 @@ def test_lines_of_many_sites_go(spark):
     texts = {r.doc_id: r.text for r in cleaned}
     assert "all rights reserved" not in texts[3] and "own3 line number 4" in texts[3] and "\n\n" not in texts[3].rstrip("\n")[:-6]
     assert texts[60] is None and texts[61] == ""
-    assert texts[62] == "all rights reserved\nmine"  # mostly shared lines: a copy, left whole
+    assert texts[62] == "mine"  # however short the document's own part is
+    assert texts[63] == "all rights reserved\n \nlast\n"  # no line of its own: a copy, left whole
     assert site_lines.remove_shared_lines(docs.limit(0)).count() == 0
 
 
