@@ -34,7 +34,6 @@ _LOOKS = str.maketrans(
 )
 # Full-width forms stand 0xFEE0 above the ASCII signs.
 _LOOKS |= {0xFEE0 + c: chr(c) for c in range(0x21, 0x7F)}
-_LOOK_ALIKE = re.compile("[" + "".join(map(chr, _LOOKS)).replace("\\", "") + "]")
 
 _SPELLED = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT = "(?:" + "|".join(_SPELLED) + ")"
@@ -46,7 +45,6 @@ _DISGUISE = re.compile(
     rf"|\b(?P<digit>{_DIGIT})\b(?:[\s-]+(?={_DIGIT}\b))?",
     re.IGNORECASE,
 )
-_HINT = re.compile(rf"\bdot\b|[\[({{]\s*(?:at|dot|@|\.)\s*[\])}}]|\b{_DIGIT}[\s-]+{_DIGIT}[\s-]+{_DIGIT}\b", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -109,8 +107,6 @@ def undisguise(text: str) -> tuple[str, np.ndarray, np.ndarray]:
 
 def hidden_identifiers(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the rewritten text shows, with source spans."""
-    if not _HINT.search(text) and (text.isascii() or not _LOOK_ALIKE.search(text)):
-        return []
     written, starts, ends = undisguise(text)
     if written == text:
         return []

@@ -162,6 +162,8 @@ def test_personal_data_matches_plain_search(spark, folder, texts):
     ("mail jаne@exаmple.com", "hidden_email", "jаne@exаmple.com"),
     ("call plus four four two zero seven nine four six zero nine five eight now", "hidden_phone",
      "plus four four two zero seven nine four six zero nine five eight"),
+    ("call +1 555 one two 3 4567", "hidden_phone", "+1 555 one two 3 4567"),
+    ("host 192.168.one.7 is up", "hidden_ip", "192.168.one.7"),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     spans = personal_data.hidden_identifiers(text, personal_data.plain_identifiers(text))
