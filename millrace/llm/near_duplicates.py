@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.graphs import connected_components
@@ -22,6 +22,10 @@ from millrace.operators.joins import bounded_broadcast
 from millrace.plans.common import run_dir
 from millrace.sources.reports import save_table
 
+# Rounds that compare each band with one leader. They join most of a large
+# group at little cost; what they leave apart is compared exactly.
+LEADER_ROUNDS = 3
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -132,6 +136,61 @@ def _confirm(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _shingle_lists(sets: DataFrame) -> DataFrame:
+    """``node``, ``component`` and the set as an array."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(2)]
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+            values = pa.array(np.concatenate([np.zeros(0, np.int64), *lists]))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)],
+                ["node", "component", "shingles"],
+            )
+
+    return sets.select("node", "component", "shingles").mapInArrow(
+        unpack, "node long, component long, shingles array<long>"
+    )
+
+
+def _possible_pairs(sets: DataFrame, percent: int, work_dir: str) -> DataFrame:
+    """Every pair of nodes in different components that may be similar enough:
+    ``a, b`` and their components ``low, high``.
+
+    All sets are put in one order: first the shingles that one component alone
+    holds, then rare ones before common ones.  Similar sets meet within the
+    first few shingles of this order, and at the first one that they share,
+    enough of both sets must still follow.
+    """
+    held = _shingle_lists(sets).select(
+        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    held = save_table(held, f"{work_dir}/held.parquet")
+    mixed = (
+        held.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("shingle", "n")
+    )
+    # Tables of their own, so that joins can split a shingle that many nodes share.
+    mixed = save_table(mixed, f"{work_dir}/mixed.parquet")
+    of_node = Window.partitionBy("node")
+    # How much of the set follows, the shingle itself included.
+    rest = F.count(F.lit(1)).over(of_node) - F.row_number().over(of_node.orderBy("n", "shingle")) + 1
+    heads = save_table(
+        held.join(mixed, "shingle").withColumn("rest", rest).where(F.col("rest") * 100 >= F.col("size") * percent)
+        .select("shingle", "node", "component", "size", "rest"),
+        f"{work_dir}/heads.parquet",
+    )
+    x, y = heads.alias("x"), heads.alias("y")
+    enough = F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough)
+    return pairs.select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+        F.col("x.component").alias("low"), F.col("y.component").alias("high"),
+    ).distinct()
+
+
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -143,7 +202,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Documents with equal sets are one node.  In each band, every node is
     compared with one leader, never with all others, and the leader leaves the
     band.  Further rounds compare nodes of one band that are still apart, under
-    leaders drawn anew for each band, until a round finds no link.
+    leaders drawn anew for each band.  Nodes of bands that then still hold
+    several components are compared with every node that may be similar.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "near-duplicates")
@@ -165,9 +225,18 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.join(bounded_broadcast(candidates), "doc_id", "left_semi")
     sets = save_table(_full_sets(texts, similarity.words), f"{work}/sets.parquet")
 
+    def similar(pairs: DataFrame, step: str) -> DataFrame:
+        """For linked components, the one they become part of."""
+        pairs = save_table(pairs, f"{work}/pairs-{step}.parquet")
+        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        both = both.select(F.col("low").alias("a"), F.col("high").alias("b"), "x", "y")
+        found = save_table(_confirm(both, similarity.percent), f"{work}/found-{step}.parquet")
+        # Only components are linked further, so later rounds work on few rows.
+        return connected_components(found, f"{work}/components-{step}").toDF("component", "into")
+
+    component = F.coalesce("into", "component").alias("component")
     banded = banded.withColumn("component", F.col("node"))
-    i = 0
-    while True:
+    for i in range(LEADER_ROUNDS):
         rank = F.col("node") if i == 0 else F.xxhash64("node", "band", F.lit(i))
         leaders = (
             banded.groupBy("band")
@@ -181,29 +250,27 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         # A table of its own, so that the join can split a band that many nodes share.
         leaders = save_table(leaders, f"{work}/leaders-{i}.parquet")
         led = save_table(banded.join(leaders, "band").where("node <> leader"), f"{work}/led-{i}.parquet")
-        pairs = save_table(
-            led.where("component <> leader_component").select(
-                F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"),
-                F.least("component", "leader_component").alias("low"),
-                F.greatest("component", "leader_component").alias("high"),
-            ).distinct(),
-            f"{work}/pairs-{i}.parquet",
-        )
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        both = both.select(F.col("low").alias("a"), F.col("high").alias("b"), "x", "y")
-        found = save_table(_confirm(both, similarity.percent), f"{work}/found-{i}.parquet")
-        if found.isEmpty() and i:
-            break
-        # Only components are linked further, so later rounds work on few rows.
-        merged = connected_components(found, f"{work}/components-{i}").toDF("component", "into")
-        component = F.coalesce("into", "component").alias("component")
+        pairs = led.where("component <> leader_component").select(
+            F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"),
+            F.least("component", "leader_component").alias("low"),
+            F.greatest("component", "leader_component").alias("high"),
+        ).distinct()
+        merged = similar(pairs, str(i))
         components = save_table(
             components.join(merged, "component", "left").select("node", component), f"{work}/merged-{i}.parquet"
         )
         banded = save_table(
             led.join(merged, "component", "left").select("band", "node", component), f"{work}/banded-{i}.parquet"
         )
-        i += 1
+
+    apart = banded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = save_table(apart.select("band"), f"{work}/apart.parquet")
+    if not apart.isEmpty():
+        left = save_table(banded.join(apart, "band").select("node", "component").distinct(), f"{work}/left.parquet")
+        merged = similar(_possible_pairs(sets.join(left, "node"), similarity.percent, work), "left")
+        components = save_table(
+            components.join(merged, "component", "left").select("node", component), f"{work}/merged-left.parquet"
+        )
 
     grouped = nodes.select("key_1", "key_2", "node").join(components, "node", "left").select(
         "key_1", "key_2", F.coalesce("component", "node").alias("component_id")

@@ -202,6 +202,15 @@ def test_near_duplicate_groups_match_comparing_every_pair(spark, folder, texts):
     }
 
 
+def test_near_duplicates_among_many_pages_of_one_template(spark):
+    # Made-up pages: 340 words of a template and 40 of their own.  Two have 20 of their own, so only these are similar enough.
+    template = [f"t{i}" for i in range(340)]
+    own = {i: [f"p{i}w{j}" for j in range(20 if i in (500, 900) else 40)] for i in range(1000)}
+    docs = spark.createDataFrame([(i, " ".join(template + w)) for i, w in own.items()], "doc_id long, text string")
+    rows = near_duplicates.group_near_duplicates(docs, near_duplicates.Similarity(words=3, percent=85)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: 500 if i == 900 else i for i in own}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     rows = near_duplicates.group_near_duplicates(odd).collect()
     assert len(rows) == len(ODD_TEXTS)
