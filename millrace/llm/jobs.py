@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import decontamination, near_duplicates, packing, page_text, personal_data, quality, secret_scan, sharding, site_lines, token_files, tokens
+from millrace.llm import (
+    decontamination, mixing, near_duplicates, packing, page_text, personal_data, quality, secret_scan, sharding,
+    site_lines, token_alignment, token_files, tokens,
+)
 from millrace.operators.joins import bounded_broadcast
 from millrace.plans.common import run_dir, table_of
 from millrace.sources.reports import save_table
@@ -156,3 +159,27 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = page_text.extract_text(table_of(spark, tables_dir, "pages"), page_text.fit_page_model())
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_mix(
+    spark: SparkSession, tables_dir: str, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3
+) -> DataFrame:
+    """How many words of every document a mix of all sources takes.
+
+    The sources weigh ``weights`` in turn by name, NULL last; the mix has as many
+    words as the documents, and none more than ``max_repeats`` times.
+    """
+    documents = mixing.measure_documents(table_of(spark, tables_dir, "documents"), ["doc_id"])
+    weighted = mixing.cyclic_weights(mixing.source_sizes(documents), weights)
+    drawn = mixing.draw_copies(documents, mixing.share_out(weighted, max_repeats))
+    return drawn.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    docs = table_of(spark, tables_dir, "documents")
+    tokenizers = token_alignment.load_tokenizers(spark, "byte_bpe_50k.json", "piece_bpe_32k.model")
+    measures, _ = token_alignment.align_tokenizers(docs, *tokenizers)
+    return token_alignment.measures_of(docs, measures, ["doc_id"]).select(
+        "row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
