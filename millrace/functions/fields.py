@@ -15,7 +15,8 @@ _CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 # Token separators for free text: space, tab, newline, carriage return, form feed.
 _TEXT_TOKEN = r"[^ \t\n\r\f]+"
 
-_INTEGER = r"^[+-]?[0-9]+$"
+# Ends with \z, as $ would also match before a final line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

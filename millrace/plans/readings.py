@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.common import lines_of, run_dir
+from millrace.plans.common import lines_of, publish, run_dir
 from millrace.reports import search as Q
 from millrace.reports import text as X
 from millrace.reports import weather as H
@@ -75,3 +75,16 @@ def word_count_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     counts = save_table(X.word_count(lines_of(spark, tables_dir, "text_lines")), f"{out}/word_count.parquet")
     write_report(counts, f"{out}/word_count", mode="errorifexists")
     return counts
+
+
+def monthly_temperature_normals_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every month's mean temperature beside the 1991-2020 normal of its calendar month, published in order."""
+    out = output_dir or run_dir(spark, "monthly_temperature_normals")
+    return publish(H.monthly_temperature_normals(_weather(spark, tables_dir)), out, "monthly_temperature_normals",
+                   order=["year", "month"])
+
+
+def query_clicks_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Searches, users, mean result rank and most chosen result of every query, published."""
+    out = output_dir or run_dir(spark, "query_clicks")
+    return publish(Q.query_clicks(_searches(spark, tables_dir)), out, "query_clicks")

@@ -110,3 +110,19 @@ UNION ALL
 SELECT 'station_log', reject_reason, count(*)::BIGINT FROM st_tagged WHERE reject_reason IS NOT NULL
   GROUP BY reject_reason"""
 )
+
+MONTHLY_TEMPERATURE_NORMALS_JOB_SQL = "WITH " + PARSED_WEATHER + """
+, r AS (SELECT year(ts)::INTEGER AS year, month(ts)::INTEGER AS month, degree FROM weather WHERE reject_reason IS NULL)
+SELECT year, month, count(*)::BIGINT AS readings, avg(degree) AS mean_degree,
+       (SELECT avg(n.degree) FROM r n WHERE n.month = r.month AND n.year BETWEEN 1991 AND 2020) AS normal_degree
+FROM r GROUP BY year, month"""
+
+QUERY_CLICKS_JOB_SQL = "WITH " + PARSED_SEARCHES + """
+, ok AS (SELECT * FROM searches WHERE reject_reason IS NULL),
+urls AS (
+  SELECT query, url, count(*)::BIGINT AS n, row_number() OVER (PARTITION BY query ORDER BY count(*) DESC, url) AS place
+  FROM ok GROUP BY query, url)
+SELECT query, count(*)::BIGINT AS searches, count(DISTINCT uid)::BIGINT AS users, avg(result_rank) AS mean_rank,
+       (SELECT url FROM urls u WHERE u.query = ok.query AND place = 1) AS top_url,
+       (SELECT n FROM urls u WHERE u.query = ok.query AND place = 1) AS top_url_searches
+FROM ok GROUP BY query"""

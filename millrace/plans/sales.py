@@ -119,3 +119,10 @@ def vehicle_type_sales_job(spark: SparkSession, tables_dir: str, output_dir: str
     """Registrations per model, ownership and vehicle type with their share of all, published."""
     out = output_dir or run_dir(spark, "vehicle_type_sales")
     return publish(S.vehicle_type_sales(_detailed(spark, tables_dir)), out, "vehicle_type_sales")
+
+
+def brand_market_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every brand's share of each month's sales beside its quantity of the month before, published in month order."""
+    out = output_dir or run_dir(spark, "brand_market_share")
+    return publish(S.brand_market_share(_detailed(spark, tables_dir)), out, "brand_market_share",
+                   order=["year", "month", F.desc("quantity"), "brand"])

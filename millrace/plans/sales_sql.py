@@ -16,7 +16,7 @@ parsed AS (
          CASE WHEN regexp_full_match(f[12], '[+-]?[0-9]+') THEN TRY_CAST(f[12] AS BIGINT) END AS quantity,
          f[39] AS gender, f[1] AS province,
          CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS year,
-         f[9] AS vehicle_type
+         f[8] AS brand, f[9] AS vehicle_type
   FROM split),
 county AS (
   SELECT city, county, sum(quantity)::BIGINT AS quantity FROM parsed
@@ -29,7 +29,7 @@ def with_registrations(body: str) -> str:
 
 
 PARSE_VEHICLE_REGISTRATIONS_SQL = with_registrations(
-    "SELECT * EXCLUDE (province, year, vehicle_type) FROM parsed"
+    "SELECT * EXCLUDE (province, year, brand, vehicle_type) FROM parsed"
 )
 
 VEHICLE_USE_SHARE_JOB_SQL = with_registrations(
@@ -106,3 +106,15 @@ VEHICLE_TYPE_SALES_JOB_SQL = with_registrations(
     """, c AS (SELECT model, ownership, vehicle_type, count(*)::BIGINT AS n FROM parsed WHERE n_fields = 39 GROUP BY ALL)
     SELECT *, n::DOUBLE / (SELECT sum(n) FROM c) AS share FROM c"""
 )
+
+BRAND_MARKET_SHARE_JOB_SQL = with_registrations(
+    """, g AS (SELECT year, month, brand, sum(quantity)::BIGINT AS quantity FROM parsed
+               WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 AND quantity IS NOT NULL GROUP BY ALL),
+    n AS (SELECT *, year::BIGINT * 12 + month AS number FROM g)
+    SELECT year, month, brand, quantity,
+           quantity::DOUBLE / nullif((SELECT sum(quantity) FROM n m WHERE m.number = n.number), 0) AS share,
+           CASE WHEN EXISTS (SELECT 1 FROM n m WHERE m.number = n.number - 1)
+                THEN coalesce((SELECT m.quantity FROM n m WHERE m.number = n.number - 1 AND m.brand = n.brand), 0) END
+             AS previous_quantity
+    FROM n"""
+)

@@ -6,9 +6,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.plans.common import publish, run_dir, table_path
 from millrace.reports import mobility as M
+from millrace.reports.presence import home_work_flows, station_peak_load, station_stays
 from millrace.sources import parse_station_records as parse_lines
 from millrace.scratch import keep
 from millrace.sources import read_lines, write_report
@@ -154,3 +156,18 @@ def station_handovers(spark: SparkSession, tables_dir: str,
                       bounds: Sequence[int] = DEFAULT_BOUNDS) -> DataFrame:
     """Moves between two stations per day, from consecutive positions in a slot."""
     return M.station_handovers(_records(spark, tables_dir), bounds)
+
+
+def station_peak_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          bounds: Sequence[int] = DEFAULT_BOUNDS) -> DataFrame:
+    """The most subscribers present at once at every station and day, and when, published."""
+    out = output_dir or run_dir(spark, "station_peak_load")
+    stays = station_stays(_records(spark, tables_dir), bounds)
+    return publish(station_peak_load(stays), out, "station_peak_load", order=["day", "station"])
+
+
+def home_work_flows_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Subscribers by home and work station, published with the largest flows first."""
+    out = output_dir or run_dir(spark, "home_work_flows")
+    flows = home_work_flows(M.dwell_time(_records(spark, tables_dir), None, DEFAULT_BOUNDS))
+    return publish(flows, out, "home_work_flows", order=[F.desc("subscribers"), "home_station", "work_station"])

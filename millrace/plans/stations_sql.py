@@ -172,3 +172,29 @@ STATION_HANDOVERS_SQL = with_stations(
     GROUP BY day, from_station, to_station""",
     day=None,
 )
+
+STATION_PEAK_LOAD_JOB_SQL = with_stations(
+    """, stays AS (
+      SELECT k.day, k.station, epoch(k.ts)::BIGINT AS arrived,
+             lead(epoch(k.ts), 1, epoch(CAST(k.day AS TIMESTAMP)) + k.slot_end * 3600)
+               OVER (PARTITION BY k.day, k.imsi, k.slot ORDER BY k.ts)::BIGINT AS left_at
+      FROM kept k),
+    valid_stays AS (SELECT * FROM stays WHERE left_at - arrived BETWEEN 1 AND 3600),
+    load AS (
+      SELECT a.day, a.station, a.arrived, count(*)::BIGINT AS users
+      FROM (SELECT DISTINCT day, station, arrived FROM valid_stays) a
+      JOIN valid_stays s ON s.day = a.day AND s.station = a.station AND s.arrived <= a.arrived AND s.left_at > a.arrived
+      GROUP BY ALL)
+    SELECT day, station, users AS peak_users, make_timestamp(arrived * 1000000) AS peak_at
+    FROM load QUALIFY row_number() OVER (PARTITION BY day, station ORDER BY users DESC, arrived) = 1""",
+    day=None, dwell=True,
+)
+
+HOME_WORK_FLOWS_JOB_SQL = with_stations(
+    """, s AS (SELECT imsi, slot, station, sum(seconds) AS n FROM dwell GROUP BY ALL),
+    best AS (
+      SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY imsi, slot ORDER BY n DESC, station) = 1)
+    SELECT h.station AS home_station, w.station AS work_station, count(*)::BIGINT AS subscribers
+    FROM best h JOIN best w ON h.imsi = w.imsi AND h.slot = '00-07' AND w.slot = '07-17' GROUP BY ALL""",
+    day=None, dwell=True,
+)

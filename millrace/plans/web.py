@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from millrace.operators import reject_counts
 from millrace.plans.common import lines_of, publish, run_dir, table_of, table_path
+from millrace.reports import visits as V
 from millrace.reports import weblog as W
 from millrace.scratch import keep
 from millrace.sources import (
@@ -266,3 +267,22 @@ def status_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def referer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of valid requests per referer host."""
     return W.referer_share(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))
+
+
+def visit_sessions_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every visit with its length, pages, entry and exit page, published."""
+    out = output_dir or run_dir(spark, "visit_sessions")
+    return publish(V.visit_sessions(_valid(spark, tables_dir)), out, "visit_sessions")
+
+
+def visitor_retention_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many of each day's new visitors come back on later days, published in order."""
+    out = output_dir or run_dir(spark, "visitor_retention")
+    return publish(V.visitor_retention(_valid(spark, tables_dir)), out, "visitor_retention", order=["first_day", "days_later"])
+
+
+def broken_links_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pages not found by the page that links to them, published with the most requested first."""
+    out = output_dir or run_dir(spark, "broken_links")
+    links = V.broken_links(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))
+    return publish(links, out, "broken_links", order=[F.desc("requests"), "request", "referer"])

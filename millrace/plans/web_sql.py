@@ -245,3 +245,30 @@ STATUS_CLASS_COUNTS_SQL = with_access_log(
            count(*)::BIGINT AS requests
     FROM parsed WHERE reject_reason IS NULL GROUP BY 1, 2"""
 )
+
+VISIT_SESSIONS_JOB_SQL = with_access_log(
+    """, gaps AS (
+      SELECT *, CASE WHEN ts - lag(ts) OVER o <= INTERVAL 1800 SECOND THEN 0 ELSE 1 END AS begins
+      FROM valid WINDOW o AS (PARTITION BY remote_addr ORDER BY ts, file_name, "offset")),
+    numbered AS (
+      SELECT *, sum(begins) OVER (PARTITION BY remote_addr ORDER BY ts, file_name, "offset") AS visit FROM gaps)
+    SELECT remote_addr, min(ts) AS started, max(ts) AS ended, (epoch(max(ts)) - epoch(min(ts)))::BIGINT AS seconds,
+           count(*)::BIGINT AS views, count(DISTINCT request)::BIGINT AS pages,
+           first(request ORDER BY ts, file_name, "offset") AS entry_page,
+           last(request ORDER BY ts, file_name, "offset") AS exit_page
+    FROM numbered GROUP BY remote_addr, visit"""
+)
+
+VISITOR_RETENTION_JOB_SQL = with_access_log(
+    """, c AS (
+      SELECT first_day, (day - first_day)::INTEGER AS days_later, count(DISTINCT remote_addr)::BIGINT AS visitors
+      FROM valid JOIN history USING (remote_addr) GROUP BY ALL)
+    SELECT *, visitors::DOUBLE / (SELECT count(*) FROM history h WHERE h.first_day = c.first_day) AS share FROM c"""
+)
+
+BROKEN_LINKS_JOB_SQL = with_access_log(
+    """SELECT request, replace(referer, '"', '') AS referer, count(*)::BIGINT AS requests,
+           count(DISTINCT remote_addr)::BIGINT AS visitors, max(ts) AS last_seen,
+           (SELECT count(*) FROM valid v WHERE v.request = p.request)::BIGINT AS page_views
+    FROM parsed p WHERE reject_reason IS NULL AND status = 404 GROUP BY 1, 2"""
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.shares import share_of_total, with_share
+from millrace.scratch import keep
 from millrace.sources.lines import distinct_lines
 from millrace.sources.vehicles import COMPLETE_FIELDS
 
@@ -149,3 +150,29 @@ def vehicle_type_sales(detailed: DataFrame) -> DataFrame:
         detailed.where(_complete()).select("file_name", "offset", "model", "ownership", "vehicle_type")
     )
     return share_of_total(rows, ["model", "ownership", "vehicle_type"])
+
+
+def brand_market_share(detailed: DataFrame) -> DataFrame:
+    """``(year, month, brand, quantity, share, previous_quantity)``: every brand's
+    quantity, its share of the month and its quantity in the calendar month before.
+
+    ``previous_quantity`` is 0 if only other brands have registrations in that
+    month and NULL if there are none at all; the share of a month whose sum is
+    0 is NULL.  Needs registrations parsed with ``details``; rows without an
+    integer year and quantity and a month from 1 to 12 are left out.
+    """
+    rows = distinct_lines(
+        detailed.where("year IS NOT NULL AND month BETWEEN 1 AND 12 AND quantity IS NOT NULL")
+        .select("file_name", "offset", "year", "month", "brand", "quantity")
+    )
+    number = F.col("year").cast("bigint") * 12 + F.col("month")
+    sold = keep(rows.groupBy("year", "month", "brand").agg(F.sum("quantity").alias("quantity")).withColumn("number", number),
+                "brand-quantities")
+    months = sold.groupBy("number").agg(F.sum("quantity").alias("total"))
+    before = sold.select((F.col("number") + 1).alias("number"), "brand", F.col("quantity").alias("sold_before"))
+    month_before = months.select((F.col("number") + 1).alias("number"), F.lit(0).alias("none_sold"))
+    joined = sold.join(months, "number").join(month_before, "number", "left").join(before, ["number", "brand"], "left")
+    return joined.select(
+        "year", "month", "brand", "quantity", F.try_divide(F.col("quantity").cast("double"), F.col("total").cast("double")).alias("share"),
+        F.coalesce("sold_before", "none_sold").cast("bigint").alias("previous_quantity"),
+    )

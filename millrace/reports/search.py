@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import top_k
+from millrace.scratch import keep
 from millrace.sources.lines import distinct_lines
 
 
@@ -34,3 +35,26 @@ def top_searchers(per_user: DataFrame, k: int = 10) -> DataFrame:
     """``(uid, searches, rank)`` of the ``k`` busiest users, ties by uid."""
     top = top_k(per_user, [F.desc("searches"), F.asc("uid")], k)
     return top.select("uid", "searches", F.col("rank").cast("int").alias("rank"))
+
+
+def query_clicks(parsed: DataFrame) -> DataFrame:
+    """``(query, searches, users, mean_rank, top_url, top_url_searches)`` per exact
+    query text; ``top_url`` is the result chosen most, ties by url.
+
+    ``mean_rank`` leaves unreadable ranks out and is NULL if none is readable.
+    Everything is taken from counts by query, url and user, so a popular query
+    never has its lines in one task.
+    """
+    rows = distinct_lines(_accepted(parsed).select("file_name", "offset", "query", "url", "uid", "result_rank"))
+    counts = keep(rows.groupBy("query", "url", "uid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("result_rank").alias("ranks"), F.count("result_rank").alias("n_ranks")
+    ), "search-counts")
+    urls = counts.groupBy("query", "url").agg(F.sum("n").alias("n"), F.sum("ranks").alias("ranks"), F.sum("n_ranks").alias("n_ranks"))
+    queries = urls.groupBy("query").agg(
+        F.sum("n").alias("searches"), F.try_divide(F.sum("ranks"), F.sum("n_ranks")).alias("mean_rank"),
+        F.min(F.struct((-F.col("n")).alias("order"), "url")).alias("_top"),
+    )
+    users = counts.select("query", "uid").distinct().groupBy("query").agg(F.count(F.lit(1)).alias("users"))
+    return queries.join(users, "query").select(
+        "query", "searches", "users", "mean_rank", F.col("_top.url").alias("top_url"), (-F.col("_top.order")).alias("top_url_searches")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators import top_k_per_group
@@ -37,3 +37,24 @@ def yearly_hottest_reading(parsed: DataFrame) -> DataFrame:
         F.dayofmonth("b.ts").alias("day"),
         (-F.col("b.neg")).cast("int").alias("degree"),
     )
+
+
+def monthly_temperature_normals(parsed: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """``(year, month, readings, mean_degree, normal_degree)``: every month's mean
+    beside that of its calendar month over the reference years.
+
+    Both means come from sums and counts of readings, so a reading weighs the
+    same in a month with few of them.  Without reference readings the normal is NULL.
+    """
+    rows = distinct_lines(_accepted(parsed).select("file_name", "offset", "ts", "degree"))
+    months = rows.groupBy(F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("degree").alias("degrees")
+    )
+    # At most one row per year in each calendar month.
+    calendar_month = Window.partitionBy("month")
+    reference = F.col("year").between(first_year, last_year)
+    degrees, readings = (F.sum(F.when(reference, F.col(c))).over(calendar_month) for c in ("degrees", "readings"))
+    return months.select(
+        "year", "month", "readings", (F.col("degrees") / F.col("readings")).alias("mean_degree"),
+        F.try_divide(degrees, readings).alias("normal_degree"),
+    )

@@ -27,7 +27,7 @@ def parse_weather_readings(lines: DataFrame, distinct: bool = True) -> DataFrame
         nth_field(line, "\t", 1, F.col("n")).alias("_deg"),
     )
     before_last_c = F.regexp_extract(F.col("_deg"), r"(?s)^(.*)c", 1)
-    degree = F.when(F.col("_deg").contains("c"), parse_int(before_last_c, r"^-?[0-9]+$"))
+    degree = F.when(F.col("_deg").contains("c"), parse_int(before_last_c, r"^-?[0-9]+\z"))
     staged = staged.withColumn("_degree", degree)
     reason = (
         F.when(F.col("n") < 2, "bad_line")

@@ -92,6 +92,14 @@ CASES = [
     (readings.searches_per_day, readings_sql.SEARCHES_PER_DAY_SQL),
     (readings.top_searchers, readings_sql.TOP_SEARCHERS_SQL),
     (readings.word_count_job, readings_sql.WORD_COUNT_JOB_SQL),
+    (web.visit_sessions_job, web_sql.VISIT_SESSIONS_JOB_SQL),
+    (web.visitor_retention_job, web_sql.VISITOR_RETENTION_JOB_SQL),
+    (web.broken_links_job, web_sql.BROKEN_LINKS_JOB_SQL),
+    (sales.brand_market_share_job, sales_sql.BRAND_MARKET_SHARE_JOB_SQL),
+    (stations.station_peak_load_job, stations_sql.STATION_PEAK_LOAD_JOB_SQL),
+    (stations.home_work_flows_job, stations_sql.HOME_WORK_FLOWS_JOB_SQL),
+    (readings.monthly_temperature_normals_job, readings_sql.MONTHLY_TEMPERATURE_NORMALS_JOB_SQL),
+    (readings.query_clicks_job, readings_sql.QUERY_CLICKS_JOB_SQL),
     (quality.ingest_reject_counts, readings_sql.INGEST_REJECT_COUNTS_SQL),
 ]
 
