@@ -27,19 +27,21 @@ _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]")
 
-# Cyrillic and Greek letters, and the Latin letters that they look like.
+# Cyrillic, Greek and unusual Latin letters, and the letters that they look like.
 _LOOKS = str.maketrans(
-    "аеорсухіјѕһкмтԁԛԝАВЕКМНОРСТХІЈЅαικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-    "aeopcyxijshkmtdqwABEKMHOPCTXIJSaikvoptuxABEZHIKMNOPTYX",
+    "аеорсухіјѕһкмтԁԛԝАВЕКМНОРСТХІЈЅαικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧſıİ\u212a",
+    "aeopcyxijshkmtdqwABEKMHOPCTXIJSaikvoptuxABEZHIKMNOPTYXsiIK",
 )
 # Full-width forms stand 0xFEE0 above the ASCII signs.
 _LOOKS |= {0xFEE0 + c: chr(c) for c in range(0x21, 0x7F)}
 
 _SPELLED = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_DIGIT = "(?:" + "|".join(_SPELLED) + ")"
-_DOT = r"(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+)"
+# Other letters than those of ASCII must not match by their case alone.
+_DIGIT = "(?a:" + "|".join(_SPELLED) + ")"
+# White space is only entered at its start, so long stretches take one attempt.
+_DOT = r"(?<!\s)(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\s+dot\s+)"
 _DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z0-9]))"
+    rf"(?P<at>(?<!\s)\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|(?<!\s)\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z0-9]))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
     rf"|\b(?P<plus>plus)\s+(?={_DIGIT}\b)"
     rf"|\b(?P<digit>{_DIGIT})\b(?:[\s-]+(?={_DIGIT}\b))?",
@@ -106,15 +108,16 @@ def undisguise(text: str) -> tuple[str, np.ndarray, np.ndarray]:
 
 
 def hidden_identifiers(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only the rewritten text shows, with source spans."""
+    """Identifiers that only the rewritten text shows, with source spans.
+
+    One that reaches beyond a plain identifier is returned beside it.
+    """
     written, starts, ends = undisguise(text)
     if written == text:
         return []
-    taken = np.zeros(len(text) + 1, dtype=bool)
-    for _, a, b in plain:
-        taken[a:b] = True
-    spans = [(f"hidden_{k}", int(starts[a]), int(ends[b - 1])) for k, a, b in plain_identifiers(written)]
-    return [s for s in spans if not taken[s[1]: s[2]].any()]
+    known = set(plain)
+    spans = [(k, int(starts[a]), int(ends[b - 1])) for k, a, b in plain_identifiers(written)]
+    return [(f"hidden_{k}", a, b) for k, a, b in spans if (k, a, b) not in known]
 
 
 def _join(spans: list[Span]) -> str:

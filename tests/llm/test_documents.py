@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from millrace.llm import decontamination, jobs, near_duplicates, page_text, personal_data, quality, secret_scan, site_lines
 from millrace.llm.crf import Crf, fit_crf
@@ -164,12 +167,31 @@ def test_personal_data_matches_plain_search(spark, folder, texts):
      "plus four four two zero seven nine four six zero nine five eight"),
     ("call +1 555 one two 3 4567", "hidden_phone", "+1 555 one two 3 4567"),
     ("host 192.168.one.7 is up", "hidden_ip", "192.168.one.7"),
+    # These go on where a plain identifier ends.
+    ("call +44 20 7946 zero nine five eight", "hidden_phone", "+44 20 7946 zero nine five eight"),
+    ("mail bob@mail.com dot au", "hidden_email", "bob@mail.com dot au"),
+    ("host 10.0.0.ſix and 10.0.0.fıve", "hidden_ip", "10.0.0.ſix"),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     spans = personal_data.hidden_identifiers(text, personal_data.plain_identifiers(text))
     assert (kind, text.index(source), text.index(source) + len(source)) in spans
 
 
+@given(st.lists(st.one_of(st.text(), st.sampled_from(["ſix", "SEVEN", "fıve", "İ", " dot ", "[at]", "a@b.c", "+1 ", "9.9.9.", " ", "\u212a"]))))
+def test_any_text_has_ordered_spans_within_it(parts):
+    text = "".join(parts)
+    plain = personal_data.plain_identifiers(text)
+    for _, a, b in plain + personal_data.hidden_identifiers(text, plain):
+        assert 0 <= a < b <= len(text)
+
+
+def test_long_white_space_is_read_once():
+    text = "a" + " " * 1_000_000 + "b" + "\t(" * 1000
+    began = time.process_time()
+    assert personal_data.hidden_identifiers(text, []) == []
+    assert time.process_time() - began < 5
+
+
 def _sets(texts, size):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     out = {}
