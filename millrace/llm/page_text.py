@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ _CONTAINERS = {"ul", "ol", "dl", "table", "div", "article", "section", "body", "
 _SIGNS = {
     "content": ("article main blockquote", "article content post entry story main text body"),
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs toc pagination pager tabs"),
-    "edge": ("footer header", "footer header masthead copyright banner colophon"),
+    "top": ("header", "header masthead banner"),
+    "bottom": ("footer", "footer copyright colophon"),
     "side": ("aside", "sidebar aside widget related recommended promo trending popular share social tags author"),
     "advert": ("ins", "ad ads advert advertisement adverts sponsor sponsored promotion"),
     "notice": ("dialog", "cookie cookies consent notice alert popup modal overlay gdpr newsletter subscribe paywall"),
@@ -47,15 +50,18 @@ _SIGNS = {
 }
 _TAG_SIGNS = {tag: sign for sign, (tags, _) in _SIGNS.items() for tag in tags.split()}
 _NAME_SIGNS = {name: sign for sign, (_, names) in _SIGNS.items() for name in names.split()}
-_NAME = re.compile(r"[a-z]+")
+# "has-sidebar" says something of the page, not of the element's own text.
+_NAME = re.compile(r"(?:has|with|without|no|show|hide)[-_][a-z]+|[a-z]+")
+# Elements around the whole page, whose names describe its layout.
+_WHOLE_PAGE = {"html", "body"}
 _SIGN_NAMES = list(_SIGNS)
 
 _OWN_TAGS = ("p", "h1", "h2", "h3", "li", "td", "dd", "pre", "blockquote", "figcaption")
 _WORD_CLASSES = (1, 3, 8, 20, 50)
 _LINK_CLASSES = (0.0, 0.3, 0.8)
-# Two values per sign, then the own tag, the number of words, the share of
+# Three values per sign (absent, outside any content element, inside one), then the own tag, the number of words, the share of
 # linked text, and whether the text ends like a sentence.
-_SIZES = [*[2] * len(_SIGNS), len(_OWN_TAGS) + 1, len(_WORD_CLASSES) + 1, len(_LINK_CLASSES) + 1, 2]
+_SIZES = [*[3] * len(_SIGNS), len(_OWN_TAGS) + 1, len(_WORD_CLASSES) + 1, len(_LINK_CLASSES) + 1, 2]
 _BASES = np.cumsum([0, *_SIZES[:-1]])
 N_FEATURES = sum(_SIZES)
 
@@ -68,53 +74,77 @@ class Block:
     features: list[int]
 
 
+class _Element(NamedTuple):
+    """An open element, with what it and the elements around it say."""
+
+    tag: str
+    block_tag: str
+    signs: tuple[int, ...]
+    hidden: bool
+    linked: bool
+
+
+_ROOT = _Element("", "", (0,) * len(_SIGNS), False, False)
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, frozenset[str]]] = []
+        self._open = [_ROOT]
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = 0
         self._own_tag = ""
 
+    def _close(self, first: int) -> None:
+        self._count.subtract(e.tag for e in self._open[first:])
+        del self._open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
         if tag not in _INLINE and tag != "br":
             self.finish()
-            ended = _ENDS_OPEN.get(tag)
-            if ended:
-                for i in range(len(self._open) - 1, -1, -1):
-                    if self._open[i][0] in ended:
-                        del self._open[i:]
+            ended = _ENDS_OPEN.get(tag, ())
+            if any(self._count[t] for t in ended):
+                for i in range(len(self._open) - 1, 0, -1):
+                    if self._open[i].tag in ended:
+                        self._close(i)
                         break
-                    if self._open[i][0] in _CONTAINERS:
+                    if self._open[i].tag in _CONTAINERS:
                         break
             self._own_tag = tag
         if tag not in _EMPTY:
+            around = self._open[-1]
             signs = {_TAG_SIGNS[tag]} if tag in _TAG_SIGNS else set()
             for name, value in attrs:
-                if name in ("class", "id", "role") and value:
+                if name in ("class", "id", "role") and value and tag not in _WHOLE_PAGE:
                     signs.update(_NAME_SIGNS[w] for w in _NAME.findall(value.lower()) if w in _NAME_SIGNS)
-            self._open.append((tag, frozenset(signs)))
+            values = around.signs
+            if signs:
+                place = 2 if values[0] else 1
+                values = tuple(v or place * (s in signs) for v, s in zip(values, _SIGN_NAMES))
+            self._count[tag] += 1
+            self._open.append(_Element(
+                tag, around.block_tag if tag in _INLINE else tag, values, around.hidden or tag in _HIDDEN, around.linked or tag == "a"
+            ))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.finish()
-        for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                break
-            if tag in _INLINE and self._open[i][0] not in _INLINE:
-                break
+        if self._count[tag]:
+            for i in range(len(self._open) - 1, 0, -1):
+                if self._open[i].tag == tag:
+                    self._close(i)
+                    break
+                if tag in _INLINE and self._open[i].tag not in _INLINE:
+                    break
 
     def handle_data(self, data: str) -> None:
-        tags = {tag for tag, _ in self._open}
-        if tags & _HIDDEN:
-            return
-        self._text.append(data)
-        if "a" in tags:
-            self._linked += len(data)
+        if not self._open[-1].hidden:
+            self._text.append(data)
+            self._linked += len(data) * self._open[-1].linked
 
     def finish(self) -> None:
         """End the current block."""
@@ -122,11 +152,10 @@ class _Reader(HTMLParser):
             raw = "".join(self._text)
             words = raw.split()
             if words:
-                around = set().union(*(signs for _, signs in self._open))
-                tag = next((t for t, _ in reversed(self._open) if t not in _INLINE), self._own_tag)
+                tag = self._open[-1].block_tag or self._own_tag
                 own = _OWN_TAGS.index(tag) + 1 if tag in _OWN_TAGS else 0
                 values = [
-                    *[int(s in around) for s in _SIGN_NAMES], own,
+                    *self._open[-1].signs, own,
                     int(np.searchsorted(_WORD_CLASSES, len(words))),
                     int(np.searchsorted(_LINK_CLASSES, self._linked / len(raw))),
                     int(words[-1][-1] in ".!?:\"'»”"),
@@ -165,14 +194,17 @@ _AFTER = (
 _INSIDE = (
     '<div class="ad">{p}</div>', '<div class="share">{a} {a}</div>', '<aside><p>{p}</p></aside>',
     '<div class="comments"><p>{p}</p></div>', '<ins class="adsbygoogle">{p}</ins>', '<div class="newsletter">{p}</div>',
+    "<footer><p>{p}</p></footer>", '<div class="footer">{p}</div>', '<div class="sidebar"><h2>{s}</h2><p>{p}</p></div>',
+    "<nav>{a} {a}</nav>",
 )
 _FRAMES = (
     ("<article>", "</article>"), ("<main><article>", "</article></main>"), ("<main>", "</main>"),
     ('<div class="content">', "</div>"), ('<div id="main"><div class="post">', "</div></div>"),
-    ('<section class="story">', "</section>"), ("<div>", "</div>"), ("<table><tr><td>", "</td></tr></table>"),
+    ('<section class="story">', "</section>"), ("<div>", "</div>"), ('<div class="sidebar-layout"><article>', "</article></div>"),
+    ('<div class="comments-open"><div class="entry-content">', "</div></div>"), ("<table><tr><td>", "</td></tr></table>"),
 )
 _CONTENT = (
-    "<h1>{s}</h1>", "<h2>{s}</h2>", "<p>{p}</p>", "<p>{p}</p>", "<p>{p}</p>", "<p>{p}", "<p>{s}</p>", "<p>{s}.</p>",
+    "<h1>{s}</h1>", "<h2>{s}</h2>", "<header><h1>{s}</h1></header>", '<header class="entry-header"><h1>{s}</h1><p>{p}</p></header>', "<p>{p}</p>", "<p>{p}</p>", "<p>{p}</p>", "<p>{p}", "<p>{s}</p>", "<p>{s}.</p>",
     "<p>{p} {a} {p}</p>", "<ul><li>{p}</li><li>{s}</li></ul>", "<blockquote><p>{p}</p></blockquote>", "<p><b>{p}<br></p>",
     "<div>{p}</div>", "<pre>{p}</pre>", "<table><tr><td>{s}</td><td>{s}</td></tr></table>",
 )
@@ -215,7 +247,7 @@ def fit_page_model(pages: int = TRAINING_PAGES) -> Crf:
         labels.extend([label] * (len(reader.blocks) + bounds[-1] - len(labels)))
         features.extend(b.features for b in reader.blocks)
         bounds.append(len(features))
-    return fit_crf(np.array(features), np.array(labels), np.array(bounds), N_FEATURES)
+    return fit_crf(np.array(features), np.array(labels), np.array(bounds), N_FEATURES, rounds=160, penalty=1e-4)
 
 
 def extract_text(pages: DataFrame, model: Crf) -> DataFrame:

@@ -314,6 +314,38 @@ def test_page_texts(spark):
     assert texts == {1: "A title First & long paragraph of the story, with words. Second one.", 2: "", 3: "", None: ""}
 
 
+STORY = [
+    "A made-up heading", "The first paragraph of this made-up story has a good number of words, as paragraphs have.",
+    "A second one follows it, with a link in the middle and some more words after that.", "It ends here.",
+]
+
+
+@pytest.mark.parametrize("html", [
+    # Styles of common publishing systems, with invented texts.
+    """<html><body class="single has-sidebar comments-open with-comments sidebar"><header id="masthead"><a href=/>Site name</a></header>
+    <article><header class="entry-header"><h1>{0}</h1></header><div class="entry-content"><p>{1}</p><p>{2}</p><p>{3}</p></div>
+    <footer class="entry-footer"><a href=/t>Tagged</a> <a href=/u>News</a></footer></article>
+    <div id="comments"><h2>Two replies</h2><p>I liked this one very much, thank you for it.</p></div>
+    <footer><p>Copyright of the site, all rights reserved.</p></footer></body></html>""",
+    """<body class="comments"><nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav><div class="wrapper has-sidebar"><main>
+    <h1>{0}</h1><p>{1}<p>{2}<p>{3}</main><aside class="sidebar"><h3>Popular</h3><ul><li><a href=/1>Another story</a></ul></aside></div></body>""",
+    """<body><div class="menu"><a href=/>Home</a> <a href=/b>Blog</a></div><div id="content"><div class="post"><div><div><h1>{0}</h1><p>{1}</p>
+    </div></div><p>{2}</p><p>{3}</p></div></div><div class="cookie-notice"><p>We use cookies to make this page work better for you.</p></div></body>""",
+    """<body><article><h1>{0}</h1><p><b><i><span>{1}<p>{2}<p>{3}</article><div class="newsletter"><p>Subscribe to our letter, it is free.</p></div>""",
+])
+def test_pages_of_common_systems(html):
+    model = page_text.fit_page_model()
+    blocks = page_text.leaf_blocks(html.format(*STORY))
+    kept = model.decode(np.array([b.features for b in blocks]), np.array([0, len(blocks)]))
+    assert [b.text for b, k in zip(blocks, kept) if k] == STORY
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    began = time.process_time()
+    assert len(page_text.leaf_blocks("<b>word</i>" * 100_000 + "<p><i>word" * 20_000)) == 20_001
+    assert time.process_time() - began < 20
+
+
 def test_operators_keep_odd_rows(spark, odd, folder):
     model = quality.fit_line_model(odd, spark.createDataFrame([], "doc_id long, quality int"))
     judged = quality.judge_quality(odd, model, odd.columns)
