@@ -1,102 +1,172 @@
 """Benchmark passages that leaked into documents, copied or edited.
 
 The CGK embedding turns edit distance into Hamming distance: a random walk
-reads the words from a start on, and after each word a random bit of that word
-decides whether the walk stays or moves on.  Two edited copies soon walk in
-step again, so they agree on most of the words that the walk reads.  Sampling a
-few steps of the walk gives a signature, and several independent walks are
-taken.  Where a signature of a document meets one of a benchmark item, the
-item-sized window around it is compared by exact edit distance.
+reads a text, and after each character a random bit of that character decides
+whether the walk stays or moves on.  Two edited copies soon walk in step again,
+so they agree on most of what the walk reads.  Sampling some of its steps gives a
+signature, taken from the start of every word.  An item is entered into as many
+independent walks as its stated recall needs.  Where signatures of a document
+and an item meet, the item-sized window around them is compared by exact edit
+distance.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millrace.llm.words import Spans, Texts, hash_spans, mix, text_groups, words_of
-
-# Sampled steps of each walk.  Every walk reads its first word, as items are
-# entered from each of their words on.
-SAMPLED_STEPS = ((0, 3, 7, 12), (0, 4, 8, 14), (0, 2, 6, 11), (0, 5, 9, 13))
+from millrace.llm.words import SPACE, Spans, Texts, hash_spans, mix, text_groups
+from millrace.scratch import keep
 
 # The share of an item's characters that edits may change.
 MAX_EDIT_SHARE = 0.2
 
-# Items with fewer words are common phrases rather than leaks.
-MIN_ITEM_WORDS = 8
+# The share of copies with that many edits that the search is to find.
+TARGET_RECALL = 0.9
+
+# Steps of a walk, and how many of them are sampled.  A walk moves on at every
+# second step on average.
+STEPS = 32
+SAMPLES = 20
+
+# Items with fewer places to start from, or hardly longer than a walk, are
+# searched word for word.
+MIN_STARTS = 6
+MIN_BYTES = 40
+
+# The benchmark is searched in blocks of this many characters; an index takes
+# some 20 bytes for each.
+BLOCK_CHARS = 2_000_000
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 22
+# Bytes that a walk may read beyond the end of the last text.
+_MARGIN = np.zeros(STEPS + 1, dtype=np.uint8)
 
-# The benchmark is searched in blocks of this many characters.
-BLOCK_CHARS = 20_000_000
+
+def walks_needed(starts: int) -> int:
+    """How many walks find an item with so many places to start from.
+
+    A walk from one place meets an edited copy if what it reads, half as many
+    characters as steps, is unchanged.
+    """
+    unchanged = (1 - MAX_EDIT_SHARE) ** (STEPS / 2)
+    return math.ceil(math.log(1 - TARGET_RECALL) / (starts * math.log(1 - unchanged)))
+
+
+@dataclass
+class Walk:
+    """One walk's signatures of a block of items: sorted ``keys`` with the item
+    and the byte that each starts from, and filters for the key at two earlier steps."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+    filters: dict[int, np.ndarray]
 
 
 @dataclass
 class ItemIndex:
-    """Signatures of a block of items: for each walk sorted ``keys`` with the
-    item and the word that each starts from, and filters for its prefixes."""
+    """A block of items.  ``trigrams`` is a filter for pairs of an item and three
+    bytes in a row; ``verbatim`` has the short items by length in bytes."""
 
     ids: list[int]
     texts: list[str]
-    words: np.ndarray
-    keys: list[np.ndarray]
-    items: list[np.ndarray]
-    starts: list[np.ndarray]
-    filters: list[list[np.ndarray]]
+    sizes: np.ndarray
+    edits: np.ndarray
+    slack: np.ndarray
+    shared_trigrams: np.ndarray
+    trigrams: np.ndarray
+    walks: list[Walk]
+    verbatim: dict[int, dict[int, int]]
 
 
-def _walk_bits(hashes: np.ndarray, walk: int) -> np.ndarray:
-    """Bit ``t`` of a word's number says whether step ``t`` moves past it."""
-    return mix(hashes ^ np.uint64(0x632BE59BD9B4E019 * (walk + 1) & 0xFFFFFFFFFFFFFFFF))
+def _starts(texts: Texts) -> np.ndarray:
+    """Where words begin, and every character of scripts that may have no spaces."""
+    inner = ~SPACE[texts.data]
+    after_space = np.ones(len(inner), dtype=bool)
+    after_space[1:] = ~inner[:-1]
+    after_space[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
+    return np.flatnonzero(inner & after_space | (texts.data >= 0xE0))
 
 
-def _signatures(hashes: np.ndarray, bits: np.ndarray, at: np.ndarray, steps: tuple[int, ...]) -> Iterator[tuple]:
-    """Walk from the words ``at``; yields the key so far at each sampled step.
+def _filter_place(key: np.ndarray) -> np.ndarray:
+    return (key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
-    The receiver answers with the starts to go on with.
-    """
-    place, key, t = at.copy(), np.zeros(len(at), dtype=np.uint64), 0
-    for step in steps:
-        while t < step:
-            place += (bits[place] >> np.uint64(t) & np.uint64(1)).astype(np.int64)
-            t += 1
-        key = mix(key + hashes[place] + np.uint64(1))
-        kept = yield key, place
-        if kept is not None:
-            place, key = place[kept], key[kept]
 
+def _sign(data: np.ndarray, at: np.ndarray, walk: int, filters: dict[int, np.ndarray] | None) -> tuple:
+    """Walk from the bytes ``at``: the key of each, its start and its end.
 
-def _hashes(texts: Texts) -> tuple[np.ndarray, Spans]:
-    words = words_of(texts)
-    return np.append(hash_spans(texts, words, fold_case=True), np.zeros(16, dtype=np.uint64)), words
+    With ``filters``, starts whose key so far is no item's are left out early;
+    without, the filters are made and returned as well.
+    """
+    # Bit ``t`` of a byte's number says whether step ``t`` moves past it.
+    bits = mix(np.arange(1, 257, dtype=np.uint64) * _MIX + np.uint64(walk * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
+    sampled = {0, *random.Random(walk).sample(range(1, STEPS), SAMPLES - 1)}
+    start, place, key, made = at, at.copy(), np.zeros(len(at), dtype=np.uint64), {}
+    for step in range(STEPS):
+        read = data[place]
+        if step in sampled:
+            key = (key ^ (key >> np.uint64(29))) * _MIX + read + np.uint64(1)
+        place += (bits[read] >> np.uint64(step) & np.uint64(1)).astype(np.int64)
+        if step in (STEPS // 2, 3 * STEPS // 4):
+            at_filter = _filter_place(key * _MIX)
+            if filters is None:
+                made[step] = np.zeros(1 << _FILTER_BITS, dtype=bool)
+                made[step][at_filter] = True
+            else:
+                kept = filters[step][at_filter]
+                start, place, key = start[kept], place[kept], key[kept]
+    return key, start, place, made
+
+
+def _trigram_places(data: np.ndarray, at: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Filter places of the three bytes at ``at``, for the given items."""
+    code = data[at].astype(np.uint64) << np.uint64(16) | data[at + 1].astype(np.uint64) << np.uint64(8) | data[at + 2]
+    return _filter_place(mix(code + (item.astype(np.uint64) << np.uint64(24))) * _MIX)
 
 
 def build_index(ids: list[int], items: list[str]) -> ItemIndex:
-    """Enter every item from each of its words on."""
-    (texts,) = text_groups(pa.array(items, pa.string()), group_bytes=1 << 40)
-    hashes, words = _hashes(texts)
-    owner, count = words.text, np.diff(words.bounds)
-    begin, end = words.bounds[:-1][owner], words.bounds[1:][owner]
-    index = ItemIndex(ids, [t.lower() for t in items], count, [], [], [], [])
-    size = 1 << max(16, int(8 * len(words)).bit_length())
-    for walk, steps in enumerate(SAMPLED_STEPS):
-        start = np.arange(len(words))
-        prefixes = []
-        for key, place in _signatures(hashes, _walk_bits(hashes, walk), start, steps):
-            inside = place < end
-            seen = np.zeros(size, dtype=bool)
-            seen[(key & np.uint64(size - 1)).astype(np.int64)] = True
-            prefixes.append(seen)
-        order = np.flatnonzero(inside & (count[owner] >= MIN_ITEM_WORDS))
-        order = order[np.argsort(key[order], kind="stable")]
-        index.keys.append(key[order])
-        index.items.append(owner[order])
-        index.starts.append((start - begin)[order])
-        index.filters.append(prefixes)
-    return index
+    """Enter every item from each of its words on, into as many walks as it needs."""
+    lowered = pc.utf8_lower(pa.array(items, pa.string()))
+    (texts,) = text_groups(lowered, group_bytes=1 << 40)
+    data, at, sizes = np.append(texts.data, _MARGIN), _starts(texts), np.diff(texts.bounds)
+    owner = np.searchsorted(texts.bounds, at, side="right") - 1
+    starts = np.bincount(owner, minlength=len(items))
+    by_walks = (starts >= MIN_STARTS) & (sizes >= MIN_BYTES)
+    needed = np.array([walks_needed(n) if w else 0 for n, w in zip(starts.tolist(), by_walks.tolist())])
+    chars = np.array([len(t) for t in lowered.to_pylist()])
+    edits = (MAX_EDIT_SHARE * chars).astype(np.int64)
+    # An edited character touches its own bytes and the two before it.
+    char_bytes = np.array([max((len(c.encode()) for c in set(t)), default=1) for t in lowered.to_pylist()])
+
+    walks = []
+    for walk in range(needed.max(initial=0)):
+        entered = needed[owner] > walk
+        key, start, end, filters = _sign(data, at[entered], walk, None)
+        item = owner[entered]
+        inside = np.flatnonzero(end <= texts.bounds[1:][item])
+        order = inside[np.argsort(key[inside], kind="stable")]
+        offset = (start - texts.bounds[:-1][item])[order]
+        walks.append(Walk(key[order], item[order].astype(np.int32), offset.astype(np.int32), filters))
+
+    trigrams = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    trigrams[_trigram_places(data, np.arange(len(texts.data)), np.repeat(np.arange(len(items)), sizes))] = True
+    short = np.flatnonzero(~by_walks & (starts > 0))
+    spans = Spans(texts.bounds[:-1][short], texts.bounds[1:][short], np.zeros(0))
+    verbatim: dict[int, dict[int, int]] = {}
+    for item, code in zip(short.tolist(), hash_spans(texts, spans).tolist()):
+        verbatim.setdefault(int(sizes[item]), {})[code] = item
+    return ItemIndex(
+        ids, lowered.to_pylist(), sizes, edits, edits * char_bytes, sizes - 2 - edits * (char_bytes + 2), trigrams, walks, verbatim
+    )
 
 
 def edit_distance_within(item: str, window: str) -> int:
@@ -126,45 +196,64 @@ def edit_distance_within(item: str, window: str) -> int:
     return best
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _windows(data: np.ndarray, at: np.ndarray, texts: Texts, index: ItemIndex) -> np.ndarray:
+    """Windows that may hold an item: text, item, first byte and end of each."""
+    found = [np.zeros((3, 0), dtype=np.int64)]
+    for walk, entries in enumerate(index.walks):
+        key, start, *_ = _sign(data, at, walk, entries.filters)
+        first = np.searchsorted(entries.keys, key, side="left")
+        n = np.searchsorted(entries.keys, key, side="right") - first
+        entry, start = _ranges(first, n), np.repeat(start, n)
+        text = np.searchsorted(texts.bounds, start, side="right") - 1
+        item = entries.items[entry].astype(np.int64)
+        # Places that the same window covers count once.
+        found.append(np.stack([text, item, (start - entries.starts[entry]) // (index.slack[item] + 1)]))
+    text, item, place = np.unique(np.concatenate(found, axis=1), axis=1)
+    slack = index.slack[item]
+    begin = np.maximum(place * (slack + 1) - slack, texts.bounds[text])
+    end = np.minimum((place + 1) * (slack + 1) + index.sizes[item] + slack, texts.bounds[text + 1])
+    # A copy with few edits still has most of the item's trigrams.
+    size = np.maximum(end - begin - 2, 0)
+    begin, size, end, text, item, slack = (x[size > 0] for x in (begin, size, end, text, item, slack))
+    if not len(item):
+        return np.zeros((4, 0), dtype=np.int64)
+    seen = index.trigrams[_trigram_places(data, _ranges(begin, size), np.repeat(item, size))]
+    seen = np.concatenate([[0], np.cumsum(seen)])
+    last = np.cumsum(size)
+    copy_end = np.minimum(np.arange(last[-1]) + np.repeat(index.sizes[item] + slack, size), np.repeat(last, size))
+    most = np.maximum.reduceat(seen[copy_end] - seen[:-1], last - size)
+    return np.stack([text, item, begin, end])[:, most >= index.shared_trigrams[item]]
+
+
+def _short_items(data: np.ndarray, at: np.ndarray, texts: Texts, index: ItemIndex) -> Iterator[tuple[int, int]]:
+    """Text and item of every short item that stands somewhere as whole words."""
+    text = np.searchsorted(texts.bounds, at, side="right") - 1
+    for size, items in index.verbatim.items():
+        inside = at + size <= texts.bounds[text + 1]
+        begin, of = at[inside], text[inside]
+        following = np.where(begin + size < texts.bounds[of + 1], data[begin + size], 32)
+        ends = ~((following >= 48) & (following <= 57) | (following >= 97) & (following <= 122))
+        begin, of = begin[ends], of[ends]
+        codes = hash_spans(texts, Spans(begin, begin + size, np.zeros(0)))
+        hits = np.isin(codes, np.array(list(items), dtype=np.uint64))
+        yield from {(t, items[c]) for t, c in zip(of[hits].tolist(), codes[hits].tolist())}
+
+
 def _leaks(texts: Texts, index: ItemIndex) -> list[tuple[int, int, int]]:
     """Text, item and edits of every leak in a group of texts."""
-    hashes, words = _hashes(texts)
-    found = []
-    for walk, steps in enumerate(SAMPLED_STEPS):
-        start = np.arange(len(words))
-        prefixes = index.filters[walk]
-        size = np.uint64(len(prefixes[0]) - 1)
-        signing = _signatures(hashes, _walk_bits(hashes, walk), start, steps)
-        key, _ = next(signing)
-        for seen in prefixes[:-1]:
-            kept = np.flatnonzero(seen[(key & size).astype(np.int64)])
-            start = start[kept]
-            key, _ = signing.send(kept)
-        first = np.searchsorted(index.keys[walk], key, side="left")
-        n = np.searchsorted(index.keys[walk], key, side="right") - first
-        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        found.append(np.stack([index.items[walk][entry], np.repeat(start, n), index.starts[walk][entry]]))
-    item, word, offset = np.concatenate(found, axis=1)
-    if not len(item):
-        return []
-    text = np.searchsorted(words.bounds, word, side="right") - 1
-    spots = np.unique(np.stack([text, item, word - offset], axis=1), axis=0)
-
-    leaks, settled, checked = [], None, (-1, -1, 0)
-    for text, item, begin in spots.tolist():
-        slack = 2 + int(index.words[item] * MAX_EDIT_SHARE)
-        if settled == (text, item) or checked[:2] == (text, item) and begin - checked[2] <= slack // 2:
-            continue
-        checked = (text, item, begin)
-        low, high = words.bounds[text], words.bounds[text + 1]
-        a = max(low, begin - slack)
-        b = min(high, max(a + 1, begin + int(index.words[item]) + 2 * slack))
-        window = texts.data[words.start[a]: words.end[b - 1]].tobytes().decode().lower()
-        edits = edit_distance_within(index.texts[item], window)
-        if edits <= MAX_EDIT_SHARE * len(index.texts[item]):
-            leaks.append((text, index.ids[item], edits))
-            settled = (text, item)
-    return leaks
+    data, at = np.append(texts.data, _MARGIN), _starts(texts)
+    leaks = {leak: 0 for leak in _short_items(data, at, texts, index)}
+    for text, item, begin, end in _windows(data, at, texts, index).T.tolist():
+        if (text, item) not in leaks:
+            edits = edit_distance_within(index.texts[item], texts.data[begin:end].tobytes().decode(errors="ignore"))
+            if edits <= index.edits[item]:
+                leaks[text, item] = edits
+    return [(text, index.ids[item], edits) for (text, item), edits in leaks.items()]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
@@ -186,11 +275,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document holds an item when some part of it differs from the item by
     edits of at most a fifth of the item's characters, case aside; ``edits``
-    counts those of the first such place.  Every item is searched in every
-    whole text; the benchmark is sent to the tasks in blocks of bounded size,
-    with one pass over the documents each.  NULL and empty texts hold nothing,
-    and items with fewer than MIN_ITEM_WORDS words are not searched.  Repeated
-    rows are reported once each.
+    counts those of the first such place found.  At least TARGET_RECALL of the
+    copies with that many edits are found, nearly all with fewer, and all
+    verbatim ones.  Short items (see MIN_STARTS and MIN_BYTES) are found
+    verbatim, as whole words.
+
+    Every item is searched in every whole text.  The benchmark goes to the tasks
+    in blocks of bounded size, each with a pass of its own over the documents.
+    NULL and empty texts hold nothing; repeated rows are reported once each.
     """
     spark = docs.sparkSession
     leaks = spark.createDataFrame([], "doc_id long, item_id long, edits int")
@@ -199,7 +291,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for texts in text_groups(batch.column(1)):
+                for texts in text_groups(pc.utf8_lower(batch.column(1))):
                     rows = _leaks(texts, shared.value)
                     if rows:
                         text, item, edits = zip(*rows)
@@ -211,5 +303,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                             ["doc_id", "item_id", "edits"],
                         )
 
-        leaks = leaks.union(docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, edits int"))
+        found = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, edits int")
+        leaks = leaks.union(keep(found, "leaks"))
+        shared.unpersist()
     return leaks

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import time
 from collections import Counter, defaultdict
@@ -263,6 +264,41 @@ def test_leaks_hold_every_verbatim_item(spark, folder, texts):
     assert {(i, j) for i, t in texts.items() for j, x in items.items() if x in t} <= found
 
 
+def _edited(text, share, rng):
+    """``text`` with that share of its characters changed, added or taken out, evenly spread."""
+    out = list(text)
+    for i in sorted(rng.sample(range(len(text)), int(share * len(text))), reverse=True):
+        kind = rng.choice("cat")
+        out[i: i + (kind != "a")] = [] if kind == "t" else rng.choice("abcdefghijklmnopqrstuvwxyz")
+    return "".join(out)
+
+
+@pytest.mark.parametrize("share, least", [(0.05, 1.0), (0.1, 0.99), (0.15, 0.95), (0.19, decontamination.TARGET_RECALL)])
+def test_edited_copies_are_found_as_often_as_stated(spark, folder, share, least):
+    rng = random.Random(1)
+    items = [tuple(r) for r in read_table(spark, f"{folder}/benchmark.parquet").select("item_id", "text").collect() if r.text]
+    copies = [(i, f"Before it. {_edited(t, share, rng)} And after.") for i, t in items]
+    leaks = decontamination.find_leaks(spark.createDataFrame(copies, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len({r.doc_id for r in leaks if r.doc_id == r.item_id}) >= least * len(items)
+    texts = dict(items)
+    limit = decontamination.MAX_EDIT_SHARE
+    near = {(d, i) for d, copy in copies for i, t in items if d == i or i % 7 == 0
+            if decontamination.edit_distance_within(t.lower(), copy.lower()) <= limit * len(t)}
+    found = {(r.doc_id, r.item_id) for r in leaks}
+    assert all(decontamination.edit_distance_within(texts[i].lower(), dict(copies)[d].lower()) <= limit * len(texts[i]) for d, i in found)
+    assert len(near & found) >= decontamination.TARGET_RECALL * len(near)
+
+
+def test_short_and_unspaced_items(spark):
+    # Made-up questions, one in a script without spaces.
+    items = [(1, "What is H2O?"), (2, "art"), (3, "水的化学式是什么以及它在常温下是什么状态请说明理由并给出例子"), (4, " "), (5, "")]
+    docs = [(1, "They asked: what is h2o? Water."), (2, "An article on parts"), (3, "The art of it"), (4, "问题水的化学式是什么以及它在常温下是哪种状态请说明理由并给出例子吧"),
+            (5, "水的化学"), (6, "art")]
+    leaks = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(1, 1), (3, 2), (4, 3), (6, 2)]
+
+
 def test_edit_distance_to_a_part_of_the_window():
     assert decontamination.edit_distance_within("kitten", "a kitten b") == 0
     assert decontamination.edit_distance_within("kitten", "xx sitting") == 2
