@@ -33,8 +33,8 @@ TARGET_RECALL = 0.9
 
 # Steps of a walk, and how many of them are sampled.  A walk moves on at every
 # second step on average.
-STEPS = 32
-SAMPLES = 20
+STEPS = 36
+SAMPLES = 24
 
 # Items with fewer places to start from, or hardly longer than a walk, are
 # searched word for word.
@@ -45,8 +45,11 @@ MIN_BYTES = 40
 # some 20 bytes for each.
 BLOCK_CHARS = 2_000_000
 
+# Texts are searched in groups of this size, which fit a processor's cache.
+GROUP_BYTES = 1_000_000
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_CODES = np.arange(1, 257, dtype=np.uint64)
 # Bytes that a walk may read beyond the end of the last text.
 _MARGIN = np.zeros(STEPS + 1, dtype=np.uint8)
 
@@ -97,8 +100,16 @@ def _starts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(inner & after_space | (texts.data >= 0xE0))
 
 
-def _filter_place(key: np.ndarray) -> np.ndarray:
-    return (key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+def _filter_for(keys: np.ndarray) -> np.ndarray:
+    """A table of yes and no, small enough for a processor's cache, that says
+    yes to all ``keys`` and to few others."""
+    made = np.zeros(1 << max(12, (16 * len(keys)).bit_length()), dtype=bool)
+    made[_filter_place(keys, made)] = True
+    return made
+
+
+def _filter_place(keys: np.ndarray, made: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(65 - len(made).bit_length())).astype(np.int64)
 
 
 def _sign(data: np.ndarray, at: np.ndarray, walk: int, filters: dict[int, np.ndarray] | None) -> tuple:
@@ -108,29 +119,29 @@ def _sign(data: np.ndarray, at: np.ndarray, walk: int, filters: dict[int, np.nda
     without, the filters are made and returned as well.
     """
     # Bit ``t`` of a byte's number says whether step ``t`` moves past it.
-    bits = mix(np.arange(1, 257, dtype=np.uint64) * _MIX + np.uint64(walk * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
+    bits = mix(_CODES * _MIX + np.uint64(walk * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
     sampled = {0, *random.Random(walk).sample(range(1, STEPS), SAMPLES - 1)}
     start, place, key, made = at, at.copy(), np.zeros(len(at), dtype=np.uint64), {}
     for step in range(STEPS):
         read = data[place]
         if step in sampled:
-            key = (key ^ (key >> np.uint64(29))) * _MIX + read + np.uint64(1)
-        place += (bits[read] >> np.uint64(step) & np.uint64(1)).astype(np.int64)
+            key ^= key >> np.uint64(29)
+            key *= _MIX
+            key += _CODES[read]
+        place += (bits >> np.uint64(step) & np.uint64(1)).astype(np.int64)[read]
         if step in (STEPS // 2, 3 * STEPS // 4):
-            at_filter = _filter_place(key * _MIX)
             if filters is None:
-                made[step] = np.zeros(1 << _FILTER_BITS, dtype=bool)
-                made[step][at_filter] = True
+                made[step] = _filter_for(key * _MIX)
             else:
-                kept = filters[step][at_filter]
+                kept = filters[step][_filter_place(key * _MIX, filters[step])]
                 start, place, key = start[kept], place[kept], key[kept]
     return key, start, place, made
 
 
-def _trigram_places(data: np.ndarray, at: np.ndarray, item: np.ndarray) -> np.ndarray:
-    """Filter places of the three bytes at ``at``, for the given items."""
+def _trigrams(data: np.ndarray, at: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """A number for the three bytes at ``at`` and the item with which they are looked up."""
     code = data[at].astype(np.uint64) << np.uint64(16) | data[at + 1].astype(np.uint64) << np.uint64(8) | data[at + 2]
-    return _filter_place(mix(code + (item.astype(np.uint64) << np.uint64(24))) * _MIX)
+    return mix(code + (item.astype(np.uint64) << np.uint64(24)))
 
 
 def build_index(ids: list[int], items: list[str]) -> ItemIndex:
@@ -157,8 +168,7 @@ def build_index(ids: list[int], items: list[str]) -> ItemIndex:
         offset = (start - texts.bounds[:-1][item])[order]
         walks.append(Walk(key[order], item[order].astype(np.int32), offset.astype(np.int32), filters))
 
-    trigrams = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    trigrams[_trigram_places(data, np.arange(len(texts.data)), np.repeat(np.arange(len(items)), sizes))] = True
+    trigrams = _filter_for(_trigrams(data, np.arange(len(texts.data)), np.repeat(np.arange(len(items)), sizes)))
     short = np.flatnonzero(~by_walks & (starts > 0))
     spans = Spans(texts.bounds[:-1][short], texts.bounds[1:][short], np.zeros(0))
     verbatim: dict[int, dict[int, int]] = {}
@@ -222,7 +232,7 @@ def _windows(data: np.ndarray, at: np.ndarray, texts: Texts, index: ItemIndex) -
     begin, size, end, text, item, slack = (x[size > 0] for x in (begin, size, end, text, item, slack))
     if not len(item):
         return np.zeros((4, 0), dtype=np.int64)
-    seen = index.trigrams[_trigram_places(data, _ranges(begin, size), np.repeat(item, size))]
+    seen = index.trigrams[_filter_place(_trigrams(data, _ranges(begin, size), np.repeat(item, size)), index.trigrams)]
     seen = np.concatenate([[0], np.cumsum(seen)])
     last = np.cumsum(size)
     copy_end = np.minimum(np.arange(last[-1]) + np.repeat(index.sizes[item] + slack, size), np.repeat(last, size))
@@ -291,7 +301,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for texts in text_groups(pc.utf8_lower(batch.column(1))):
+                for texts in text_groups(pc.utf8_lower(batch.column(1)), GROUP_BYTES):
                     rows = _leaks(texts, shared.value)
                     if rows:
                         text, item, edits = zip(*rows)
