@@ -88,3 +88,16 @@ def query_clicks_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Searches, users, mean result rank and most chosen result of every query, published."""
     out = output_dir or run_dir(spark, "query_clicks")
     return publish(Q.query_clicks(_searches(spark, tables_dir)), out, "query_clicks")
+
+
+def trending_queries_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The queries that gained most users since the day before, published by day and rank."""
+    out = output_dir or run_dir(spark, "trending_queries")
+    return publish(Q.trending_queries(_searches(spark, tables_dir), k), out, "trending_queries", order=["day", "rank"])
+
+
+def temperature_trend_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Degrees per decade by which each calendar month has changed, published in order."""
+    out = output_dir or run_dir(spark, "temperature_trend")
+    months = H.monthly_temperature_normals(_weather(spark, tables_dir))
+    return publish(H.temperature_trend(months), out, "temperature_trend", order=["month"])

@@ -126,3 +126,24 @@ SELECT query, count(*)::BIGINT AS searches, count(DISTINCT uid)::BIGINT AS users
        (SELECT url FROM urls u WHERE u.query = ok.query AND place = 1) AS top_url,
        (SELECT n FROM urls u WHERE u.query = ok.query AND place = 1) AS top_url_searches
 FROM ok GROUP BY query"""
+
+TRENDING_QUERIES_JOB_SQL = "WITH " + PARSED_SEARCHES + """
+, u AS (
+  SELECT CAST(ts AS DATE) AS day, query, count(DISTINCT uid)::BIGINT AS users
+  FROM searches WHERE reject_reason IS NULL AND ts IS NOT NULL GROUP BY ALL),
+g AS (
+  SELECT u.day, u.query, u.users, coalesce(p.users, 0)::BIGINT AS previous_users
+  FROM u LEFT JOIN u p ON p.query = u.query AND p.day = u.day - 1
+  WHERE u.day - 1 IN (SELECT day FROM u))
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY users - previous_users DESC, query))::INTEGER AS rank,
+       query, users, previous_users
+FROM g WHERE users > previous_users
+QUALIFY rank <= 10"""
+
+TEMPERATURE_TREND_JOB_SQL = "WITH " + PARSED_WEATHER + """
+, m AS (
+  SELECT year(ts)::INTEGER AS year, month(ts)::INTEGER AS month, avg(degree) AS mean_degree
+  FROM weather WHERE reject_reason IS NULL GROUP BY ALL)
+SELECT month, count(*)::BIGINT AS years,
+       CASE WHEN count(*) > 1 THEN 10 * regr_slope(mean_degree, year) END AS degrees_per_decade
+FROM m GROUP BY month"""

@@ -286,3 +286,16 @@ def broken_links_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     out = output_dir or run_dir(spark, "broken_links")
     links = V.broken_links(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))
     return publish(links, out, "broken_links", order=[F.desc("requests"), "request", "referer"])
+
+
+def page_transitions_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What visitors open after each page and where they leave, published."""
+    out = output_dir or run_dir(spark, "page_transitions")
+    return publish(V.page_transitions(_valid(spark, tables_dir)), out, "page_transitions")
+
+
+def request_bursts_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The most requests of each address within a minute, published with the largest first."""
+    out = output_dir or run_dir(spark, "request_bursts")
+    bursts = V.request_bursts(parse_lines(lines_of(spark, tables_dir, "access_log"), distinct=False))
+    return publish(bursts, out, "request_bursts", order=[F.desc("peak_requests"), "remote_addr"])

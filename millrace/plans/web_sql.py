@@ -272,3 +272,21 @@ BROKEN_LINKS_JOB_SQL = with_access_log(
            (SELECT count(*) FROM valid v WHERE v.request = p.request)::BIGINT AS page_views
     FROM parsed p WHERE reject_reason IS NULL AND status = 404 GROUP BY 1, 2"""
 )
+
+PAGE_TRANSITIONS_JOB_SQL = with_access_log(
+    """, n AS (
+      SELECT request AS page, CASE WHEN lead(ts) OVER o - ts <= INTERVAL 1800 SECOND THEN lead(request) OVER o END AS next_page
+      FROM valid WINDOW o AS (PARTITION BY remote_addr ORDER BY ts, file_name, "offset")),
+    c AS (SELECT page, next_page, count(*)::BIGINT AS moves FROM n GROUP BY ALL)
+    SELECT *, moves::DOUBLE / sum(moves) OVER (PARTITION BY page) AS share FROM c"""
+)
+
+REQUEST_BURSTS_JOB_SQL = with_access_log(
+    """, s AS (
+      SELECT remote_addr, ts, count(*) OVER (
+               PARTITION BY remote_addr ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n,
+             count(*) OVER (PARTITION BY remote_addr) AS requests
+      FROM parsed WHERE reject_reason IS NULL)
+    SELECT remote_addr, requests::BIGINT AS requests, n::BIGINT AS peak_requests, ts AS peak_at FROM s
+    QUALIFY row_number() OVER (PARTITION BY remote_addr ORDER BY n DESC, ts) = 1"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators import top_k
+from millrace.operators import top_k, top_k_per_group
 from millrace.scratch import keep
 from millrace.sources.lines import distinct_lines
 
@@ -58,3 +58,18 @@ def query_clicks(parsed: DataFrame) -> DataFrame:
     return queries.join(users, "query").select(
         "query", "searches", "users", "mean_rank", F.col("_top.url").alias("top_url"), (-F.col("_top.order")).alias("top_url_searches")
     )
+
+
+def trending_queries(parsed: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, rank, query, users, previous_users)``: the ``k`` queries of every day
+    that gained most users since the calendar day before, ties by query.
+
+    A day without any search on the day before has no rows.
+    """
+    pairs = _accepted(parsed).where("ts IS NOT NULL").select(F.to_date("ts").alias("day"), "query", "uid").distinct()
+    users = keep(pairs.groupBy("day", "query").agg(F.count(F.lit(1)).alias("users")), "query-users")
+    before = users.select(F.date_add("day", 1).alias("day"), "query", F.col("users").alias("previous_users"))
+    gained = users.join(before.select("day").distinct(), "day", "left_semi").join(before, ["day", "query"], "left")
+    gained = gained.fillna(0, "previous_users").where("users > previous_users")
+    top = top_k_per_group(gained, ["day"], [F.desc(F.col("users") - F.col("previous_users")), F.asc("query")], k)
+    return top.select("day", F.col("rank").cast("int").alias("rank"), "query", "users", "previous_users")

@@ -17,6 +17,13 @@ def _epoch(column: str) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column))
 
 
+def _requests_by_hour(valid: DataFrame) -> DataFrame:
+    """``remote_addr, at, hour`` and ``line``, by which an address's requests are ordered."""
+    rows = distinct_lines(valid.select("file_name", "offset", "remote_addr", "ts", "request"))
+    rows = rows.select("remote_addr", _epoch("ts").alias("at"), F.struct("ts", "file_name", "offset", "request").alias("line"))
+    return rows.withColumn("hour", F.floor(F.col("at") / 3600))
+
+
 def visit_sessions(valid: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
     """``(remote_addr, started, ended, seconds, views, pages, entry_page, exit_page)``,
     one row per visit.
@@ -29,9 +36,7 @@ def visit_sessions(valid: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS)
     address was last seen, and when that visit began) comes from one row for
     each address and hour.
     """
-    rows = distinct_lines(valid.select("file_name", "offset", "remote_addr", "ts", "request"))
-    rows = rows.select("remote_addr", _epoch("ts").alias("at"), F.struct("ts", "file_name", "offset", "request").alias("line"))
-    rows = rows.withColumn("hour", F.floor(F.col("at") / 3600))
+    rows = _requests_by_hour(valid)
     inside = Window.partitionBy("remote_addr", "hour").orderBy("at")
     begins = F.when(F.col("at") - F.lag("at").over(inside) > max_pause_seconds, F.col("at"))
     rows = keep(rows.withColumn("begins", begins), "requests-by-hour")
@@ -102,3 +107,48 @@ def broken_links(parsed: DataFrame, status: int = 404) -> DataFrame:
     )
     views = counts.where("NOT broken").select("request", F.col("n").alias("page_views"))
     return links.join(views, "request", "left").fillna(0, "page_views")
+
+
+def page_transitions(valid: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """``(page, next_page, moves, share)``: what visitors request directly after each
+    page of a visit, and the share of the page's requests; NULL is the visit's end.
+
+    Visits are those of ``visit_sessions``.  Requests are paired within an
+    address and hour; the last one of an hour is paired with the first one of
+    the address's next hour, from one row for each.
+    """
+    inside = Window.partitionBy("remote_addr", "hour").orderBy("line")
+    rows = keep(_requests_by_hour(valid).withColumn("next", F.lead(F.struct("at", "line.request")).over(inside)), "requests-by-hour")
+    ends = rows.groupBy("remote_addr", "hour").agg(
+        F.min(F.struct("line", "at")).alias("first"), F.max(F.struct("line", "at")).alias("last")
+    )
+    following = F.lead(F.struct("first.at", "first.line.request")).over(Window.partitionBy("remote_addr").orderBy("hour"))
+    ends = ends.select(F.col("last.at").alias("at"), F.col("last.line.request").alias("page"), following.alias("next"))
+    pairs = rows.where("next IS NOT NULL").select("at", F.col("line.request").alias("page"), "next").union(ends)
+    in_visit = F.col("next.at") - F.col("at") <= max_pause_seconds
+    moves = keep(pairs.groupBy("page", F.when(in_visit, F.col("next.request")).alias("next_page")).agg(
+        F.count(F.lit(1)).alias("moves")
+    ), "moves")
+    totals = moves.groupBy("page").agg(F.sum("moves").alias("total"))
+    return moves.join(totals, "page").select("page", "next_page", "moves", (F.col("moves") / F.col("total")).alias("share"))
+
+
+def request_bursts(parsed: DataFrame, seconds: int = 60) -> DataFrame:
+    """``(remote_addr, requests, peak_requests, peak_at)``: the most lines, of any
+    status, that an address has within ``seconds``, and when that first began.
+
+    Lines are counted by second first.  Spans are summed up within an address
+    and hour; seconds that an earlier hour's last spans reach are given to that
+    hour as well.
+    """
+    rows = distinct_lines(parsed.where(F.col("reject_reason").isNull()).select("file_name", "offset", "remote_addr", "ts"))
+    counts = rows.groupBy("remote_addr", "ts").agg(F.count(F.lit(1)).alias("n")).withColumn("at", _epoch("ts"))
+    hour = F.floor(F.col("at") / 3600)
+    hours = F.when(F.col("at") % 3600 < seconds - 1, F.array(hour, hour - 1)).otherwise(F.array(hour))
+    counts = counts.select("*", hour.alias("own_hour"), F.explode(hours).alias("hour"))
+    span = Window.partitionBy("remote_addr", "hour").orderBy("at").rangeBetween(0, seconds - 1)
+    spans = counts.withColumn("in_span", F.sum("n").over(span)).where("hour = own_hour")
+    best = spans.groupBy("remote_addr").agg(
+        F.sum("n").alias("requests"), F.max(F.struct("in_span", (-F.col("at")).alias("before"), "ts")).alias("_best")
+    )
+    return best.select("remote_addr", "requests", F.col("_best.in_span").alias("peak_requests"), F.col("_best.ts").alias("peak_at"))

@@ -58,3 +58,13 @@ def monthly_temperature_normals(parsed: DataFrame, first_year: int = 1991, last_
         "year", "month", "readings", (F.col("degrees") / F.col("readings")).alias("mean_degree"),
         F.try_divide(degrees, readings).alias("normal_degree"),
     )
+
+
+def temperature_trend(normals: DataFrame) -> DataFrame:
+    """``(month, years, degrees_per_decade)``: the slope of a straight line through
+    the yearly means of every calendar month, each year weighing the same; NULL
+    for a single year.  Input: ``monthly_temperature_normals``."""
+    return normals.groupBy("month").agg(
+        F.count(F.lit(1)).alias("years"),
+        (10 * F.regr_slope("mean_degree", F.col("year").cast("double"))).alias("degrees_per_decade"),
+    )

@@ -100,6 +100,10 @@ CASES = [
     (stations.home_work_flows_job, stations_sql.HOME_WORK_FLOWS_JOB_SQL),
     (readings.monthly_temperature_normals_job, readings_sql.MONTHLY_TEMPERATURE_NORMALS_JOB_SQL),
     (readings.query_clicks_job, readings_sql.QUERY_CLICKS_JOB_SQL),
+    (web.page_transitions_job, web_sql.PAGE_TRANSITIONS_JOB_SQL),
+    (web.request_bursts_job, web_sql.REQUEST_BURSTS_JOB_SQL),
+    (readings.trending_queries_job, readings_sql.TRENDING_QUERIES_JOB_SQL),
+    (readings.temperature_trend_job, readings_sql.TEMPERATURE_TREND_JOB_SQL),
     (quality.ingest_reject_counts, readings_sql.INGEST_REJECT_COUNTS_SQL),
 ]
 

@@ -57,6 +57,26 @@ def test_visits_match_a_plain_scan(spark, seed):
     assert sorted(seconds) == _visits_of(rows)
     assert all(r.seconds == (r.ended - r.started).total_seconds() for r in got)
 
+    moves = Counter()
+    for address in {a for a, *_ in rows}:
+        seen = sorted((s, i, p) for i, (a, s, p) in enumerate(rows) if a == address)
+        for (s, _, p), following in zip(seen, [*seen[1:], None]):
+            moves[p, following[2] if following and following[0] - s <= 1800 else None] += 1
+    paths = visits.page_transitions(_requests(spark, rows)).collect()
+    assert {(r.page, r.next_page): r.moves for r in paths} == moves
+    assert sum(r.share for r in paths) == pytest.approx(len({p for *_, p in rows}))
+
+
+def test_bursts_cross_hours_and_count_every_status(spark):
+    rng = random.Random(4)
+    seconds = sorted(rng.choice([3500, 3600, 7200, 86_390]) + rng.randrange(0, 130) for _ in range(300))
+    rows = [("a.log", i, "192.0.2.1", DAY + dt.timedelta(seconds=s), None) for i, s in enumerate(seconds)]
+    rows += [("a.log", 900, "192.0.2.2", DAY, None), ("a.log", 901, "192.0.2.2", DAY + dt.timedelta(seconds=60), None), ("a.log", 902, "x", DAY, "bad_line")]
+    parsed = spark.createDataFrame(rows + rows[:50], "file_name string, offset long, remote_addr string, ts timestamp_ntz, reject_reason string")
+    peak = max((sum(s <= t < s + 60 for t in seconds), -s) for s in seconds)
+    got = {r.remote_addr: (r.requests, r.peak_requests, (r.peak_at - DAY).total_seconds()) for r in visits.request_bursts(parsed).collect()}
+    assert got == {"192.0.2.1": (300, peak[0], -peak[1]), "192.0.2.2": (2, 1, 0)}
+
 
 def test_retention(spark):
     day = 86_400
