@@ -2,6 +2,7 @@
 
 Each module holds one operator: quality rules, secret scans, benchmark
 decontamination, page text extraction, near-duplicate detection, sharding,
-personal data, line de-duplication, token files and sequence packing.
+personal data, line de-duplication, token files, sequence packing, source
+mixing, tokenizer alignment and hard negatives.
 ``jobs`` applies them to a folder of tables.
 """
