@@ -53,38 +53,62 @@ SIGNED_TOKEN = SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_KEY)
 ALL_RULES = (*BASE_RULES, PRIVATE_KEY, SIGNED_TOKEN)
 
-LEDGER_COLUMNS = (
-    "blob_id string, rules array<string>, findings array<struct<start_at: long, rank: int, end_at: long, kind: string>>"
-)
+SPANS = "array<struct<start_at: long, rank: int, end_at: long, kind: string>>"
+LEDGER_COLUMNS = f"blob_id string, rules array<string>, findings {SPANS}"
+
+# Matches gathered at a time.
+BLOCK = 256
+
+
+def _no_spans() -> Column:
+    return F.array().cast(SPANS)
 
 
 def find_secrets(text: Column, rule: SecretRule, rank: int) -> Column:
     """The spans of ``rule`` in ``text``, in code points with exclusive ends.
 
     The text between matches gives their places: a running length over
-    alternating gaps and matches.
+    alternating gaps and matches.  An array that grows is copied at each step,
+    so matches are gathered in blocks and the blocks put together at the end.
     """
     pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+    pieces = F.transform(
+        F.arrays_zip(
+            F.split(text, rule.pattern, -1).alias("gap"),
+            F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+            F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+        ),
+        lambda p: F.struct(
+            F.char_length(p["gap"]).cast("long").alias("gap"),
+            F.coalesce(F.char_length(p["match"]), F.lit(0)).cast("long").alias("match"),
+            (F.char_length(p["value"]) >= rule.min_chars).alias("kept"),
+        ),
     )
-    none = F.array().cast("array<struct<start_at: long, rank: int, end_at: long, kind: string>>")
 
     def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
-        end = start + F.coalesce(F.char_length(piece["match"]), F.lit(0))
+        start = state["at"] + piece["gap"]
+        end = start + piece["match"]
         span = F.struct(
             start.alias("start_at"), F.lit(rank).alias("rank"), end.alias("end_at"), F.lit(rule.kind).alias("kind")
         )
-        kept = F.char_length(piece["value"]) >= rule.min_chars
-        return F.struct(
-            end.alias("at"), F.when(kept, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found")
-        )
+        found = F.when(piece["kept"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
+
+    def block_step(state: Column, block: Column) -> Column:
+        end = F.aggregate(block, state["at"], lambda at, p: at + p["gap"] + p["match"])
+        first = F.struct(state["at"].alias("at"), _no_spans().alias("found"))
+        found = F.aggregate(block, first, step, lambda s: s["found"])
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    def spans(pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK)), lambda i: F.slice(pieces, i, BLOCK))
+        none = F.array().cast(f"array<{SPANS}>")
+        first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
+        return F.flatten(F.aggregate(blocks, first, block_step, lambda s: s["found"]))
+
+    # Inside the array of one, the pieces are taken from the text only once.
+    found = F.get(F.transform(F.array(pieces), spans), F.lit(0))
+    return F.when(text.rlike(rule.pattern), found).otherwise(_no_spans())
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -129,9 +153,7 @@ def scan_versions(
     )
     carriers = named.drop(*path).join(unseen, ["blob_id", "_path_hash"])
     spans = [
-        F.when(F.array_contains("_todo", r.id), find_secrets(F.col("_text"), r, i)).otherwise(
-            F.array().cast("array<struct<start_at: long, rank: int, end_at: long, kind: string>>")
-        )
+        F.when(F.array_contains("_todo", r.id), find_secrets(F.col("_text"), r, i)).otherwise(_no_spans())
         for i, r in enumerate(rules)
     ]
     scanned = carriers.select("blob_id", F.col("_todo").alias("rules"), F.concat(*spans).alias("findings"))

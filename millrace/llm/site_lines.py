@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import bounded_broadcast
@@ -11,33 +11,43 @@ from millrace.sources.reports import save_table
 
 MIN_SITES = 10
 
-# 2 ** 8 registers err by 6.5 percent, so estimates within a quarter of the
-# threshold are counted exactly.
-SKETCH_BITS = 8
+# 2 ** 9 registers err by 4.6 percent, so estimates within a quarter of the
+# threshold are more than five standard errors wide and are counted exactly.
+SKETCH_BITS = 9
 UNSURE_SHARE = 0.25
 
 
 def shared_lines(lines: DataFrame, work_dir: str, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines that occur on ``min_sites`` distinct sites or more.
 
-    ``lines`` has ``line`` and ``site``, both hashes.  Most lines stay on one
-    site and are dropped before any sketch is made.
+    ``lines`` has ``line`` and ``site``, both hashes.  Each task sketches the
+    sites of its lines and the sketches are merged per line, so a line that is
+    everywhere costs one row a task.  Only lines near the threshold have their
+    sites counted one by one.
     """
-    pairs = save_table(lines.select("line", "site").distinct(), f"{work_dir}/line_sites.parquet")
-    spread = pairs.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a < b").select("line")
-    pairs = save_table(pairs.join(spread, "line"), f"{work_dir}/spread.parquet")
-    sketched = pairs.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
-    sketched = save_table(
-        sketched.where(F.col("sites") >= min_sites * (1 - UNSURE_SHARE)), f"{work_dir}/sketched.parquet"
-    )
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS))
+    sketched = lines.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - UNSURE_SHARE))
+    sketched = save_table(sketched, f"{work_dir}/sketched.parquet")
     sure = F.col("sites") > min_sites * (1 + UNSURE_SHARE)
+    unsure = bounded_broadcast(sketched.where(~sure).select("line"))
     exact = (
-        pairs.join(sketched.where(~sure).select("line"), "line")
+        lines.join(unsure, "line", "left_semi").select("line", "site").distinct()
         .groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites)
     )
     return save_table(sketched.where(sure).select("line").union(exact.select("line")), f"{work_dir}/shared.parquet")
 
 
+def _flags(places: Column) -> Column:
+    """Sorted places as an array that is true at each of them, up to the last."""
+    before = F.slice(F.concat(F.array(F.lit(-1)), places), F.lit(1), F.size(places))
+    return F.flatten(
+        F.transform(
+            F.arrays_zip(places.alias("at"), before.alias("before")),
+            lambda x: F.concat(F.array_repeat(F.lit(False), x["at"] - x["before"] - 1), F.array(F.lit(True))),
+        )
+    )
+
+
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without boilerplate lines: ``row``, a struct of its columns
     with the new ``text``, and ``n_removed``.
@@ -66,15 +76,16 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     found = lines.join(shared, "line", "left_semi").select("_key", "n_lines", "at").distinct()
     removed = (
         found.groupBy("_key").agg(F.collect_list("at").alias("_at"), F.first("n_lines").alias("n_lines"))
-        .where(F.size("_at") < F.col("n_lines")).select("_key", "_at")
+        .where(F.size("_at") < F.col("n_lines"))
+        .select("_key", F.size("_at").alias("n_removed"), _flags(F.sort_array("_at")).alias("_gone"))
     )
     removed = save_table(removed, f"{work}/removed.parquet")
     rest = F.array_join(
-        F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_at", i)), "\n"
+        F.filter(F.split("text", "\n", -1), lambda line, i: ~F.coalesce(F.get("_gone", i), F.lit(False))), "\n"
     )
     # What is removed grows with the corpus, so it is never broadcast.
     removed = removed.hint("merge")
-    text = F.when(F.col("_at").isNull(), F.col("text")).otherwise(rest)
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
     return docs.select(F.struct("*").alias("row"), key.alias("_key"), "text").join(removed, "_key", "left").select(
-        F.col("row").withField("text", text).alias("row"), F.coalesce(F.size("_at"), F.lit(0)).alias("n_removed")
+        F.col("row").withField("text", text).alias("row"), F.coalesce("n_removed", F.lit(0)).alias("n_removed")
     )

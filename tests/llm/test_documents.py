@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from millrace.llm import decontamination, jobs, near_duplicates, page_text, personal_data, quality, secret_scan, site_lines
 from millrace.llm.crf import Crf, fit_crf
@@ -142,6 +143,17 @@ def _luhn(digits):
     return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
 
 
+def test_secrets_of_a_text_with_many_matches(spark):
+    # Made-up keys, one a line.
+    key = "0123456789abcdef01234567"
+    docs = spark.range(1).select("id", F.repeat(F.lit(f"é {key}\n"), 100_000).alias("text"))
+    begin = time.monotonic()
+    found = docs.select(F.posexplode(secret_scan.find_secrets(F.col("text"), secret_scan.HEX_KEY, 2))).select("pos", "col.*")
+    wrong = found.where("start_at <> 27 * pos + 2 OR end_at <> 27 * pos + 26")
+    assert found.count() == 100_000 and wrong.count() == 0
+    assert time.monotonic() - begin < 30
+
+
 def test_personal_data_matches_plain_search(spark, folder, texts):
     def digits(s):
         return re.sub("[^0-9]", "", s)
@@ -322,6 +334,33 @@ def test_lines_of_many_sites_go(spark):
     assert site_lines.remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_of_a_table_match_counting_sites(spark, folder, texts):
+    sites = defaultdict(set)
+    docs = read_table(spark, f"{folder}/documents.parquet").select("doc_id", "source", "text").collect()
+    for d in docs:
+        for line in (d.text or "").split("\n"):
+            sites[line].add(d.source)
+    expected = {}
+    for d in docs:
+        lines = (d.text or "").split("\n")
+        shared = [bool(re.search(r"[^\x20\x09-\x0D]", x)) and len(sites[x]) >= site_lines.MIN_SITES for x in lines]
+        own = any(re.search(r"[^\x20\x09-\x0D]", x) and not gone for x, gone in zip(lines, shared))
+        rest = "\n".join(x for x, gone in zip(lines, shared) if not gone) if own else d.text
+        expected[d.doc_id, rest] = sum(shared) if own else 0
+    cleaned = jobs.documents_without_shared_lines(spark, folder).collect()
+    assert {(r.doc_id, r.text): r.n_removed for r in cleaned} == expected
+
+
+def test_a_text_of_many_shared_lines_takes_little_time(spark):
+    long = F.concat(F.repeat(F.lit("shared by all\nalso shared\n"), 50_000), F.lit("own "), F.col("id").cast("string"))
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"), long.alias("text"))
+    begin = time.monotonic()
+    cleaned = site_lines.remove_shared_lines(docs).select("row.text", "n_removed").collect()
+    assert sorted(r.text for r in cleaned) == sorted(f"own {i}" for i in range(12))
+    assert {r.n_removed for r in cleaned} == {100_000}
+    assert time.monotonic() - begin < 60
+
+
 def test_sites_are_counted_exactly_near_the_threshold(spark, tmp_path):
     pairs = [(line, site) for line in range(1, 40) for site in range(line)]
     lines = spark.createDataFrame(pairs * 2, "line long, site long")
