@@ -154,6 +154,37 @@ def _shingle_lists(sets: DataFrame) -> DataFrame:
     )
 
 
+def _with_partners(heads: DataFrame, percent: int, work_dir: str) -> DataFrame:
+    """The rows of ``heads`` whose shingle some set of another component may
+    share closely enough.
+
+    Pages of one template all hold its shingles, yet too little of each set
+    follows them.  The smallest size and the largest rest among the sets of
+    similar size show this without comparing the pages with each other.
+    """
+    # Similar sets differ in size by less than one class.
+    width = F.lit(1.01 * 100 / percent)
+    classed = heads.withColumn("class", F.floor(F.log("size") / F.log(width)))
+    bounds = (
+        classed.groupBy("shingle", "class")
+        .agg(
+            F.min("size").alias("size"), F.max("rest").alias("rest"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        )
+        .select("shingle", F.explode(F.array(*[F.col("class") + i for i in (-1, 0, 1)])).alias("class"),
+                F.struct("size", "rest", "low", "high").alias("bound"))
+        .groupBy("shingle", "class").agg(F.collect_list("bound").alias("bounds"))
+    )
+    bounds = save_table(bounds, f"{work_dir}/bounds.parquet")
+    size, rest, component = F.col("size"), F.col("rest"), F.col("component")
+    partner = F.exists(
+        "bounds",
+        lambda b: ((b["low"] != component) | (b["high"] != component))
+        & (F.least(rest, b["rest"]) * (100 + percent) >= (size + b["size"]) * percent),
+    )
+    return classed.join(bounds, ["shingle", "class"]).where(partner).select(heads.columns)
+
+
 def _possible_pairs(sets: DataFrame, percent: int, work_dir: str) -> DataFrame:
     """Every pair of nodes in different components that may be similar enough:
     ``a, b`` and their components ``low, high``.
@@ -182,6 +213,7 @@ def _possible_pairs(sets: DataFrame, percent: int, work_dir: str) -> DataFrame:
         .select("shingle", "node", "component", "size", "rest"),
         f"{work_dir}/heads.parquet",
     )
+    heads = save_table(_with_partners(heads, percent, work_dir), f"{work_dir}/near.parquet")
     x, y = heads.alias("x"), heads.alias("y")
     enough = F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough)

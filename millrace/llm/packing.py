@@ -104,6 +104,68 @@ class _Builder:
         self.sequences += n
 
 
+class _SumIndex:
+    """Which available lengths sum to a number: one, two or three of them.
+
+    ``left[n]`` pieces of length ``n`` are available.  ``shorter[total]`` is the
+    shorter length of a pair that sums to ``total``, 0 if there is none; a
+    triple is a length and an indexed pair.  Pieces only become fewer, so an
+    entry holds until one of its lengths runs out and is then looked up anew.
+    """
+
+    def __init__(self, left: np.ndarray):
+        self.left = left
+        self.totals = np.arange(len(left))
+        self.shorter = np.zeros(len(left), dtype=np.int64)
+        for total in range(2, len(left)):
+            self._refresh(total)
+
+    def _refresh(self, total: int) -> None:
+        pair = _pair(self.left, total)
+        self.shorter[total] = pair[1] if pair else 0
+
+    def available(self, lengths: tuple[int, ...]) -> int:
+        """How many times all of ``lengths`` can be taken together."""
+        return min(int(self.left[x]) // lengths.count(x) for x in set(lengths))
+
+    def take(self, lengths: tuple[int, ...], n: int) -> None:
+        for x in lengths:
+            self.left[x] -= n
+
+    def complement(self, length: int, gap: int) -> tuple[int, ...] | None:
+        """Up to three lengths that sum to ``gap`` and are available beside a
+        piece of ``length``, the longest first."""
+        if gap == 0:
+            return ()
+        if self.available((length, gap)):
+            return (gap,)
+        pair = self._pair_beside((length,), gap)
+        if pair:
+            return pair
+        longest = np.flatnonzero((self.left[:gap] > 0) & (self.shorter[gap - self.totals[:gap]] > 0))
+        for x in longest[3 * longest >= gap][::-1].tolist():
+            pair = self._pair_beside((length, x), gap - x)
+            if pair:
+                return (x, *pair)
+        return None
+
+    def _pair_beside(self, taken: tuple[int, ...], total: int) -> tuple[int, int] | None:
+        short = int(self.shorter[total])
+        if short and not self.available((total - short, short)):
+            self._refresh(total)
+            short = int(self.shorter[total])
+        if not short or not self.available(taken):
+            return None
+        if self.available((*taken, total - short, short)):
+            return total - short, short
+        # The indexed pair needs a piece that is taken; another may not.
+        free = self.left[: total + 1].copy()
+        for x in taken:
+            if x <= total:
+                free[x] -= 1
+        return _pair(free, total)
+
+
 def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
     """Pack ``counts[n]`` pieces of each length ``n`` into few sequences.
 
@@ -115,44 +177,21 @@ def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
     """
     left = counts.astype(np.int64).copy()
     built = _Builder(np.zeros(capacity + 1, dtype=np.int64))
+    sums = _SumIndex(left)
     for length in range(capacity, 0, -1):
         while left[length] > 0:
-            others = _exact_complement(left, length, capacity - length)
+            others = sums.complement(length, capacity - length)
             if others is None:
                 break
             combination = (length, *others)
-            n = min(int(left[x]) // combination.count(x) for x in set(combination))
-            for x in combination:
-                left[x] -= n
+            n = sums.available(combination)
+            sums.take(combination, n)
             built.add(combination, n)
     _best_fit(left, capacity, built)
     runs = np.array(sorted(built.runs), dtype=np.int64).reshape(-1, 4)
     return PackingPlan(runs[:, 0], runs[:, 1], runs[:, 2], runs[:, 3], built.sequences)
 
 
-def _exact_complement(left: np.ndarray, length: int, gap: int) -> tuple[int, ...] | None:
-    """Up to three available lengths that sum to ``gap``, longest first."""
-    if gap == 0:
-        return ()
-    free = left[: gap + 1].copy()
-    if length <= gap:
-        free[length] -= 1
-    if free[gap] > 0:
-        return (gap,)
-    pair = _pair(free, gap)
-    if pair:
-        return pair
-    for longest in np.flatnonzero(free[: gap - 1] > 0)[::-1]:
-        if 3 * longest < gap:
-            break
-        free[longest] -= 1
-        pair = _pair(free, gap - int(longest))
-        free[longest] += 1
-        if pair:
-            return (int(longest), *pair)
-    return None
-
-
 def _pair(free: np.ndarray, total: int) -> tuple[int, int] | None:
     """Two available lengths that sum to ``total``, the longest first."""
     short = np.arange(1, total // 2 + 1)
@@ -200,13 +239,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     saved = save_table(
-        pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int")),
+        pieces.select(
+            F.struct("*").alias("row"), "doc_id", "piece", "length",
+            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int").alias("group"),
+        ),
         f"{run_dir(spark, 'pieces')}/pieces.parquet",
     )
     # At most capacity * RANK_GROUPS rows.
-    sizes = saved.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    sizes = saved.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).toPandas()
     table = np.zeros((capacity + 1, RANK_GROUPS), dtype=np.int64)
-    table[sizes["length"], sizes["_group"]] = sizes["n"]
+    table[sizes["length"], sizes["group"]] = sizes["n"]
     before = np.cumsum(table, axis=1) - table
     shared = spark.sparkContext.broadcast((before, plan_packing(table.sum(axis=1), capacity)))
 
@@ -220,8 +262,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             {"sequence_id": plan.first_sequence[run] + rank - plan.first_rank[run], "offset": plan.offset[run]}
         )
 
-    same = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
-    ranked = saved.withColumn("_rank", F.row_number().over(same) - 1)
-    return ranked.withColumn("_place", place("length", "_group", "_rank")).select(
-        *pieces.columns, "_place.sequence_id", "_place.offset"
+    same = Window.partitionBy("length", "group").orderBy("doc_id", "piece")
+    ranked = saved.select("row", "length", "group", (F.row_number().over(same) - 1).alias("rank"))
+    return ranked.select("row", place("length", "group", "rank").alias("place")).select(
+        "row.*", "place.sequence_id", "place.offset"
     )

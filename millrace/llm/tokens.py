@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from sys import getsizeof
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -17,8 +18,13 @@ _LONG_SPACE = re.compile(r"[ \n](?:\s|$)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"([ \n]?)([{_LETTERS}]+)([!-&(-/:-@[-`{{-~]{{0,4}})")
 
-# Words remembered by each Python worker, at about 170 bytes each.
-MAX_REMEMBERED_WORDS = 800_000
+# What each Python worker remembers at most, and the longest words worth it:
+# in text without spaces a "word" is a whole line, which hardly occurs again.
+MAX_REMEMBERED_BYTES = 160_000_000
+MAX_WORD_CHARS = 40
+
+# A place in the dictionary, at its emptiest.
+_SLOT_BYTES = 60
 
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 4_000_000
@@ -45,13 +51,14 @@ class WordEncoder(dict):
     chain of its words and a word seen before need not be encoded again.
     """
 
-    def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS):
+    def __init__(self, definition: str, max_bytes: int = MAX_REMEMBERED_BYTES):
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
-        self._max_words = max_words
+        self._max_bytes = max_bytes
+        self._bytes = 0
         self._marks = {"": b"", " ": b"", "\n": self._encode("\n")}
         # How the model sees plain letters and a space before them.
         letters = [chr(c) for c in range(256) if re.match(f"[{_LETTERS}]", chr(c))]
@@ -65,8 +72,6 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self) > self._max_words:
-            self.clear()
         return [b"".join(map(self.__getitem__, _chunks(t))) for t in texts]
 
     def __missing__(self, word: str) -> bytes:
@@ -81,7 +86,12 @@ class WordEncoder(dict):
             ids = self._marks[space] + ids + self._marks[marks]
         else:
             ids = self._encode(word)
-        self[word] = ids
+        if len(word) <= MAX_WORD_CHARS:
+            self._bytes += getsizeof(word) + getsizeof(ids) + _SLOT_BYTES
+            if self._bytes > self._max_bytes:
+                self.clear()
+                self._bytes = 0
+            self[word] = ids
         return ids
 
     def _encode(self, text: str) -> bytes:

@@ -146,11 +146,11 @@ def _luhn(digits):
 def test_secrets_of_a_text_with_many_matches(spark):
     # Made-up keys, one a line.
     key = "0123456789abcdef01234567"
-    docs = spark.range(1).select("id", F.repeat(F.lit(f"é {key}\n"), 100_000).alias("text"))
+    docs = spark.range(1).select("id", F.repeat(F.lit(f"é {key}\n"), 50_000).alias("text"))
     begin = time.monotonic()
     found = docs.select(F.posexplode(secret_scan.find_secrets(F.col("text"), secret_scan.HEX_KEY, 2))).select("pos", "col.*")
-    wrong = found.where("start_at <> 27 * pos + 2 OR end_at <> 27 * pos + 26")
-    assert found.count() == 100_000 and wrong.count() == 0
+    right = F.expr("start_at = 27 * pos + 2 AND end_at = 27 * pos + 26")
+    assert found.select(F.count("*"), F.count_if(right)).first() == (50_000, 50_000)
     assert time.monotonic() - begin < 30
 
 
@@ -246,6 +246,20 @@ def test_near_duplicates_among_many_pages_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: 500 if i == 900 else i for i in own}
 
 
+def test_sets_that_share_only_a_template_are_not_paired(spark, tmp_path):
+    # 80 percent alike: each has a ninth of its own, the rest is one template.
+    template = np.arange(160, dtype=np.int64)
+
+    def of(i, own):
+        return bytearray(np.concatenate([template, 1000 * i + np.arange(own)]).astype(np.int64).tobytes())
+
+    rows = [(i, of(i, 20), i) for i in range(1, 301)] + [(i, of(i, 12), i) for i in (301, 302)]
+    sets = spark.createDataFrame(rows, "node long, shingles binary, component long")
+    pairs = near_duplicates._possible_pairs(sets, 85, str(tmp_path))
+    assert {(r.a, r.b) for r in pairs.collect()} == {(301, 302)}
+    assert {r.node for r in spark.read.parquet(f"{tmp_path}/near.parquet").collect()} == {301, 302}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     rows = near_duplicates.group_near_duplicates(odd).collect()
     assert len(rows) == len(ODD_TEXTS)

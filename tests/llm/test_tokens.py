@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import jobs, packing, sharding, token_files
-from millrace.llm.tokens import encoder
+from millrace.llm.tokens import WordEncoder, encoder
 from millrace.sources.lines import read_table
 from tests.conftest import tables_dir
 
@@ -63,6 +64,14 @@ def test_remembered_words_on_any_text(name):
     same()
 
 
+def test_remembered_words_are_bounded_in_bytes():
+    bounded = WordEncoder(_definition("byte_bpe_50k.json"), max_bytes=20_000)
+    for i in range(40):
+        bounded.encode([" ".join(f"word{i}x{j}" for j in range(50)), "日本語" * 500 + str(i)])
+        assert sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in bounded.items()) <= 20_000
+        assert max(map(len, bounded)) <= 40
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=1200))
 def test_chunks_round_trip(values):
@@ -122,6 +131,21 @@ def test_plans_use_every_piece_once(lengths):
     assert filled.sum() == sum(lengths) and (filled <= 64).all() and (filled > 0).all()
 
 
+def test_gaps_are_filled_exactly_where_lengths_allow():
+    """Every sequence is full when the pieces are cut from full ones."""
+    for lengths in ([40, 24], [40, 12, 12], [33, 20, 10, 1], [16] * 4, [31, 31, 2]):
+        counts = np.bincount(lengths, minlength=65) * 7
+        assert packing.plan_packing(counts, 64).sequences == 7
+
+
+def test_pieces_keep_columns_of_any_name(spark):
+    rows = [(1, 0, 5, "a", 1, 2), (1, 0, 5, "a", 1, 2), (2, 0, 7, None, 3, 4)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, group string, _group int, rank int")
+    packed = packing.pack_pieces(pieces, 16)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted((tuple(r)[:6] for r in packed.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_packing_odd_documents(spark):
     _definition("byte_bpe_50k.json")
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "a b", 0), (3, "a b", 0), (None, "c", 0)], "doc_id long, text string, piece int")
