@@ -101,3 +101,9 @@ def temperature_trend_job(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir or run_dir(spark, "temperature_trend")
     months = H.monthly_temperature_normals(_weather(spark, tables_dir))
     return publish(H.temperature_trend(months), out, "temperature_trend", order=["month"])
+
+
+def word_index_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every word the files that hold it, with a score for text search, published."""
+    out = output_dir or run_dir(spark, "word_index")
+    return publish(X.word_index(lines_of(spark, tables_dir, "text_lines")), out, "word_index")

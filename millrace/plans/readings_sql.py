@@ -147,3 +147,13 @@ TEMPERATURE_TREND_JOB_SQL = "WITH " + PARSED_WEATHER + """
 SELECT month, count(*)::BIGINT AS years,
        CASE WHEN count(*) > 1 THEN 10 * regr_slope(mean_degree, year) END AS degrees_per_decade
 FROM m GROUP BY month"""
+
+WORD_INDEX_JOB_SQL = r"""
+WITH counts AS (
+  SELECT word, file_name, count(*)::BIGINT AS n
+  FROM (SELECT file_name, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+  GROUP BY word, file_name)
+SELECT word, file_name, n,
+       n * ln((SELECT count(*) FROM (SELECT DISTINCT file_name FROM text_lines))::DOUBLE
+              / count(*) OVER (PARTITION BY word)) AS score
+FROM counts"""

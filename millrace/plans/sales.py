@@ -126,3 +126,10 @@ def brand_market_share_job(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir or run_dir(spark, "brand_market_share")
     return publish(S.brand_market_share(_detailed(spark, tables_dir)), out, "brand_market_share",
                    order=["year", "month", F.desc("quantity"), "brand"])
+
+
+def brand_buyer_profile_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Buyers' median age, the share of women and the favourite model of every brand, published."""
+    out = output_dir or run_dir(spark, "brand_buyer_profile")
+    parsed = parse_lines(lines_of(spark, tables_dir, "vehicle_registrations"), distinct=False, details=True)
+    return publish(S.brand_buyer_profile(parsed), out, "brand_buyer_profile", order=["brand"])

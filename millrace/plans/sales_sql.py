@@ -16,7 +16,8 @@ parsed AS (
          CASE WHEN regexp_full_match(f[12], '[+-]?[0-9]+') THEN TRY_CAST(f[12] AS BIGINT) END AS quantity,
          f[39] AS gender, f[1] AS province,
          CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS year,
-         f[8] AS brand, f[9] AS vehicle_type
+         f[8] AS brand, f[9] AS vehicle_type,
+         CASE WHEN regexp_full_match(f[38], '[+-]?[0-9]+') THEN TRY_CAST(f[38] AS INTEGER) END AS birth_year
   FROM split),
 county AS (
   SELECT city, county, sum(quantity)::BIGINT AS quantity FROM parsed
@@ -29,7 +30,7 @@ def with_registrations(body: str) -> str:
 
 
 PARSE_VEHICLE_REGISTRATIONS_SQL = with_registrations(
-    "SELECT * EXCLUDE (province, year, brand, vehicle_type) FROM parsed"
+    "SELECT * EXCLUDE (province, year, brand, vehicle_type, birth_year) FROM parsed"
 )
 
 VEHICLE_USE_SHARE_JOB_SQL = with_registrations(
@@ -118,3 +119,15 @@ BRAND_MARKET_SHARE_JOB_SQL = with_registrations(
              AS previous_quantity
     FROM n"""
 )
+
+BRAND_BUYER_PROFILE_JOB_SQL = with_registrations(
+    """, buyers AS (SELECT brand, model, gender, year - birth_year AS age FROM parsed
+                    WHERE n_fields = 39 AND gender IN ('男性', '女性')),
+    ranked AS (SELECT brand, model, count(*)::BIGINT AS n,
+                      row_number() OVER (PARTITION BY brand ORDER BY count(*) DESC, model) AS place
+               FROM buyers GROUP BY brand, model)
+    SELECT b.brand, count(*)::BIGINT AS buyers, median(age)::DOUBLE AS median_age,
+           count(*) FILTER (gender = '女性')::DOUBLE / count(*) AS female_share,
+           any_value(r.model) AS top_model, any_value(r.n) AS top_model_buyers
+    FROM buyers b JOIN ranked r ON b.brand = r.brand AND r.place = 1 GROUP BY b.brand"""
+)

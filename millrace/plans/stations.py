@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from millrace.plans.common import publish, run_dir, table_path
 from millrace.reports import mobility as M
-from millrace.reports.presence import home_work_flows, station_peak_load, station_stays
+from millrace.reports.presence import (
+    home_work_flows, site_audience_overlap, station_peak_load, station_silences, station_stays,
+)
 from millrace.sources import parse_station_records as parse_lines
 from millrace.scratch import keep
 from millrace.sources import read_lines, write_report
@@ -171,3 +173,16 @@ def home_work_flows_job(spark: SparkSession, tables_dir: str, output_dir: str |
     out = output_dir or run_dir(spark, "home_work_flows")
     flows = home_work_flows(M.dwell_time(_records(spark, tables_dir), None, DEFAULT_BOUNDS))
     return publish(flows, out, "home_work_flows", order=[F.desc("subscribers"), "home_station", "work_station"])
+
+
+def station_silences_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The longest time each station recorded nothing, beside its usual pause, published with the longest first."""
+    out = output_dir or run_dir(spark, "station_silences")
+    return publish(station_silences(_records(spark, tables_dir)), out, "station_silences",
+                   order=[F.desc("longest_pause"), "station"])
+
+
+def site_audience_overlap_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pairs of web sites with subscribers in common, published."""
+    out = output_dir or run_dir(spark, "site_audience_overlap")
+    return publish(site_audience_overlap(_records(spark, tables_dir)), out, "site_audience_overlap")

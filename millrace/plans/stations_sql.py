@@ -198,3 +198,26 @@ HOME_WORK_FLOWS_JOB_SQL = with_stations(
     FROM best h JOIN best w ON h.imsi = w.imsi AND h.slot = '00-07' AND w.slot = '07-17' GROUP BY ALL""",
     day=None, dwell=True,
 )
+
+STATION_SILENCES_JOB_SQL = "WITH " + PARSED_STATIONS + """
+, kept AS (SELECT station, ts, file_name, "offset" FROM parsed WHERE n_fields >= 5 AND ts IS NOT NULL),
+pauses AS (
+  SELECT station, ts, coalesce(lead(ts) OVER (PARTITION BY station ORDER BY ts, file_name, "offset"),
+                               (SELECT max(ts) FROM kept)) AS until
+  FROM kept),
+timed AS (SELECT *, (epoch(until) - epoch(ts))::BIGINT AS pause FROM pauses),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY pause DESC, ts) AS place FROM timed)
+SELECT station, count(*)::BIGINT AS records, median(pause)::DOUBLE AS median_pause, max(pause) AS longest_pause,
+       max(ts) FILTER (place = 1) AS silent_from, max(until) FILTER (place = 1) AS silent_until
+FROM ranked GROUP BY station"""
+
+SITE_AUDIENCE_OVERLAP_JOB_SQL = "WITH " + PARSED_STATIONS + """
+, visits AS (
+  SELECT DISTINCT imsi, translate(string_split(url, '/')[1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS site
+  FROM parsed WHERE source = 'NET' AND n_fields = 5),
+users AS (SELECT site, count(*)::BIGINT AS n FROM visits GROUP BY site),
+common AS (
+  SELECT a.site AS site_a, b.site AS site_b, count(*)::BIGINT AS n
+  FROM visits a JOIN visits b ON a.imsi = b.imsi AND a.site < b.site GROUP BY a.site, b.site)
+SELECT site_a, site_b, c.n AS common_users, a.n AS users_a, b.n AS users_b, c.n::DOUBLE / (a.n + b.n - c.n) AS similarity
+FROM common c JOIN users a ON a.site = site_a JOIN users b ON b.site = site_b"""

@@ -176,3 +176,31 @@ def brand_market_share(detailed: DataFrame) -> DataFrame:
         "year", "month", "brand", "quantity", F.try_divide(F.col("quantity").cast("double"), F.col("total").cast("double")).alias("share"),
         F.coalesce("sold_before", "none_sold").cast("bigint").alias("previous_quantity"),
     )
+
+
+def brand_buyer_profile(parsed: DataFrame) -> DataFrame:
+    """``(brand, buyers, median_age, female_share, top_model, top_model_buyers)``
+    over complete registrations with a male or female buyer.
+
+    Each row is one buyer.  The age is the year of registration less the year
+    of birth; buyers without both are left out of the median.  Of models bought
+    equally often the smallest name is the top one.  ``parsed`` needs the
+    ``details`` columns.  Buyers are first counted by model, gender and age, so
+    a brand that sells most of all costs no more than its combinations.
+    """
+    rows = distinct_lines(
+        parsed.where(_complete() & F.col("gender").isin(MALE, FEMALE))
+        .select("file_name", "offset", "brand", "model", "gender", (F.col("year") - F.col("birth_year")).alias("age"))
+    )
+    counts = keep(rows.groupBy("brand", "model", "gender", "age").agg(F.count(F.lit(1)).alias("n")), "buyers")
+    profile = counts.groupBy("brand").agg(
+        F.sum("n").alias("buyers"),
+        F.percentile("age", F.lit(0.5), F.col("n")).alias("median_age"),
+        F.sum(F.when(F.col("gender") == FEMALE, F.col("n")).otherwise(0)).alias("women"),
+    )
+    models = counts.groupBy("brand", "model").agg(F.sum("n").alias("n"))
+    top = models.groupBy("brand").agg(F.min(F.struct((-F.col("n")).alias("order"), "model")).alias("top"))
+    return profile.join(top, "brand").select(
+        "brand", "buyers", "median_age", (F.col("women") / F.col("buyers")).alias("female_share"),
+        F.col("top.model").alias("top_model"), (-F.col("top.order")).alias("top_model_buyers"),
+    )

@@ -14,11 +14,11 @@ PARSED_COLUMNS = [
 ]
 
 # Columns that ``details=True`` adds.
-DETAIL_COLUMNS = ["province", "year", "brand", "vehicle_type"]
+DETAIL_COLUMNS = ["province", "year", "brand", "vehicle_type", "birth_year"]
 
 # Field positions read by the sales reports.
 MONTH, CITY, COUNTY, MODEL, OWNERSHIP, USAGE, QUANTITY, GENDER = 1, 2, 3, 5, 9, 10, 11, 38
-PROVINCE, YEAR, BRAND, VEHICLE_TYPE = 0, 4, 7, 8
+PROVINCE, YEAR, BRAND, VEHICLE_TYPE, BIRTH_YEAR = 0, 4, 7, 8, 37
 
 COMPLETE_FIELDS = 39
 
@@ -31,8 +31,8 @@ def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True, details
     counts what is left, so organisations (no birth year or gender) have 37.
     A missing position is NULL, an empty field is ``''``.  ``month`` and
     ``quantity`` are NULL unless they are integers (``'04'`` is 4).
-    ``details`` adds the province, the year (NULL unless an integer), the brand
-    and the vehicle type.
+    ``details`` adds the province, the brand, the vehicle type, and the years of
+    registration and of the buyer's birth (NULL unless integers).
     """
     staged = lines.select("file_name", "offset", strip_control(F.col("line")).alias("t"))
     staged = staged.withColumn("n_fields", field_count(F.col("t"), ","))
@@ -52,7 +52,8 @@ def parse_vehicle_registrations(lines: DataFrame, distinct: bool = True, details
         f(USAGE).alias("usage"),
         parse_long(f(QUANTITY)).alias("quantity"),
         f(GENDER).alias("gender"),
-        *([f(PROVINCE).alias("province"), parse_int(f(YEAR)).alias("year"), f(BRAND).alias("brand"), f(VEHICLE_TYPE).alias("vehicle_type")]
+        *([f(PROVINCE).alias("province"), parse_int(f(YEAR)).alias("year"), f(BRAND).alias("brand"), f(VEHICLE_TYPE).alias("vehicle_type"),
+            parse_int(f(BIRTH_YEAR)).alias("birth_year")]
           if details else []),
     )
     return distinct_lines(parsed) if distinct else parsed

@@ -104,6 +104,10 @@ CASES = [
     (web.request_bursts_job, web_sql.REQUEST_BURSTS_JOB_SQL),
     (readings.trending_queries_job, readings_sql.TRENDING_QUERIES_JOB_SQL),
     (readings.temperature_trend_job, readings_sql.TEMPERATURE_TREND_JOB_SQL),
+    (sales.brand_buyer_profile_job, sales_sql.BRAND_BUYER_PROFILE_JOB_SQL),
+    (stations.station_silences_job, stations_sql.STATION_SILENCES_JOB_SQL),
+    (stations.site_audience_overlap_job, stations_sql.SITE_AUDIENCE_OVERLAP_JOB_SQL),
+    (readings.word_index_job, readings_sql.WORD_INDEX_JOB_SQL),
     (quality.ingest_reject_counts, readings_sql.INGEST_REJECT_COUNTS_SQL),
 ]
 

@@ -171,3 +171,40 @@ def test_market_share_knows_no_sales_from_no_data(spark):
     parsed = parse_vehicle_registrations(spark.createDataFrame([("v", i, x) for i, x in enumerate(lines)], LINE_SCHEMA), distinct=False, details=True)
     got = {tuple(r)[:3]: tuple(r)[3:] for r in sales.brand_market_share(parsed).collect()}
     assert got == {(2013, 12, "A"): (3, 1.0, None), (2014, 1, "A"): (1, 0.25, 3), (2014, 1, "B"): (3, 0.75, 0), (2014, 3, "A"): (0, None, None)}
+
+
+def _stations(spark, rows):
+    """``rows`` of file name and line fields; the first one is delivered twice."""
+    data = [(f"{kind}_20230314_a.txt", i, "\t".join(fields)) for i, (kind, *fields) in enumerate(rows)]
+    return parse_station_records(spark.createDataFrame(data + data[:1], LINE_SCHEMA), distinct=False)
+
+
+def test_silences_across_days_ties_and_the_end(spark):
+    def at(station, time):
+        return ("POS", "1", "2", "0", station, time)
+
+    records = _stations(spark, [
+        at("A", "2023-03-14 23:00:00"), at("A", "2023-03-14 23:00:00"), at("A", "2023-03-15 01:00:00"),
+        at("A", "2023-03-15 03:00:00"), at("B", "2023-03-14 00:00:00"), at("C", "2023-03-15 03:00:00"),
+        at("D", "2023-03-15 xx:00:00"),
+    ])
+    got = {r.station: tuple(r)[1:] for r in presence.station_silences(records).collect()}
+    hour, day = 3600, dt.datetime(2023, 3, 14)
+    assert got == {
+        # Pauses of 0, 2, 2 and 0 hours: the earliest of the longest counts.
+        "A": (4, hour, 2 * hour, day.replace(hour=23), dt.datetime(2023, 3, 15, 1)),
+        "B": (1, 27 * hour, 27 * hour, day, dt.datetime(2023, 3, 15, 3)),
+        "C": (1, 0, 0, dt.datetime(2023, 3, 15, 3), dt.datetime(2023, 3, 15, 3)),
+    }
+
+
+def test_sites_with_common_users(spark):
+    def visit(user, url):
+        return ("NET", user, "2", "s", "2023-03-14 10:00:00", url)
+
+    records = _stations(spark, [
+        visit("1", "A.example/x"), visit("1", "a.example"), visit("1", "b.example/"), visit("2", "b.example"),
+        visit("2", "a.EXAMPLE/y"), visit("3", "b.example"), visit("4", "/path"), visit("4", "b.example"),
+    ])
+    got = sorted(tuple(r) for r in presence.site_audience_overlap(records).collect())
+    assert got == [("", "b.example", 1, 1, 4, 0.25), ("a.example", "b.example", 2, 2, 4, 0.5)]
