@@ -1,6 +1,7 @@
 """Column expressions shared by the parsers and reports."""
 
 from millrace.functions.fields import (
+    compute_once,
     display_number,
     field,
     field_count,
@@ -18,6 +19,7 @@ from millrace.functions.time import seconds_of_day, wall_clock
 
 __all__ = [
     "approx_distinct",
+    "compute_once",
     "display_number",
     "field",
     "field_count",

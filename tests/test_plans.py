@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from millrace.plans import geo, stations, web
 from millrace.reports import mobility
-from millrace.sources import parse_station_records, read_lines
+from millrace.sources import parse_access_log, parse_station_records, read_lines, read_valid_requests
 from millrace.plans.common import table_path
 from tests.conftest import tables_dir
 
@@ -21,6 +21,19 @@ def test_batch_jobs_run_no_python(spark):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def times_read(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(")
+
+
+def test_requests_read_each_log_time_once(spark):
+    lines = read_lines(spark, table_path(tables_dir("sf0.001"), "access_log"))
+    parsed = parse_access_log(lines, distinct=False)
+    # one check that the time is valid and one reading of it
+    assert times_read(parsed) == 2
+    assert times_read(parsed.where("status >= 400 AND reject_reason IS NULL AND ts IS NOT NULL")) == 2
+    assert times_read(read_valid_requests(lines)) == 2
+
+
 def test_geolocation_is_a_hash_join(spark):
     p = plan(geo.geolocated_requests(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in p and "NestedLoop" not in p
