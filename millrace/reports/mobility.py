@@ -139,10 +139,19 @@ def dwell_time(records: DataFrame, day: Day, bounds: Sequence[int] = DEFAULT_BOU
     row per bucket and station.  Over these rows, a bucket's last record runs
     to the first record of the next non-empty bucket.
     """
+    out = time_at_stations(accepted_records(records, day, bounds).select(
+        "day", "imsi", "slot", "slot_end", "source", "station", seconds_of_day("ts").alias("sod"),
+    ), max_gap_seconds, bucket_seconds)
+    return out.select(*_keys(day, *[c for c in out.columns if c != "day"]))
+
+
+def time_at_stations(positions: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS,
+                     bucket_seconds: int = 3600) -> DataFrame:
+    """``(day, imsi, slot, station, seconds, minutes)`` of ``dwell_time`` from
+    accepted records ``(day, imsi, slot, slot_end, source, station, sod)``,
+    where ``sod`` is the second of the day."""
     keys = ["day", "imsi", "slot"]
-    acc = accepted_records(records, day, bounds).select(
-        *keys, "slot_end", "source", "station", seconds_of_day("ts").alias("sod"),
-    ).withColumn("_bucket", F.floor(F.col("sod") / bucket_seconds).cast("int"))
+    acc = positions.withColumn("_bucket", F.floor(F.col("sod") / bucket_seconds).cast("int"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy("sod", "source", "station")
     gap = F.col("_next") - F.col("sod")
     stays = acc.withColumn("_next", F.lead("sod").over(inside)).groupBy(*keys, "slot_end", "_bucket", "station").agg(
@@ -157,8 +166,7 @@ def dwell_time(records: DataFrame, day: Day, bounds: Sequence[int] = DEFAULT_BOU
     ).where("_inside IS NOT NULL OR _after IS NOT NULL")
     seconds = F.coalesce("_inside", F.lit(0)) + F.coalesce("_after", F.lit(0))
     out = credited.groupBy(*keys, "station").agg(F.sum(seconds).cast("bigint").alias("seconds"))
-    out = out.withColumn("minutes", F.col("seconds") / 60.0)
-    return out.select(*_keys(day, "imsi", "slot", "station", "seconds", "minutes"))
+    return out.withColumn("minutes", F.col("seconds") / 60.0)
 
 
 def top_dwell_stations(dwell: DataFrame, k: int = 3) -> DataFrame:

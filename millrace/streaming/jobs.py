@@ -12,24 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import seconds_of_day
 from millrace.plans.common import run_dir, table_path
-from millrace.reports.mobility import MAX_GAP_SECONDS
+from millrace.reports.mobility import time_at_stations
 from millrace.sources import parse_access_log, parse_search_log, parse_station_records, read_valid_requests
 from millrace.sources.lines import LINE_KEY
 from millrace.sources.stations import DEFAULT_BOUNDS, accepted_records
-from millrace.streaming import slot_state
 from millrace.streaming.sinks import ChangeLog, RunningReport, batch_writer, latest, read_batches, run, stream_lines, until_done
 
-# The state function runs in Python workers; ship its small module by value
-# so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(slot_state)
-
 # How often a running stream looks for new files.
 DEFAULT_TRIGGER = "1 minute"
 
@@ -205,30 +199,7 @@ DWELL_SCHEMA = _schema(
     seconds=T.LongType(), minutes=T.DoubleType(),
 )
 
-BUCKET_SCHEMA = _schema(
-    day=T.DateType(), imsi=T.StringType(), slot=T.StringType(), bucket=T.IntegerType(),
-    station=T.StringType(), seconds=T.LongType(), first_sod=T.LongType(), last_sod=T.LongType(),
-    slot_end=T.IntegerType(),
-)
-
-
-def assemble_dwell(buckets: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
-    """Dwell rows from closed buckets: their own credited seconds, plus each
-    bucket's last gap, which runs to the next bucket's first record or to the
-    slot end.  The window runs over edge rows only, at most one per bucket."""
-    keys = ["day", "imsi", "slot"]
-    credits = buckets.where(F.col("first_sod").isNull()).select(*keys, "station", "seconds")
-    edges = buckets.where(F.col("first_sod").isNotNull())
-    following = Window.partitionBy(*keys).orderBy("bucket")
-    end = F.coalesce(F.lead("first_sod").over(following), F.col("slot_end").cast("bigint") * 3600)
-    last_gaps = edges.select(*keys, "station", (end - F.col("last_sod")).alias("seconds")).where(
-        F.col("seconds").between(1, max_gap_seconds)
-    )
-    out = credits.unionByName(last_gaps).groupBy(*keys, "station").agg(
-        F.sum("seconds").cast("bigint").alias("seconds")
-    )
-    return out.withColumn("minutes", F.col("seconds") / 60.0).select(*DWELL_SCHEMA.fieldNames())
-
+POSITION_KEYS = ["day", "imsi", "slot", "slot_end", "sod"]
 
 def start_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      bounds: Sequence[int] = DEFAULT_BOUNDS, lateness: str = "1 day",
@@ -236,13 +207,14 @@ def start_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | Non
                      bucket_seconds: int = 3600, flush_open: bool = False) -> RunningReport:
     """Dwell time per ``(day, imsi, slot, station)``, emitted once each slot
     has closed: when the event-time watermark (the latest record time minus
-    ``lateness``) passes the slot end.  Records wait in state per
-    ``bucket_seconds`` time bucket of a subscriber's slot, so one busy
-    subscriber does not become one huge state value; slots still open when
-    the stream stops stay in the checkpointed state for a later run.  With
-    ``flush_open`` the returned table also covers those open slots, computed
-    from the checkpointed state as it stands (nothing is written for them,
-    so a later run still emits them once they close).
+    ``lateness``) passes the slot end.  Until then state holds one position per
+    subscriber and second, as a session that lasts to the end of its slot, so
+    all positions of a slot leave state in the same micro-batch, which works
+    out their dwell time.  Slots still open when the stream stops stay in the
+    checkpointed state for a later run.  With ``flush_open`` the returned table
+    also covers those open slots, computed from the checkpointed state as it
+    stands (nothing is written for them, so a later run still emits them once
+    they close).
     """
     out = output_dir or run_dir(spark, "stream_dwell_time")
     acc = accepted_records(_station_stream(spark, tables_dir, max_files_per_trigger), None, bounds)
@@ -251,15 +223,17 @@ def start_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | Non
     # Wall-clock times read as UTC: a monotonic, zone-free event-time line.
     events = acc.select(
         "day", "imsi", "slot", "slot_end", "source", "station", sod.alias("sod"),
-        F.floor(sod / bucket_seconds).cast("int").alias("bucket"),
         F.timestamp_seconds(epoch_day + sod).alias("event_time"),
-        ((epoch_day + F.col("slot_end").cast("bigint") * 3600) * 1000).alias("slot_end_ms"),
     ).withWatermark("event_time", lateness)
-    closed = events.groupBy("day", "imsi", "slot", "bucket").applyInPandasWithState(
-        slot_state.finalise_buckets, BUCKET_SCHEMA, "records string, slot_end int", "append",
-        "EventTimeTimeout",
+    rest_of_slot = F.make_interval(secs=F.col("slot_end") * 3600 - F.col("sod"))
+    positions = events.groupBy(*POSITION_KEYS, F.session_window("event_time", rest_of_slot)).agg(
+        F.max(F.struct("source", "station")).alias("last")
     )
-    writer = closed.writeStream.outputMode("append").foreachBatch(batch_writer({f"{out}/buckets": lambda b: b}))
+    writer = positions.writeStream.outputMode("append").foreachBatch(batch_writer({
+        f"{out}/dwell": lambda b: time_at_stations(
+            b.select(*POSITION_KEYS, "last.*"), bucket_seconds=bucket_seconds
+        ),
+    }))
     query = run(writer, f"{out}/_checkpoint", trigger)
     return RunningReport(query, lambda: read_dwell(spark, out, flush_open))
 
@@ -267,26 +241,17 @@ def start_dwell_time(spark: SparkSession, tables_dir: str, output_dir: str | Non
 def read_dwell(spark: SparkSession, out: str, flush_open: bool = False) -> DataFrame:
     """Dwell rows that a dwell stream has written to ``out``; with
     ``flush_open`` also those of slots still open in its state."""
-    buckets = read_batches(spark, f"{out}/buckets", BUCKET_SCHEMA).drop("batch")
+    dwell = read_batches(spark, f"{out}/dwell", DWELL_SCHEMA).drop("batch")
     if flush_open:
-        buckets = buckets.unionByName(open_buckets(spark, f"{out}/_checkpoint"))
-    return assemble_dwell(buckets)
+        dwell = dwell.unionByName(time_at_stations(open_positions(spark, f"{out}/_checkpoint")))
+    return dwell
 
 
-def open_buckets(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Rows of the buckets still waiting in a dwell stream's state, read with
-    the state data source and computed like closed ones."""
+def open_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Positions still waiting in a dwell stream's state, read with the state
+    data source."""
     state = spark.read.format("statestore").load(checkpoint)
-    recs = state.select(
-        "key.day", "key.imsi", "key.slot", "key.bucket",
-        F.col("value.groupState.slot_end").alias("slot_end"),
-        F.explode(F.from_json("value.groupState.records", "array<array<string>>")).alias("r"),
-    )
-    flat = recs.select(
-        "day", "imsi", "slot", "bucket", "slot_end",
-        F.col("r")[0].cast("bigint").alias("sod"), F.col("r")[1].alias("source"), F.col("r")[2].alias("station"),
-    )
-    return flat.groupBy("day", "imsi", "slot", "bucket").applyInPandas(slot_state.open_bucket_rows, BUCKET_SCHEMA)
+    return state.select(*[f"key.{k}" for k in POSITION_KEYS], "value.max.*")
 
 
 stream_access_log_ingest = until_done(start_access_log_ingest)

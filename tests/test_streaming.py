@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from millrace import streaming
@@ -94,6 +95,37 @@ def test_stream_dwell_flush_gives_the_whole_report(spark):
     assert got == rows(stations.dwell_time_all_days(spark, d))
 
 
+def test_stream_dwell_runs_no_python_per_subscriber(spark):
+    d = tables_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = streaming.start_dwell_time(spark, d, out, trigger="available_now")
+    report.query.awaitTermination()
+    operators = [o["operatorName"] for p in report.query.recentProgress for o in p["stateOperators"]]
+    assert operators and "applyInPandasWithState" not in operators
+
+
+def test_stream_dwell_counts_records_of_later_files_in_open_slots(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "station_log.parquet"
+    folder.mkdir()
+    # made-up positions: the second file is older than the first, the third closes the slot
+    for i, (station, time) in enumerate([("A", "01 08:30:00"), ("B", "01 08:10:00"), ("C", "03 08:00:00")]):
+        line = f"001\t100\tx\t{station}\t2021-07-{time}"
+        table = pa.table({"file_name": ["POS.txt"], "offset": pa.array([i], pa.int64()), "line": [line]})
+        pq.write_table(table, folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1000 + i, 1000 + i))
+    options = {"bounds": [7, 9, 24], "max_files_per_trigger": 1}
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = streaming.stream_dwell_time(spark, str(tmp_path), out, **options)
+    assert [(r.slot, r.station, r.seconds) for r in got.orderBy("station").collect()] == [
+        ("07-09", "A", 1800), ("07-09", "B", 1200),
+    ]
+    both = streaming.stream_dwell_time(spark, str(tmp_path), out, **options, flush_open=True)
+    assert {(r.station, r.seconds) for r in both.collect()} == {("A", 1800), ("B", 1200), ("C", 3600)}
+
+
 def test_ingest_and_dwell_restart_add_nothing(spark):
     d = tables_dir("sf0.001")
     out_a = tempfile.mkdtemp(prefix="run-", dir="/tmp")
