@@ -34,6 +34,12 @@ def test_requests_read_each_log_time_once(spark):
     assert times_read(read_valid_requests(lines)) == 2
 
 
+def test_referer_share_reads_each_log_time_once_per_scan(spark):
+    report = web.referer_share(spark, tables_dir("sf0.001"))
+    scans = report._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    assert scans and times_read(report) == 2 * scans
+
+
 def test_geolocation_is_a_hash_join(spark):
     p = plan(geo.geolocated_requests(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in p and "NestedLoop" not in p
